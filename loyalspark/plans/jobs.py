@@ -11,7 +11,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loyalspark.operators import measures, queries, views
+from loyalspark.operators import campaigns, measures, members, products, queries, service, stores, views
 from loyalspark.sources.model import load_model
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -82,3 +82,41 @@ drill_down_geography = on_tables(measures.drill_down_geography)
 calculated_columns = on_tables(measures.calculated_columns)
 year_to_date_revenue = on_tables(measures.year_to_date_revenue)
 revenue_with_methodology = on_tables(measures.revenue_with_methodology)
+
+# Analyses.
+program_overview = on_tables(members.program_overview)
+member_kpis = on_tables(members.member_kpis)
+enrollment_trend = on_tables(members.enrollment_trend)
+recency_bands = on_tables(members.recency_bands)
+liability_by_tier = on_tables(members.liability_by_tier)
+balance_histogram = on_tables(members.balance_histogram)
+points_flow = on_tables(members.points_flow)
+opt_in_overlap = on_tables(members.opt_in_overlap)
+retention_rate = on_tables(members.retention_rate)
+member_leaderboard = on_tables(members.member_leaderboard)
+member_lookup = on_tables(members.member_lookup)
+spend_decline = on_tables(members.spend_decline)
+cohort_activity = on_tables(members.cohort_activity)
+reactivations = on_tables(members.reactivations)
+region_scorecard = on_tables(stores.region_scorecard)
+store_benchmark = on_tables(stores.store_benchmark)
+channel_mix = on_tables(stores.channel_mix)
+weekday_profile = on_tables(stores.weekday_profile)
+transaction_trend = on_tables(stores.transaction_trend)
+product_kpis = on_tables(products.product_kpis)
+revenue_concentration = on_tables(products.revenue_concentration)
+buyer_penetration = on_tables(products.buyer_penetration)
+bonus_revenue_share = on_tables(products.bonus_revenue_share)
+period_change = on_tables(products.period_change)
+declining_streaks = on_tables(products.declining_streaks)
+basket_profile = on_tables(products.basket_profile)
+category_affinity = on_tables(products.category_affinity)
+campaign_funnel = on_tables(campaigns.campaign_funnel)
+campaign_roi = on_tables(campaigns.campaign_roi)
+coupon_liability = on_tables(campaigns.coupon_liability)
+time_to_redemption = on_tables(campaigns.time_to_redemption)
+redemption_attribution = on_tables(campaigns.redemption_attribution)
+csr_leaderboard = on_tables(service.csr_leaderboard)
+service_mix = on_tables(service.service_mix)
+points_adjustments = on_tables(service.points_adjustments)
+service_transitions = on_tables(service.service_transitions)
