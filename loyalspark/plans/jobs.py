@@ -11,7 +11,12 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loyalspark.operators import campaigns, measures, members, products, queries, service, stores, views
+from loyalspark.operators import (
+    campaigns, ledger, measures, members, products, quality, queries, service, stores, text, views,
+)
+from loyalspark.plans import publish
+from loyalspark.sources import changes, governance, ingest
+from loyalspark.streaming import live, mirror
 from loyalspark.sources.model import load_model
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -120,3 +125,52 @@ csr_leaderboard = on_tables(service.csr_leaderboard)
 service_mix = on_tables(service.service_mix)
 points_adjustments = on_tables(service.points_adjustments)
 service_transitions = on_tables(service.service_transitions)
+
+# Ledger, promotion and sampling rules.
+tag_bonus_windows = on_tables(ledger.tag_bonus_windows)
+points_accrual_run = on_tables(ledger.points_accrual_run)
+running_balance = on_tables(ledger.running_balance)
+eligible_audience = on_tables(ledger.eligible_audience)
+coupon_state = on_tables(ledger.coupon_state)
+tier_qualification_run = on_tables(ledger.tier_qualification_run)
+points_expiry_run = on_tables(ledger.points_expiry_run)
+line_points = on_tables(ledger.line_points)
+weighted_sample = on_tables(ledger.weighted_sample)
+seasonal_sample = on_tables(ledger.seasonal_sample)
+
+# Data quality.
+dq_census = on_tables(quality.dq_census)
+dq_distribution = on_tables(quality.dq_distribution)
+dq_variance = on_tables(quality.dq_variance)
+dq_tier_behaviour = on_tables(quality.dq_tier_behaviour)
+dq_recency = on_tables(quality.dq_recency)
+quality_diagnostics = on_tables(quality.quality_diagnostics)
+quality_scorecard_run = on_tables(quality.quality_scorecard_run)
+reconcile_totals = on_tables(quality.reconcile_totals)
+
+# Sources, change data and governance.
+publish_contract_views = on_tables(publish.publish_contract_views)
+member_mirror_batch = on_tables(changes.member_mirror_batch)
+member_snapshot_diff = on_tables(changes.member_snapshot_diff)
+conform_member_source = on_tables(changes.conform_member_source)
+schema_evolution_append = on_tables(changes.schema_evolution_append)
+member_erasure = on_tables(governance.member_erasure)
+pii_masked_export = on_tables(governance.pii_masked_export)
+region_restricted_history = on_tables(governance.region_restricted_history)
+
+
+def ingest_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the ten raw loyalty tables under ``root`` into catalog tables."""
+    return ingest.ingest_raw_tables(spark, root)
+
+
+# Streams (run to the end of the available feed, then return the result).
+member_mirror_stream = mirror.member_mirror_stream
+live_transaction_kpis = live.live_transaction_kpis
+live_points_balances = live.live_points_balances
+
+# Text.
+question_routing = on_tables(text.question_routing)
+answer_methodology_split = on_tables(text.answer_methodology_split)
+question_term_tagging = on_tables(text.question_term_tagging)
+canonicalize_values = on_tables(text.canonicalize_values)
