@@ -115,7 +115,7 @@ def coupon_liability(m: Model, as_of=DEFAULT_AS_OF) -> DataFrame:
     open_c = m.coupons.where((F.col("status") == "issued") & (F.col("expiry_date") >= d))
     days = F.datediff("expiry_date", d)
     band = F.when(days <= 30, "0-30").when(days <= 60, "31-60").otherwise("61+")
-    mean_basket = (m.transactions.where(is_purchase()).agg(F.avg("total").cast("double").alias("mean_basket"))
+    mean_basket = (m.transactions_where(is_purchase()).agg(F.avg("total").cast("double").alias("mean_basket"))
                    .withColumn("__one", F.lit(1)))
     a = (open_c.groupBy("discount_type", band.alias("band"))
          .agg(F.count(F.lit(1)).alias("coupons"), F.sum("discount_value").cast("double").alias("face")))

@@ -87,7 +87,7 @@ def accrue_points(m: Model, multipliers=TIER_MULTIPLIERS, windows=BONUS_WINDOWS)
     """Earn entries for each distinct purchase of a known member:
     floor(total x tier multiplier), doubled inside a bonus window, at least 1."""
     mem = m.members.select("member_id", "tier")
-    p = m.transactions.where(is_purchase() & F.col("member_id").isNotNull()).join(mem, "member_id", "inner")
+    p = m.transactions_where(is_purchase() & F.col("member_id").isNotNull()).join(mem, "member_id", "inner")
     mult = _map_lookup(multipliers, F.col("tier"), Decimal("1"))
     base = F.floor(F.col("total") * mult)
     in_window = windows_containing(F.col("transaction_date"), windows) > 0
@@ -227,7 +227,7 @@ def qualify_tiers(m: Model, as_of=DEFAULT_AS_OF, thresholds=TIER_THRESHOLDS) ->
     compared with the stored tier."""
     d = as_date(as_of)
     td = F.col("transaction_date")
-    spend = (m.transactions.where(is_purchase() & F.col("member_id").isNotNull()
+    spend = (m.transactions_where(is_purchase() & F.col("member_id").isNotNull()
                                   & (td >= F.add_months(d, -12)) & (td < d))
              .groupBy("member_id").agg(money_sum(F.col("total")).alias("s")))
     j = m.members.select("member_id", "tier").join(spend, "member_id", "left")
@@ -273,7 +273,7 @@ def expire_points(m: Model, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
     led = (m.points.where(F.col("member_id").isNotNull()).groupBy("member_id")
            .agg(F.max_by("balance_after", "point_id").cast("long").alias("balance"),
                 F.max("activity_date").alias("last_ledger")))
-    txn = (m.transactions.where(F.col("member_id").isNotNull()).groupBy("member_id")
+    txn = (m.transactions_where(F.col("member_id").isNotNull()).groupBy("member_id")
            .agg(F.max("transaction_date").alias("last_txn")))
     j = led.join(txn, "member_id", "left")
     last = F.greatest(F.col("last_ledger"), F.col("last_txn"))

@@ -186,11 +186,11 @@ def _table_frame(m: Model, table: str, as_of) -> DataFrame:
 def _home_frame(m: Model, home: str, cols: set[str], needs: set[str], as_of, unmatched: str) -> DataFrame:
     df = _table_frame(m, home, as_of)
     if home == M and "last_txn" in needs:
-        last = (m.transactions.where(F.col("member_id").isNotNull()).groupBy("member_id")
+        last = (m.transactions_where(F.col("member_id").isNotNull()).groupBy("member_id")
                 .agg(F.max("transaction_date").alias("__last_txn")))
         df = df.join(last, df[f"{M}__member_id"] == last["member_id"], "left").drop("member_id")
     if home == M and "spend" in needs:
-        spend = (m.transactions.where(is_purchase() & F.col("member_id").isNotNull()).groupBy("member_id")
+        spend = (m.transactions_where(is_purchase() & F.col("member_id").isNotNull()).groupBy("member_id")
                  .agg(F.sum("total").alias("__spend")))
         df = df.join(spend, df[f"{M}__member_id"] == spend["member_id"], "left").drop("member_id")
     paths = _reachable(home)
@@ -417,7 +417,7 @@ def drill_down_geography(m: Model) -> DataFrame:
     """Purchase revenue, transactions and true distinct members with
     subtotals along region, state, city and store (one rollup)."""
     st = m.stores.select("store_id", "region", "state", "city")
-    p = m.transactions.where(is_purchase() & F.col("store_id").isNotNull()).join(st, "store_id", "inner")
+    p = m.transactions_where(is_purchase() & F.col("store_id").isNotNull()).join(st, "store_id", "inner")
     r = (p.rollup("region", "state", "city", "store_id")
          .agg(F.grouping_id().alias("gid"), money_sum(F.col("total")).alias("revenue"),
               F.count(F.lit(1)).alias("transactions"), F.count_distinct("member_id").alias("members")))
@@ -445,7 +445,7 @@ def calculated_columns(m: Model, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Member rows with full name, days since last transaction, tenure in
     months and enrolment year-month."""
     d = as_date(as_of)
-    last = (m.transactions.where(F.col("member_id").isNotNull()).groupBy("member_id")
+    last = (m.transactions_where(F.col("member_id").isNotNull()).groupBy("member_id")
             .agg(F.max("transaction_date").alias("last_date")))
     j = m.members.join(last, "member_id", "left")
     return j.select(
@@ -501,7 +501,7 @@ def revenue_with_methodology(m: Model) -> DataFrame:
     """Purchase revenue by region with the filter, grouping, date range and
     number of contributing rows that explain the figure."""
     st = m.stores.select("store_id", "region")
-    p = m.transactions.where(is_purchase() & F.col("store_id").isNotNull()).join(st, "store_id", "inner")
+    p = m.transactions_where(is_purchase() & F.col("store_id").isNotNull()).join(st, "store_id", "inner")
     return (p.groupBy("region")
             .agg(money_sum(F.col("total")).alias("revenue"), F.count(F.lit(1)).alias("rows_used"),
                  F.min("transaction_date").alias("first_date"), F.max("transaction_date").alias("last_date"))

@@ -20,7 +20,7 @@ from loyalspark.sources.schemas import SUM_MONEY
 
 
 def _purchase_ids(m: Model) -> DataFrame:
-    return m.transactions.where(is_purchase()).select("transaction_id", "transaction_date", "total")
+    return m.transactions_where(is_purchase()).select("transaction_id", "transaction_date", "total")
 
 
 # ---------------------------------------------------------------- A18

@@ -93,8 +93,8 @@ GROUP BY enrollment_source
 def revenue_this_year(m: Model, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Purchase revenue, count and mean in the calendar year of as_of, up to as_of."""
     d = as_date(as_of)
-    h = views.transaction_history(m).where(
-        is_purchase() & (F.col("transaction_date") >= F.trunc(d, "year")) & (F.col("transaction_date") <= d))
+    h = views.transaction_history(
+        m, is_purchase() & (F.col("transaction_date") >= F.trunc(d, "year")) & (F.col("transaction_date") <= d))
     return h.agg(money_sum(F.col("total")).alias("revenue"), F.count(F.lit(1)).alias("transactions"),
                  F.avg("total").cast("double").alias("avg_value"))
 
@@ -123,7 +123,7 @@ FROM v ORDER BY total_revenue DESC, store_id LIMIT 10
 
 def channel_comparison(m: Model) -> DataFrame:
     """Purchase count, revenue and mean value by channel."""
-    h = views.transaction_history(m).where(is_purchase())
+    h = views.transaction_history(m, is_purchase())
     return h.groupBy("channel").agg(F.count(F.lit(1)).alias("transactions"),
                                     money_sum(F.col("total")).alias("revenue"),
                                     F.avg("total").cast("double").alias("avg_value"))
@@ -140,8 +140,8 @@ def monthly_revenue(m: Model, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFram
     """Purchase revenue and count per month over the trailing months
     (the boundary day itself excluded)."""
     d = as_date(as_of)
-    h = views.transaction_history(m).where(
-        is_purchase() & (F.col("transaction_date") > F.add_months(d, -months)) & (F.col("transaction_date") <= d))
+    h = views.transaction_history(
+        m, is_purchase() & (F.col("transaction_date") > F.add_months(d, -months)) & (F.col("transaction_date") <= d))
     return (h.groupBy(year_month(F.col("transaction_date")).alias("month"))
             .agg(money_sum(F.col("total")).alias("revenue"), F.count(F.lit(1)).alias("transactions")))
 

@@ -24,7 +24,7 @@ def region_scorecard(m: Model) -> DataFrame:
     st = m.stores.select("store_id", "region")
     lines = m.items.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(
         F.count(F.lit(1)).alias("lines"))
-    p = (m.transactions.where(is_purchase() & F.col("store_id").isNotNull())
+    p = (m.transactions_where(is_purchase() & F.col("store_id").isNotNull())
          .select("transaction_id", "store_id", "member_id", "total")
          .join(lines, "transaction_id", "left")
          .join(st, "store_id", "inner"))
@@ -91,7 +91,7 @@ def channel_mix(m: Model) -> DataFrame:
     """Revenue share, transaction share and return rate per channel within
     each region (transactions at known stores)."""
     st = m.stores.select("store_id", "region")
-    t = m.transactions.where(F.col("store_id").isNotNull()).join(st, "store_id", "inner")
+    t = m.transactions_where(F.col("store_id").isNotNull()).join(st, "store_id", "inner")
     a = t.groupBy("region", "channel").agg(
         money_sum(F.when(is_purchase(), F.col("total"))).alias("rev"),
         F.count(F.lit(1)).alias("n"), F.count_if(is_purchase()).alias("np"), F.count_if(is_return()).alias("nr"))
@@ -120,7 +120,7 @@ FROM a
 def weekday_profile(m: Model) -> DataFrame:
     """Transactions and purchase revenue by weekday name, plus weekend and
     weekday rows; avg_per_day divides revenue by the distinct dates."""
-    daily = (m.transactions.where(F.col("transaction_date").isNotNull())
+    daily = (m.transactions_where(F.col("transaction_date").isNotNull())
              .groupBy("transaction_date")
              .agg(F.count(F.lit(1)).alias("n"), money_sum(F.when(is_purchase(), F.col("total"))).alias("rev")))
     daily = daily.withColumn("dow", F.dayofweek("transaction_date"))

@@ -35,7 +35,7 @@ def ledger_totals(m: Model) -> DataFrame:
 
 def member_transaction_totals(m: Model) -> DataFrame:
     """Per member with transactions: count, purchase spend, dates, channel."""
-    t = m.transactions.where(F.col("member_id").isNotNull())
+    t = m.transactions_where(F.col("member_id").isNotNull())
     return (t.groupBy("member_id")
             .agg(F.count(F.lit(1)).alias("transaction_count"),
                  money_or_zero(money_sum(F.when(is_purchase(), F.col("total")))).alias("total_spend"),
@@ -89,13 +89,15 @@ FROM loyalty_members m LEFT JOIN p USING (member_id) LEFT JOIN x USING (member_i
 
 # ---------------------------------------------------------------- V2
 
-def transaction_history(m: Model) -> DataFrame:
+def transaction_history(m: Model, where=None) -> DataFrame:
     """Distinct transactions of known members at known stores, with member
-    name and tier and store name and geography."""
+    name and tier and store name and geography. ``where`` (over transaction
+    columns) is applied before de-duplication so it reaches the scan."""
     mem = m.members.select("member_id", full_name().alias("member_name"), F.col("tier").alias("member_tier"))
     st = m.stores.select("store_id", "store_name", F.col("city").alias("store_city"),
                          F.col("state").alias("store_state"), F.col("region").alias("store_region"))
-    t = m.transactions.where(F.col("member_id").isNotNull() & F.col("store_id").isNotNull())
+    keyed = F.col("member_id").isNotNull() & F.col("store_id").isNotNull()
+    t = m.transactions_where(keyed if where is None else keyed & where)
     j = t.join(st, "store_id", "inner").join(mem, "member_id", "inner")
     return j.select(
         "transaction_id", "member_id", "member_name", "member_tier", "store_id", "store_name",
@@ -162,7 +164,7 @@ LEFT JOIN loyalty_members m ON c.member_id = m.member_id
 # ---------------------------------------------------------------- V5
 
 def store_transaction_totals(m: Model) -> DataFrame:
-    t = m.transactions.where(F.col("store_id").isNotNull())
+    t = m.transactions_where(F.col("store_id").isNotNull())
     return (t.groupBy("store_id")
             .agg(F.count(F.lit(1)).alias("total_transactions"),
                  F.count_if(is_purchase()).alias("purchase_count"),
@@ -415,7 +417,7 @@ FROM loyalty_members m LEFT JOIN l USING (member_id)
 
 def store_sales_returns(m: Model) -> DataFrame:
     """Per store: purchase sales, absolute returns and net sales."""
-    agg = (m.transactions.where(F.col("store_id").isNotNull()).groupBy("store_id")
+    agg = (m.transactions_where(F.col("store_id").isNotNull()).groupBy("store_id")
            .agg(money_sum(F.when(is_purchase(), F.col("total"))).alias("s"),
                 money_sum(F.when(is_return(), F.col("total"))).alias("r")))
     j = m.stores.join(agg, "store_id", "left")

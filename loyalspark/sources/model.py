@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from loyalspark.sources import schemas
 
@@ -34,9 +35,28 @@ class Model:
             self._cache[name] = df
         return self._cache[name]
 
-    def distinct(self, name: str) -> DataFrame:
-        """The table with copies under one key removed."""
-        return self.raw(name).dropDuplicates([schemas.KEYS[name]])
+    def distinct(self, name: str, where: Column | None = None) -> DataFrame:
+        """The table with copies under one key removed.
+
+        Copies under one key are identical rows, so a row filter gives the
+        same result before or after de-duplication: ``where`` is applied
+        first, letting it reach the Parquet scan and shrink the shuffle. The
+        copies are removed with one shuffle on the (uniformly spread) key,
+        keeping the row that has no predecessor within its key; unlike an
+        aggregate over ``first`` values (a sort-based aggregate) or a
+        rank filter (a map-side partial sort), this sorts only once, on the
+        reduce side, and lets Catalyst prune unused columns below it.
+        """
+        key = schemas.KEYS[name]
+        df = self.raw(name)
+        if where is not None:
+            df = df.where(where)
+        earlier = F.lag(F.lit(1)).over(Window.partitionBy(key).orderBy(key))
+        return df.withColumn("__earlier", earlier).where(F.col("__earlier").isNull()).drop("__earlier")
+
+    def transactions_where(self, where: Column) -> DataFrame:
+        """Distinct transactions satisfying ``where``."""
+        return self.distinct("loyalty_transactions", where)
 
     # Dimensions and facts with unique keys.
     @property
@@ -89,6 +109,12 @@ class Model:
         return self.raw("question_log")
 
 
+def model_from_frames(spark: SparkSession, frames: dict[str, DataFrame]) -> Model:
+    """A model over DataFrames already at hand (for example rows built in a
+    test or tables produced by an upstream job), keyed by table name."""
+    return Model(spark, root=None, database=None, _cache=dict(frames))
+
+
 def load_model(spark: SparkSession, root: str | None = None, database: str | None = None) -> Model:
     """Open the tables under a folder of ``<table>.parquet`` or in a database."""
     if (root is None) == (database is None):

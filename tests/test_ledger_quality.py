@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loyalspark import load_model
+from loyalspark.sources.model import model_from_frames
 from loyalspark.operators import ledger, quality
 from tests.oracle import assert_same, duck
 
@@ -51,9 +52,8 @@ def test_running_balance_hand_case(spark):
     df = spark.createDataFrame([(1, 7, 100, 100), (2, 7, -300, 0), (3, 7, 50, 50)],
                                "point_id long, member_id long, points_amount int, balance_after int")
 
-    class Ledger:
-        points = df
-    got = [r["balance"] for r in ledger.running_balance(Ledger, block_ids=2).orderBy("point_id").collect()]
+    m = model_from_frames(spark, {"member_points": df})
+    got = [r["balance"] for r in ledger.running_balance(m, block_ids=2).orderBy("point_id").collect()]
     assert got == [100, 0, 50]
 
 
@@ -64,11 +64,8 @@ def test_accrual_example_gold_in_window(spark):
     tx = spark.createDataFrame([(1, 5, dt.date(2024, 3, 12), "purchase", Decimal("10.99"))],
                                "transaction_id long, member_id long, transaction_date date, transaction_type string, total decimal(18,2)")
     mem = spark.createDataFrame([(5, "Gold")], "member_id long, tier string")
-
-    class Tables:
-        transactions = tx
-        members = mem
-    r = ledger.accrue_points(Tables).collect()[0]
+    m = model_from_frames(spark, {"loyalty_transactions": tx, "loyalty_members": mem})
+    r = ledger.accrue_points(m).collect()[0]
     assert r["points_amount"] == 32 and r["in_bonus_window"]
 
 
