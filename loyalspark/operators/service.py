@@ -127,3 +127,24 @@ SELECT activity_type,
        d->>'reason' reason, COUNT(*) activities
 FROM j GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- status changes per member
+
+def status_change_leaderboard(m: Model, k: int = 10) -> DataFrame:
+    """The k known members with the most status changes recorded by service
+    representatives, with their last change date and current status."""
+    a = (m.activities.where((F.col("activity_type") == "status_change") & F.col("member_id").isNotNull())
+         .groupBy("member_id").agg(F.count(F.lit(1)).alias("status_changes"),
+                                   F.max("activity_date").alias("last_change")))
+    j = a.join(m.members.select("member_id", "member_status", "tier"), "member_id", "inner")
+    return (j.orderBy(F.col("status_changes").desc(), "member_id").limit(k)
+            .select("member_id", "tier", "member_status", "status_changes", "last_change"))
+
+
+STATUS_CHANGE_LEADERBOARD_SQL = """
+WITH a AS (SELECT member_id, COUNT(*) status_changes, MAX(activity_date) last_change
+           FROM (SELECT DISTINCT * FROM csr_activities) WHERE activity_type = 'status_change' GROUP BY member_id)
+SELECT a.member_id, m.tier, m.member_status, status_changes, last_change
+FROM a JOIN loyalty_members m USING (member_id) ORDER BY status_changes DESC, member_id LIMIT 10
+"""

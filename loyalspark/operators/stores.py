@@ -163,3 +163,34 @@ SELECT transaction_date, COUNT(*) transactions, SUM(total) "value", SUM(total)::
        COUNT(*) FILTER (WHERE total > 100) high_value_count
 FROM t GROUP BY transaction_date
 """
+
+
+# ---------------------------------------------------------------- store cohorts
+
+def store_cohort_activity(m: Model) -> DataFrame:
+    """Purchase revenue, transactions and active stores by months since each
+    store opened, per opening-month cohort (negative offsets are sales
+    recorded before the opening date)."""
+    st = m.stores.select("store_id", F.date_format("opened_date", "yyyy-MM").alias("cohort"),
+                         (F.year("opened_date") * 12 + F.month("opened_date")).alias("om"))
+    p = (m.transactions_where(is_purchase() & F.col("store_id").isNotNull())
+         .select("store_id", "total", (F.year("transaction_date") * 12 + F.month("transaction_date")).alias("tm")))
+    a = (p.join(st, "store_id", "inner")
+         .groupBy("cohort", (F.col("tm") - F.col("om")).alias("month_offset"))
+         .agg(F.count_distinct("store_id").alias("active_stores"), F.count(F.lit(1)).alias("transactions"),
+              money_sum(F.col("total")).alias("revenue")))
+    size = st.groupBy(F.col("cohort").alias("__c")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    j = a.join(size, a["cohort"].eqNullSafe(F.col("__c")), "left")
+    return j.select("cohort", "month_offset", "active_stores", "cohort_size", "transactions", "revenue")
+
+
+STORE_COHORT_ACTIVITY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM loyalty_transactions WHERE transaction_type = 'purchase'),
+s AS (SELECT store_id, strftime(opened_date, '%Y-%m') cohort, year(opened_date) * 12 + month(opened_date) om FROM stores),
+a AS (SELECT cohort, (year(transaction_date) * 12 + month(transaction_date) - om)::INT month_offset,
+             COUNT(DISTINCT store_id) active_stores, COUNT(*) transactions, SUM(total) revenue
+      FROM t JOIN s USING (store_id) GROUP BY ALL),
+z AS (SELECT cohort, COUNT(*) cohort_size FROM s GROUP BY cohort)
+SELECT a.cohort, month_offset, active_stores, cohort_size, transactions, revenue
+FROM a LEFT JOIN z ON a.cohort IS NOT DISTINCT FROM z.cohort
+"""

@@ -125,6 +125,8 @@ csr_leaderboard = on_tables(service.csr_leaderboard)
 service_mix = on_tables(service.service_mix)
 points_adjustments = on_tables(service.points_adjustments)
 service_transitions = on_tables(service.service_transitions)
+status_change_leaderboard = on_tables(service.status_change_leaderboard)
+store_cohort_activity = on_tables(stores.store_cohort_activity)
 
 # Ledger, promotion and sampling rules.
 tag_bonus_windows = on_tables(ledger.tag_bonus_windows)
