@@ -410,7 +410,21 @@ LEFT JOIN stores s ON a.store_id = s.store_id
 
 # ---------------------------------------------------------------- S3
 
-_LEVELS = {0: "store", 1: "city", 3: "state", 7: "region", 15: "total"}
+def rollup_levels(df: DataFrame, columns: list[str], aggs: list[Column], level_names: list[str]) -> DataFrame:
+    """Subtotals along a hierarchy (coarse to fine) in one ``rollup``.
+
+    ``level`` names the grain of each row (``level_names`` coarse to fine,
+    then 'total'), so a rolled-up column (NULL) is never confused with a NULL
+    data value. Distinct counts are recomputed at every level.
+    """
+    r = df.rollup(*columns).agg(F.grouping_id().alias("__gid"), *aggs)
+    n = len(columns)
+    level = F.lit("total")
+    for depth in range(n, 0, -1):
+        gid = (1 << (n - depth)) - 1
+        level = F.when(F.col("__gid") == gid, F.lit(level_names[depth - 1])).otherwise(level)
+    out_aggs = [c for c in r.columns if c not in columns and c != "__gid"]
+    return r.select(level.alias("level"), *columns, *out_aggs)
 
 
 def drill_down_geography(m: Model) -> DataFrame:
@@ -418,13 +432,10 @@ def drill_down_geography(m: Model) -> DataFrame:
     subtotals along region, state, city and store (one rollup)."""
     st = m.stores.select("store_id", "region", "state", "city")
     p = m.transactions_where(is_purchase() & F.col("store_id").isNotNull()).join(st, "store_id", "inner")
-    r = (p.rollup("region", "state", "city", "store_id")
-         .agg(F.grouping_id().alias("gid"), money_sum(F.col("total")).alias("revenue"),
-              F.count(F.lit(1)).alias("transactions"), F.count_distinct("member_id").alias("members")))
-    level = F.lit(None).cast("string")
-    for gid, name in _LEVELS.items():
-        level = F.when(F.col("gid") == gid, F.lit(name)).otherwise(level)
-    return r.select(level.alias("level"), "region", "state", "city", "store_id", "revenue", "transactions", "members")
+    return rollup_levels(p, ["region", "state", "city", "store_id"],
+                         [money_sum(F.col("total")).alias("revenue"), F.count(F.lit(1)).alias("transactions"),
+                          F.count_distinct("member_id").alias("members")],
+                         ["region", "state", "city", "store"])
 
 
 DRILL_DOWN_GEOGRAPHY_SQL = """
@@ -439,6 +450,57 @@ FROM p GROUP BY ROLLUP (region, state, city, store_id)
 """
 
 
+def drill_down_product(m: Model) -> DataFrame:
+    """Non-return line revenue, units and distinct purchase baskets with
+    subtotals along category, subcategory, brand and SKU of the catalogue."""
+    k = m.skus.select("sku", "category", "subcategory", "brand")
+    ids = m.transactions_where(is_purchase()).select("transaction_id")
+    lines = (m.items.where(~F.col("is_return") & F.col("sku").isNotNull())
+             .select("transaction_id", "sku", "quantity", "line_total")
+             .join(ids, "transaction_id", "left_semi").join(k, "sku", "inner"))
+    return rollup_levels(lines, ["category", "subcategory", "brand", "sku"],
+                         [money_sum(F.col("line_total")).alias("revenue"),
+                          F.sum(F.col("quantity").cast("long")).alias("units"),
+                          F.count_distinct("transaction_id").alias("baskets")],
+                         ["category", "subcategory", "brand", "sku"])
+
+
+DRILL_DOWN_PRODUCT_SQL = """
+WITH t AS (SELECT DISTINCT transaction_id FROM loyalty_transactions WHERE transaction_type = 'purchase'),
+l AS (SELECT i.*, k.subcategory, k.brand, k.category kc FROM transaction_items i JOIN sku_reference k USING (sku)
+      WHERE NOT i.is_return AND i.transaction_id IN (SELECT transaction_id FROM t))
+SELECT CASE GROUPING(kc, subcategory, brand, sku) WHEN 0 THEN 'sku' WHEN 1 THEN 'brand'
+            WHEN 3 THEN 'subcategory' WHEN 7 THEN 'category' ELSE 'total' END "level",
+       kc category, subcategory, brand, sku, SUM(line_total) revenue, SUM(quantity)::BIGINT units,
+       COUNT(DISTINCT transaction_id) baskets
+FROM l GROUP BY ROLLUP (kc, subcategory, brand, sku)
+"""
+
+
+def drill_down_calendar(m: Model) -> DataFrame:
+    """Purchase revenue, transactions and distinct members with subtotals
+    along year, quarter, month and day of the business date."""
+    p = m.transactions_where(is_purchase() & F.col("transaction_date").isNotNull()).select(
+        F.year("transaction_date").alias("year"), F.quarter("transaction_date").alias("quarter"),
+        F.month("transaction_date").alias("month"), F.col("transaction_date").alias("day"), "total", "member_id")
+    return rollup_levels(p, ["year", "quarter", "month", "day"],
+                         [money_sum(F.col("total")).alias("revenue"), F.count(F.lit(1)).alias("transactions"),
+                          F.count_distinct("member_id").alias("members")],
+                         ["year", "quarter", "month", "day"])
+
+
+DRILL_DOWN_CALENDAR_SQL = """
+WITH p AS (SELECT year(transaction_date) "year", quarter(transaction_date) "quarter", month(transaction_date) "month",
+                  transaction_date "day", total, member_id
+           FROM (SELECT DISTINCT * FROM loyalty_transactions)
+           WHERE transaction_type = 'purchase' AND transaction_date IS NOT NULL)
+SELECT CASE GROUPING("year", "quarter", "month", "day") WHEN 0 THEN 'day' WHEN 1 THEN 'month'
+            WHEN 3 THEN 'quarter' WHEN 7 THEN 'year' ELSE 'total' END "level",
+       "year", "quarter", "month", "day", SUM(total) revenue, COUNT(*) transactions, COUNT(DISTINCT member_id) members
+FROM p GROUP BY ROLLUP ("year", "quarter", "month", "day")
+"""
+
+
 # ---------------------------------------------------------------- S4
 
 def calculated_columns(m: Model, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -48,3 +48,19 @@ INGEST_RAW_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{t}' table_name, (SELECT COUNT(*) FROM {t}) rows_read, (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) "
     f"rows_written, (SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) duplicates_dropped, "
     f"'ok' status" for t in schemas.CORE_TABLES)
+
+
+def snapshot_source(spark: SparkSession, url: str, table: str, split_column: str, lower: int, upper: int,
+                    partitions: int, properties: dict | None = None, mapping: dict | None = None,
+                    contract=None, database: str = tables.DEFAULT_DATABASE, name: str | None = None) -> int:
+    """Initial full copy of a relational source table: a JDBC read split
+    into ``partitions`` ranges of ``split_column`` (read in parallel by the
+    executors), optionally conformed to a contract schema, written as a
+    catalog table. Returns the number of rows copied."""
+    from loyalspark.sources.changes import conform
+
+    df = spark.read.jdbc(url, table, column=split_column, lowerBound=lower, upperBound=upper,
+                         numPartitions=partitions, properties=properties or {})
+    if contract is not None:
+        df = conform(df, mapping or {}, contract)
+    return tables.save_table_counted(df, name or table.split(".")[-1], database)

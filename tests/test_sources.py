@@ -122,3 +122,15 @@ def test_masked_export_and_restricted_history(spark, request, root_fixture):
     assert_same(governance.region_restricted_history(m), con, governance.REGION_RESTRICTED_HISTORY_SQL)
     by_ids = governance.region_restricted_history(m, region=None, store_ids=[1, 2])
     assert {r["store_id"] for r in by_ids.select("store_id").distinct().collect()} <= {1, 2}
+
+
+def test_save_table_partitioned_and_counted(spark, sf_dir):
+    m = load_model(spark, sf_dir)
+    df = m.transactions.select("transaction_id", "channel", "total")
+    n = tables.save_table_counted(df, "by_channel", "save_test", partition_by=["channel"])
+    assert n == df.count()
+    stored = spark.table("save_test.by_channel")
+    assert stored.count() == n
+    assert stored.where("channel = 'online'").count() == df.where("channel = 'online'").count()
+    assert tables.save_table_counted(df.limit(5), "by_channel", "save_test", partition_by=["channel"]) == 5
+    assert spark.table("save_test.by_channel").count() == 5
