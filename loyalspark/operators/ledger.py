@@ -155,23 +155,27 @@ SELECT point_id, member_id, bal balance, balance_after, bal = balance_after matc
 
 # ---------------------------------------------------------------- L4
 
-def eligible_audience(m: Model) -> DataFrame:
+def eligible_audience(m: Model, salts: int = 64) -> DataFrame:
     """(rule, member) pairs a rule may reach: its target tier and above, or
     every member when the rule has no target.
 
-    Members are keyed by tier (other tier values share one key), each rule
-    is expanded to the keys it reaches, and the expansion (at most five rows
-    per rule) is equi-joined to the members.
+    Members are keyed by tier (other tier values share one key) and a salt
+    from their id; each rule is expanded to the (tier, salt) keys it reaches.
+    A tier holds most members, so without the salt a join on tier alone
+    would put a tier's members in one task; with it, each tier spreads over
+    ``salts`` partitions whichever join strategy Spark picks.
     """
     other = "\u0000other"
     keys = [F.lit(t) for t in TIER_ORDER] + [F.lit(other)]
     rank = tier_rank(F.col("target_tier"))
     reach = F.when(F.col("target_tier").isNull(), F.array(*keys)).otherwise(
         F.filter(F.array(*[F.lit(t) for t in TIER_ORDER]), lambda t: tier_rank(t) >= rank))
-    rules = m.rules.select("rule_id", F.explode(reach).alias("tier_key"))
+    rules = (m.rules.select("rule_id", F.explode(reach).alias("tier_key"))
+             .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
     mem = m.members.select("member_id", F.when(tier_rank(F.col("tier")).isNotNull(), F.col("tier"))
-                           .otherwise(F.lit(other)).alias("tier_key"))
-    return rules.join(mem, "tier_key").select("rule_id", "member_id")
+                           .otherwise(F.lit(other)).alias("tier_key"),
+                           F.pmod(F.xxhash64("member_id"), F.lit(salts)).cast("int").alias("salt"))
+    return rules.join(mem, ["tier_key", "salt"]).select("rule_id", "member_id")
 
 
 ELIGIBLE_AUDIENCE_SQL = """

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from loyalspark.sources import schemas
 
@@ -40,19 +39,16 @@ class Model:
 
         Copies under one key are identical rows, so a row filter gives the
         same result before or after de-duplication: ``where`` is applied
-        first, letting it reach the Parquet scan and shrink the shuffle. The
-        copies are removed with one shuffle on the (uniformly spread) key,
-        keeping the row that has no predecessor within its key; unlike an
-        aggregate over ``first`` values (a sort-based aggregate) or a
-        rank filter (a map-side partial sort), this sorts only once, on the
-        reduce side, and lets Catalyst prune unused columns below it.
+        first, letting it reach the Parquet scan and shrink the shuffle.
+        De-duplication on the key keeps only the columns a query uses
+        (Catalyst prunes the rest) and aggregates partially on the map side,
+        so even a key copied a huge number of times sends at most one row
+        per map partition through the shuffle.
         """
-        key = schemas.KEYS[name]
         df = self.raw(name)
         if where is not None:
             df = df.where(where)
-        earlier = F.lag(F.lit(1)).over(Window.partitionBy(key).orderBy(key))
-        return df.withColumn("__earlier", earlier).where(F.col("__earlier").isNull()).drop("__earlier")
+        return df.dropDuplicates([schemas.KEYS[name]])
 
     def transactions_where(self, where: Column) -> DataFrame:
         """Distinct transactions satisfying ``where``."""
