@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from loyalspark.functions.columns import (
     DEFAULT_AS_OF, as_date, full_name, is_purchase, is_return, money_or_zero, money_sum,
-    null_safe_left_join, or_zero, pct,
+    or_zero, pct,
 )
+from loyalspark.functions.joins import enrich
 from loyalspark.sources.model import Model
 from loyalspark.sources.schemas import SUM_MONEY
 
@@ -98,7 +99,7 @@ def transaction_history(m: Model, where=None) -> DataFrame:
                          F.col("state").alias("store_state"), F.col("region").alias("store_region"))
     keyed = F.col("member_id").isNotNull() & F.col("store_id").isNotNull()
     t = m.transactions_where(keyed if where is None else keyed & where)
-    j = t.join(st, "store_id", "inner").join(mem, "member_id", "inner")
+    j = enrich(t.join(st, "store_id", "inner"), mem, "member_id")
     return j.select(
         "transaction_id", "member_id", "member_name", "member_tier", "store_id", "store_name",
         "store_city", "store_state", "store_region", "transaction_date", "transaction_type",
@@ -120,7 +121,7 @@ FROM t JOIN loyalty_members m ON t.member_id = m.member_id JOIN stores s ON t.st
 def points_activity(m: Model) -> DataFrame:
     """Ledger entries of known members with the member's name and tier."""
     mem = m.members.select("member_id", full_name().alias("member_name"), F.col("tier").alias("member_tier"))
-    j = m.points.where(F.col("member_id").isNotNull()).join(mem, "member_id", "inner")
+    j = enrich(m.points, mem, "member_id")
     return j.select("point_id", "member_id", "member_name", "member_tier", "activity_date",
                     "activity_type", "points_amount", "balance_after", "source", "reference_id",
                     "description", "created_at")
@@ -143,8 +144,7 @@ def coupon_activity(m: Model) -> DataFrame:
                            F.col("description").alias("rule_description"), "min_purchase", "target_tier")
     c = m.coupons.join(rules, "coupon_rule_id", "inner")
     mem = m.members.select("member_id", full_name().alias("member_name"), "tier")
-    c = null_safe_left_join(c, mem, "member_id", "member_id",
-                            [("member_name", "member_name"), ("tier", "member_tier")])
+    c = enrich(c, mem.withColumnRenamed("tier", "member_tier"), "member_id", "left")
     return c.select("coupon_id", "coupon_code", "member_id", "member_name", "member_tier", "rule_name",
                     "campaign_name", "rule_description", "issued_date", "expiry_date", "status",
                     "redeemed_date", "redeemed_transaction_id", "discount_type", "discount_value",
@@ -374,7 +374,7 @@ def audit_trail(m: Model) -> DataFrame:
     rep = m.csr.select("csr_id", "csr_name", F.col("department").alias("csr_department"))
     mem = m.members.select("member_id", full_name().alias("member_name"), F.col("tier").alias("member_tier"))
     a = m.activities.where(F.col("csr_id").isNotNull() & F.col("member_id").isNotNull())
-    j = a.join(rep, "csr_id", "inner").join(mem, "member_id", "inner")
+    j = enrich(a.join(rep, "csr_id", "inner"), mem, "member_id")
     return j.select("activity_id", "csr_id", "csr_name", "csr_department", "member_id", "member_name",
                     "member_tier", "activity_type", "activity_date", "details", "created_at")
 
