@@ -55,7 +55,16 @@ def start_transaction_kpis(feed: DataFrame, root: str, checkpoint: str, lateness
         write_version(daily, kpi_root, batch_id)
         write_version(b.agg(F.max("arrival_day").alias("arrival_day")), mark_root, batch_id)
 
-    w = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    # Event time is the business date. Copies of a transaction are dropped
+    # across micro-batches with state kept only within the lateness bound;
+    # the watermark (latest business date seen, less the bound) stays behind
+    # the arrival-day cut applied in each batch as long as no transaction is
+    # dated after the day it arrives, so it drops no row the cut would keep
+    # while it bounds the de-duplication state.
+    deduped = (feed.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
+               .withWatermark("event_time", f"{lateness_days} days")
+               .dropDuplicatesWithinWatermark(["transaction_id"]).drop("event_time"))
+    w = deduped.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
