@@ -48,7 +48,7 @@ def test_running_balance_equals_sequential_fold(spark, sf_dir, block_ids):
 
 
 def test_running_balance_hand_case(spark):
-    # Ledger +100, -300, +50 floors at zero after the redemption.
+    # Made-up ledger: +100, -300, +50 floors at zero after the redemption.
     df = spark.createDataFrame([(1, 7, 100, 100), (2, 7, -300, 0), (3, 7, 50, 50)],
                                "point_id long, member_id long, points_amount int, balance_after int")
 
@@ -58,7 +58,7 @@ def test_running_balance_hand_case(spark):
 
 
 def test_accrual_example_gold_in_window(spark):
-    # A Gold purchase of 10.99 inside a bonus window earns 32 points.
+    # Made-up purchase: Gold, 10.99, inside a bonus window, earns 32 points.
     from decimal import Decimal
     import datetime as dt
     tx = spark.createDataFrame([(1, 5, dt.date(2024, 3, 12), "purchase", Decimal("10.99"))],

@@ -81,6 +81,7 @@ def test_kpi_stream_over_day_batches(spark, sf_dir):
 def test_late_entry_is_counted_not_applied(spark):
     import datetime as dt
     import pandas as pd
+    # Made-up ledger: entry 15 arrives a day after entry 20 was applied.
     feed_dir, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-out-")
     day1, day2 = dt.datetime(2025, 1, 1, 9), dt.datetime(2025, 1, 2, 9)
     rows = pd.DataFrame({"point_id": [10, 20, 15], "member_id": [1, 1, 1], "activity_date": [None] * 3,
