@@ -156,6 +156,100 @@ ZERO_WHEN_EMPTY = {
 }
 
 
+def _sum(part: str) -> Column:
+    return F.sum(F.col(part))
+
+
+def _tt(col: str) -> str:
+    return f"{T}__{col}"
+
+
+# Fact measures split into partial aggregates and how to finish them, so a
+# fact can be aggregated by its foreign keys before it meets a dimension
+# (eager aggregation): the join then sees one row per key instead of every
+# fact row, and a hot key is already collapsed. Each entry is (partials,
+# finish, extra grouping columns the partials need).
+PARTIALS: dict[str, tuple[list[tuple[str, Callable]], Callable, tuple[str, ...]]] = {
+    "total_revenue": ([("s", lambda d: F.sum(F.when(is_purchase(_tt("transaction_type")), _c(T, "total"))))],
+                      lambda d, p: money_or_zero(_sum(p("s"))), ()),
+    "total_transactions": ([("n", lambda d: F.count(F.lit(1)))], lambda d, p: _sum(p("n")), ()),
+    "avg_transaction_value": ([("s", lambda d: F.sum(_c(T, "total"))), ("n", lambda d: F.count(_c(T, "total")))],
+                              lambda d, p: ratio(_sum(p("s")), _sum(p("n"))), ()),
+    "purchase_count": ([("n", lambda d: F.count_if(is_purchase(_tt("transaction_type"))))],
+                       lambda d, p: _sum(p("n")), ()),
+    "return_count": ([("n", lambda d: F.count_if(is_return(_tt("transaction_type"))))], lambda d, p: _sum(p("n")), ()),
+    "return_rate": ([("r", lambda d: F.count_if(is_return(_tt("transaction_type")))),
+                     ("p", lambda d: F.count_if(is_purchase(_tt("transaction_type"))))],
+                    lambda d, p: _f4(_sum(p("r")), _sum(p("p"))), ()),
+    "avg_items_per_transaction": ([("s", lambda d: F.sum(_c(T, "item_count"))),
+                                   ("n", lambda d: F.count(_c(T, "item_count")))],
+                                  lambda d, p: ratio(_sum(p("s")), _sum(p("n"))), ()),
+    "unique_members_transacting": ([], lambda d, p: F.count_distinct(_c(T, "member_id")), (_tt("member_id"),)),
+    "total_line_items": ([("n", lambda d: F.count(F.lit(1)))], lambda d, p: _sum(p("n")), ()),
+    "total_line_items_revenue": ([("s", lambda d: F.sum(F.when(~_c(I, "is_return"), _c(I, "line_total"))))],
+                                 lambda d, p: money_or_zero(_sum(p("s"))), ()),
+    "avg_line_item_value": ([("s", lambda d: F.sum(_c(I, "line_total"))), ("n", lambda d: F.count(_c(I, "line_total")))],
+                            lambda d, p: ratio(_sum(p("s")), _sum(p("n"))), ()),
+    "unique_skus_sold": ([], lambda d, p: F.count_distinct(_c(I, "sku")), (f"{I}__sku",)),
+    "coupons_issued": ([("n", lambda d: F.count(F.lit(1)))], lambda d, p: _sum(p("n")), ()),
+    "coupons_redeemed": ([("n", lambda d: F.count_if(_c(C, "status") == "redeemed"))], lambda d, p: _sum(p("n")), ()),
+    "coupons_expired": ([("n", lambda d: F.count_if(_c(C, "status") == "expired"))], lambda d, p: _sum(p("n")), ()),
+    "coupons_voided": ([("n", lambda d: F.count_if(_c(C, "status") == "voided"))], lambda d, p: _sum(p("n")), ()),
+    "outstanding_coupons": ([("n", lambda d: F.count_if(_c(C, "status") == "issued"))], lambda d, p: _sum(p("n")), ()),
+    "coupon_redemption_rate": ([("r", lambda d: F.count_if(_c(C, "status") == "redeemed")),
+                                ("n", lambda d: F.count(F.lit(1)))],
+                               lambda d, p: _f4(_sum(p("r")), _sum(p("n"))), ()),
+    "points_earned": ([("s", lambda d: F.sum(F.when(_c(P, "activity_type") == "earn",
+                                                    _c(P, "points_amount").cast("long"))))],
+                      lambda d, p: F.coalesce(_sum(p("s")), F.lit(0)), ()),
+    "points_redeemed": ([("s", lambda d: F.sum(F.when(_c(P, "activity_type") == "redeem",
+                                                      _c(P, "points_amount").cast("long"))))],
+                        lambda d, p: F.coalesce(F.abs(_sum(p("s"))), F.lit(0)), ()),
+    "total_csr_interactions": ([("n", lambda d: F.count(F.lit(1)))], lambda d, p: _sum(p("n")), ()),
+    "csr_activities_this_month": ([("n", lambda d: F.count_if(_this_month(_c(A, "activity_date"), d)))],
+                                  lambda d, p: _sum(p("n")), ()),
+}
+
+
+def _eager_aggregate(m: Model, home: str, ms: list[Measure], keys: list[str], filters: dict, d,
+                     unmatched: str) -> DataFrame | None:
+    """Aggregate a fact by its foreign keys, join the dimensions the grouping
+    and filters name, and finish the aggregates; None when a measure cannot
+    be split or a needed dimension is more than one relationship away."""
+    if any(mm.name not in PARTIALS for mm in ms):
+        return None
+    rels = {dim: (fk, dk) for dim, fk, dk in RELATIONSHIPS.get(home, [])}
+    cols = set(keys) | {_qualify(c) for c in filters}
+    dims = sorted({c.split("__", 1)[0] for c in cols} - {home})
+    if not dims or any(t not in rels for t in dims):
+        return None
+    fact = _table_frame(m, home, d)
+    dim_filters = {}
+    for c, v in filters.items():
+        if _qualify(c).startswith(f"{home}__"):
+            fact = fact.where(_filter_expr(c, v))
+        else:
+            dim_filters[c] = v
+    group = [k for k in keys if k.startswith(f"{home}__")] + [f"{home}__{rels[t][0]}" for t in dims]
+    for mm in ms:
+        group += [x for x in PARTIALS[mm.name][2] if x not in group]
+    group = list(dict.fromkeys(group))
+    parts = []
+    for mm in ms:
+        for suffix, fn in PARTIALS[mm.name][0]:
+            parts.append(fn(d).alias(f"__{mm.name}__{suffix}"))
+    pre = fact.groupBy(*group).agg(*parts) if parts else fact.select(*group).distinct()
+    how = "inner" if unmatched == "drop" else "left"
+    for t in dims:
+        fk, dk = rels[t]
+        dim = _table_frame(m, t, d)
+        pre = pre.join(dim, pre[f"{home}__{fk}"] == dim[f"{t}__{dk}"], how)
+    for c, v in dim_filters.items():
+        pre = pre.where(_filter_expr(c, v))
+    finals = [PARTIALS[mm.name][1](d, lambda suffix, n=mm.name: f"__{n}__{suffix}").alias(mm.name) for mm in ms]
+    return pre.groupBy(*keys).agg(*finals)
+
+
 def _reachable(table: str) -> list[list[tuple[str, str, str, str]]]:
     """Paths (lists of hops) from a table to every table it reaches."""
     out: dict[str, list] = {table: []}
@@ -226,21 +320,20 @@ def _filter_expr(col: str, value) -> Column:
 
 
 def measures(m: Model, names: list[str], by: list[str] | tuple[str, ...] = (), where: dict | None = None,
-             as_of=DEFAULT_AS_OF, unmatched: str = "blank") -> DataFrame:
+             as_of=DEFAULT_AS_OF, unmatched: str = "blank", eager: bool = True) -> DataFrame:
     """Evaluate named measures grouped by ``by`` under the ``where`` filters.
 
     ``unmatched`` decides where fact rows whose dimension key matches nothing
     go when grouping by that dimension: ``"blank"`` makes them a NULL group,
     ``"drop"`` leaves them out of the groups (they still count in totals).
+    With ``eager`` a fact is aggregated by its foreign keys before it is
+    joined to the dimensions it is grouped or filtered by, whenever its
+    measures split into partial aggregates.
     """
     where = where or {}
     d = as_date(as_of)
     wanted = list(names)
     base: list[str] = []
-    for n in base:
-        if n in ZERO_WHEN_EMPTY:
-            zero = F.lit(0).cast(out.schema[n].dataType)
-            out = out.withColumn(n, F.coalesce(F.col(n), zero))
     for n in wanted:
         if n in DERIVED:
             base += [x for x in DERIVED[n][0] if x not in base]
@@ -265,11 +358,13 @@ def measures(m: Model, names: list[str], by: list[str] | tuple[str, ...] = (), w
         filters = {c: v for c, v in where.items() if _qualify(c).split("__", 1)[0] in reach}
         needs = {x for mm in ms for x in mm.needs}
         cols = set(keys) | {_qualify(c) for c in filters}
-        frame = _home_frame(m, home, cols, needs, d, unmatched)
-        for c, v in filters.items():
-            frame = frame.where(_filter_expr(c, v))
-        agg = (frame.groupBy(*keys).agg(*[mm.expr(d).alias(mm.name) for mm in ms])
-               .withColumn("__g", F.lit(1)))
+        agg = _eager_aggregate(m, home, ms, keys, filters, d, unmatched) if eager else None
+        if agg is None:
+            frame = _home_frame(m, home, cols, needs, d, unmatched)
+            for c, v in filters.items():
+                frame = frame.where(_filter_expr(c, v))
+            agg = frame.groupBy(*keys).agg(*[mm.expr(d).alias(mm.name) for mm in ms])
+        agg = agg.withColumn("__g", F.lit(1))
         results.append((keys, agg))
 
     results.sort(key=lambda kv: -len(kv[0]))

@@ -42,3 +42,31 @@ def test_engine_aligns_measures_from_every_fact(spark, sf_dir):
     m = load_model(spark, sf_dir)
     df = measures.measures_engine(m)
     assert df.count() >= 4
+
+
+@pytest.mark.parametrize("by,where", [
+    (["loyalty_members.tier"], {}),
+    (["stores.region", "loyalty_transactions.channel"], {"loyalty_members.tier": ["Gold", "Platinum"]}),
+    (["coupon_rules.campaign_name"], {"loyalty_members.member_status": "active"}),
+    (["csr.department"], {}),
+    (["sku_reference.category"], {"transaction_items.is_return": False}),
+])
+def test_eager_aggregation_equals_join_first(spark, odd_dir, by, where):
+    m = load_model(spark, odd_dir)
+    names = [n for n in measures.ALL_MEASURE_NAMES
+             if any(by[0].split(".")[0] in measures._reachable(measures.MEASURES[x].home)
+                    for x in (measures.DERIVED[n][0] if n in measures.DERIVED else [n]))]
+    names = [n for n in names if all(
+        all(t.split(".")[0] in measures._reachable(measures.MEASURES[x].home) for t in by)
+        for x in (measures.DERIVED[n][0] if n in measures.DERIVED else [n]))]
+    eager = measures.measures(m, names, by, where, eager=True).collect()
+    plain = measures.measures(m, names, by, where, eager=False).collect()
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
+    assert len(eager) == len(plain) > 0
+    for a, b in zip(sorted(eager, key=key), sorted(plain, key=key)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and y is not None:
+                assert abs(x - y) <= 1e-6 * max(1.0, abs(y))
+            else:
+                assert x == y
