@@ -99,3 +99,10 @@ def test_late_entry_is_counted_not_applied(spark):
     q.awaitTermination()
     r = live.points_balances(spark, f"{out}/r").first()
     assert (r["balance"], r["last_point_id"], r["late_entries"]) == (0, 20, 1)
+
+
+def test_registered_streams_on_odd_rows(spark, odd_dir):
+    con = duck(odd_dir)
+    assert_same(mirror.member_mirror_stream(spark, odd_dir), con, changes.MEMBER_MIRROR_BATCH_SQL)
+    assert_same(live.live_transaction_kpis(spark, odd_dir), con, live.LIVE_TRANSACTION_KPIS_SQL)
+    assert_same(live.live_points_balances(spark, odd_dir), con, live.LIVE_POINTS_BALANCES_SQL)
