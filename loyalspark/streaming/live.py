@@ -116,17 +116,22 @@ def _advance_balance(key, frames, state: GroupState):
         bal, last, late = state.get
     else:
         bal, last, late = 0, None, 0
-    pdf = pd.concat(list(frames), ignore_index=True)
-    pdf = pdf.sort_values(["day", "point_id"], na_position="last")
-    for _, g in pdf.groupby("day", sort=True, dropna=False):
-        pids = g["point_id"].to_numpy(dtype=np.int64)
-        amts = g["points_amount"].fillna(0).to_numpy(dtype=np.int64)
-        ok = pids > last if last is not None else np.ones(len(pids), dtype=bool)
-        late += int((~ok).sum())
+    frames = list(frames)
+    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    day = pdf["day"].to_numpy(dtype="datetime64[D]").astype(np.int64)
+    pids = pdf["point_id"].to_numpy(dtype=np.int64)
+    amts = pdf["points_amount"].fillna(0).to_numpy(dtype=np.int64)
+    order = np.lexsort((pids, day))
+    day, pids, amts = day[order], pids[order], amts[order]
+    starts = np.flatnonzero(np.r_[True, day[1:] != day[:-1]])
+    for lo, hi in zip(starts, np.r_[starts[1:], len(day)]):
+        p, a = pids[lo:hi], amts[lo:hi]
+        ok = p > last if last is not None else np.ones(len(p), dtype=bool)
+        late += int(len(p) - ok.sum())
         if ok.any():
-            s = np.cumsum(amts[ok])
-            bal = int(s[-1] + max(bal, -int(s.min())))
-            top = int(pids[ok].max())
+            run = np.cumsum(a[ok])
+            bal = int(run[-1] + max(bal, -int(run.min())))
+            top = int(p[ok].max())
             last = top if last is None else max(last, top)
     state.update((bal, last, late))
     yield pd.DataFrame({"member_id": [key[0]], "balance": [bal], "last_point_id": [last], "late_entries": [late]})
