@@ -130,3 +130,73 @@ def test_diagnostics_fallback(spark, sf_dir):
     diag = quality.quality_diagnostics(m).collect()
     assert all(r["status"] in ("WARN", "FAIL") for r in diag)
     assert any(r["cause"] == "unknown" and r["remedy"] == "inspect the check detail" for r in diag)
+
+
+def test_census_metrics_match_duckdb(spark, odd_dir):
+    m = load_model(spark, odd_dir)
+    got = {r["check"]: r for r in quality.dq_census(m).collect()}
+    con = duck(odd_dir)
+    for name in ["stores", "loyalty_transactions", "csr_activities"]:
+        n = con.execute(f"SELECT COUNT(*) FROM {name}").fetchone()[0]
+        assert got[f"row_count_{name}"]["metric"] == n
+    for child, col, parent, pcol in quality.FOREIGN_KEYS:
+        src = f"(SELECT DISTINCT * FROM {child})" if child in ("loyalty_transactions", "csr_activities") else child
+        orphans = con.execute(f"SELECT COUNT(*) FROM {src} c WHERE c.{col} IS NULL OR c.{col} NOT IN "
+                              f"(SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)").fetchone()[0]
+        assert got[f"fk_{child}_{col}"]["metric"] == orphans, (child, col)
+        assert got[f"fk_{child}_{col}"]["status"] == ("PASS" if orphans == 0 else "FAIL")
+    for table, cols in quality.NULL_WATCH.items():
+        src = f"(SELECT DISTINCT * FROM {table})" if table in ("loyalty_transactions", "csr_activities") else table
+        for c in cols:
+            share = con.execute(f"SELECT COUNT(*) FILTER (WHERE {c} IS NULL)::DOUBLE / COUNT(*) FROM {src}").fetchone()[0]
+            assert abs(got[f"null_{table}_{c}"]["metric"] - share) < 1e-12, (table, c)
+
+
+def test_scorecard_matches_counting(spark, sf_dir):
+    m = load_model(spark, sf_dir)
+    checks = quality.all_checks(m).collect()
+    card = {r["block"]: r for r in quality.quality_scorecard(spark.createDataFrame(checks)).collect()}
+    rank = {"PASS": 0, "WARN": 1, "FAIL": 2}
+    blocks = collections.defaultdict(list)
+    for r in checks:
+        blocks[r["block"]].append(r["status"])
+        blocks["OVERALL"].append(r["status"])
+    for b, statuses in blocks.items():
+        row = card[b]
+        assert (row["checks"], row["passed"], row["warned"], row["failed"]) == (
+            len(statuses), statuses.count("PASS"), statuses.count("WARN"), statuses.count("FAIL"))
+        assert row["worst"] == max(statuses, key=rank.get)
+
+
+def _frame(spark, schema, rows):
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
+
+
+def test_checks_fail_on_skewed_made_up_tables(spark):
+    # Made-up programme: nine Bronze members and one Platinum, every sale online,
+    # half of them returns, all in one June, every coupon redeemed.
+    import datetime as dt
+    from decimal import Decimal
+    from loyalspark.sources import schemas as S
+    members = [{"member_id": i, "tier": "Platinum" if i == 0 else "Bronze", "member_status": "active",
+                "opt_in_email": i != 0, "enrollment_date": dt.date(2020, 1, 1)} for i in range(10)]
+    txns = [{"transaction_id": i, "member_id": i % 10, "store_id": 1, "transaction_date": dt.date(2026, 3, 20),
+             "transaction_type": "return" if i % 2 else "purchase", "total": Decimal("10.00"), "channel": "online"}
+            for i in range(40)]
+    coupons = [{"coupon_id": i, "coupon_rule_id": 1, "member_id": i, "status": "redeemed"} for i in range(5)]
+    frames = {
+        "loyalty_members": _frame(spark, S.LOYALTY_MEMBERS, members),
+        "loyalty_transactions": _frame(spark, S.LOYALTY_TRANSACTIONS, txns),
+        "coupons": _frame(spark, S.COUPONS, coupons),
+        "transaction_items": _frame(spark, S.TRANSACTION_ITEMS, [{"item_id": 1, "transaction_id": 0, "category": "A",
+                                                                 "line_total": Decimal("1.00"), "is_return": False}]),
+    }
+    m = model_from_frames(spark, frames)
+    dist = {r["check"]: r["status"] for r in quality.dq_distribution(m).collect()}
+    assert dist["tier_split"] == "FAIL" and dist["channel_mix"] == "FAIL"
+    assert dist["return_rate"] == "FAIL" and dist["coupon_status"] == "FAIL"
+    rec = {r["check"]: r["status"] for r in quality.dq_recency(m).collect()}
+    assert rec["seasonality"] == "FAIL" and rec["churn_candidates"] == "FAIL"
+    assert rec["active_recency"] == "PASS"
+    tiers = {r["check"]: r["status"] for r in quality.dq_tier_behaviour(m).collect()}
+    assert tiers["tier_opt_in"] == "FAIL"
