@@ -59,34 +59,40 @@ def conform_member_source(m: Model, mapping=FOREIGN_MEMBER_MAPPING) -> DataFrame
 
 # ---------------------------------------------------------------- IO6
 
-def change_rows(changes: DataFrame) -> DataFrame:
-    """Feed rows as versions: (member_id, seq, op, mirror columns)."""
-    cols = [F.col(c) if c in changes.columns else F.lit(None).cast("string").alias(c) for c in MIRROR_COLUMNS]
-    return changes.select("member_id", F.col("change_seq").alias("seq"), "op", *cols)
+def change_rows(changes: DataFrame, key: str = "member_id", seq: str = "change_seq", op: str = "op",
+                columns=MIRROR_COLUMNS) -> DataFrame:
+    """Feed rows as versions: (key, seq, op, data columns). Data columns the
+    feed lacks (added upstream later, or dropped) read as NULL strings."""
+    cols = [F.col(c) if c in changes.columns else F.lit(None).cast("string").alias(c) for c in columns]
+    return changes.select(key, F.col(seq).cast("long").alias("seq"), F.col(op).alias("op"), *cols)
 
 
-def snapshot_rows(members: DataFrame) -> DataFrame:
+def snapshot_rows(snapshot: DataFrame, key: str = "member_id", columns=MIRROR_COLUMNS) -> DataFrame:
     """Snapshot rows as versions with sequence 0 (op 'S')."""
-    cols = [F.col(c) if c in members.columns else F.lit(None).cast("string").alias(c) for c in MIRROR_COLUMNS]
-    return members.select("member_id", F.lit(0).cast("long").alias("seq"), F.lit("S").alias("op"), *cols)
+    cols = [F.col(c) if c in snapshot.columns else F.lit(None).cast("string").alias(c) for c in columns]
+    return snapshot.select(key, F.lit(0).cast("long").alias("seq"), F.lit("S").alias("op"), *cols)
 
 
-def merge_versions(versions: DataFrame) -> DataFrame:
-    """Per member, the version with the highest sequence (tombstones kept)."""
-    latest = versions.groupBy("member_id").agg(
-        F.max_by(F.struct("seq", "op", *MIRROR_COLUMNS), "seq").alias("v"))
-    return latest.select("member_id", "v.seq", "v.op", *[F.col(f"v.{c}").alias(c) for c in MIRROR_COLUMNS])
+def merge_versions(versions: DataFrame, key: str = "member_id", columns=MIRROR_COLUMNS) -> DataFrame:
+    """Per key, the version with the highest sequence (tombstones kept). An
+    aggregate, so a hot key collapses on the map side."""
+    latest = versions.groupBy(key).agg(F.max_by(F.struct("seq", "op", *columns), "seq").alias("v"))
+    return latest.select(key, "v.seq", "v.op", *[F.col(f"v.{c}").alias(c) for c in columns])
 
 
-def apply_changes(base: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a change feed to a state (base snapshot or an earlier merged
-    state, tombstones included). Replayed copies change nothing."""
-    return merge_versions(base.unionByName(change_rows(changes.dropDuplicates(["change_seq"]))))
+def apply_changes(base: DataFrame, changes: DataFrame, key: str = "member_id", seq: str = "change_seq",
+                  op: str = "op", columns=MIRROR_COLUMNS) -> DataFrame:
+    """Apply a change feed (inserts, updates with the full row image, deletes
+    'D') to a state: a snapshot from ``snapshot_rows`` or an earlier merged
+    state, tombstones included. Last write wins by sequence; replayed copies
+    change nothing; a lower sequence arriving late never revives a delete."""
+    fresh = change_rows(changes.dropDuplicates([seq]), key, seq, op, columns)
+    return merge_versions(base.unionByName(fresh), key, columns)
 
 
-def live_rows(state: DataFrame) -> DataFrame:
-    """The mirrored members: every non-deleted member with its winning sequence."""
-    return state.where(F.col("op") != "D").select("member_id", *MIRROR_COLUMNS, F.col("seq").alias("last_seq"))
+def live_rows(state: DataFrame, key: str = "member_id", columns=MIRROR_COLUMNS) -> DataFrame:
+    """The mirrored rows: every non-deleted key with its winning sequence."""
+    return state.where(F.col("op") != "D").select(key, *columns, F.col("seq").alias("last_seq"))
 
 
 def member_mirror_batch(m: Model, database: str = tables.DEFAULT_DATABASE, table: str = "member_mirror_state") -> DataFrame:
