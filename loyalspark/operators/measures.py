@@ -666,6 +666,44 @@ def revenue_with_methodology(m: Model) -> DataFrame:
             .withColumn("grouping", F.lit("region")))
 
 
+# Business date of each fact, used to report the period a result covers.
+HOME_DATES = {T: "transaction_date", P: "activity_date", C: "issued_date", A: "activity_date",
+              M: "enrollment_date"}
+
+
+def with_methodology(m: Model, names: list[str], by: list[str] | tuple[str, ...] = (), where: dict | None = None,
+                     as_of=DEFAULT_AS_OF, thresholds: dict | None = None) -> DataFrame:
+    """Measures with the facts that explain them: the grouping, the filters,
+    the thresholds in force, and, from the first measure's home table, the
+    rows that contributed and the business-date range they span."""
+    where = where or {}
+    d = as_date(as_of)
+    result = measures(m, names, by, where, as_of)
+    first = DERIVED[names[0]][0][0] if names[0] in DERIVED else names[0]
+    home = MEASURES[first].home
+    reach = _reachable(home)
+    keys = [_qualify(c) for c in by if c.split(".", 1)[0] in reach]
+    filters = {c: v for c, v in where.items() if c.split(".", 1)[0] in reach}
+    frame = _home_frame(m, home, set(keys) | {_qualify(c) for c in filters}, set(), d, "blank")
+    for c, v in filters.items():
+        frame = frame.where(_filter_expr(c, v))
+    date_col = F.col(f"{home}__{HOME_DATES[home]}") if home in HOME_DATES else F.lit(None).cast("date")
+    facts = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_used"), F.min(date_col).alias("first_date"),
+                                     F.max(date_col).alias("last_date"))
+    facts = facts.select(*[F.col(k).alias("__m_" + k.split("__", 1)[1]) for k in keys],
+                         "rows_used", "first_date", "last_date").withColumn("__m_g", F.lit(1))
+    cond = F.lit(1) == F.col("__m_g")
+    for k in keys:
+        name = k.split("__", 1)[1]
+        cond = cond & F.col(name).eqNullSafe(F.col("__m_" + name))
+    out = result.join(facts, cond, "left").drop(*[c for c in facts.columns if c.startswith("__m_")])
+    filter_text = "; ".join(f"{c} = {v}" for c, v in sorted(where.items())) or "none"
+    threshold_text = "; ".join(f"{k} = {v}" for k, v in sorted((thresholds or {}).items())) or "none"
+    return (out.withColumn("grouping", F.lit(", ".join(by) or "total"))
+            .withColumn("filter_text", F.lit(filter_text)).withColumn("thresholds", F.lit(threshold_text))
+            .withColumn("as_of", d))
+
+
 REVENUE_WITH_METHODOLOGY_SQL = """
 WITH t AS (SELECT DISTINCT * FROM loyalty_transactions)
 SELECT s.region, SUM(total) revenue, COUNT(*) rows_used, MIN(transaction_date) first_date,

@@ -70,3 +70,13 @@ def test_eager_aggregation_equals_join_first(spark, odd_dir, by, where):
                 assert abs(x - y) <= 1e-6 * max(1.0, abs(y))
             else:
                 assert x == y
+
+
+def test_with_methodology_reports_contributing_rows(spark, sf_dir):
+    m = load_model(spark, sf_dir)
+    df = measures.with_methodology(m, ["total_transactions", "total_revenue"], ["loyalty_transactions.channel"],
+                                   {"loyalty_members.tier": ["Gold"]}, thresholds={"min_rows": 1})
+    rows = df.collect()
+    assert rows and all(r["rows_used"] == r["total_transactions"] for r in rows)
+    assert all(r["grouping"] == "loyalty_transactions.channel" and "Gold" in r["filter_text"] for r in rows)
+    assert all(r["first_date"] <= r["last_date"] for r in rows if r["first_date"] is not None)
