@@ -622,6 +622,26 @@ FROM loyalty_members m LEFT JOIN t USING (member_id)
 """
 
 
+def coupon_calculated_columns(m: Model, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Coupon rows with derived days to redemption, whether the coupon is
+    still outstanding at ``as_of`` (issued and not past expiry) and the
+    issue year-month."""
+    d = as_date(as_of)
+    c = m.coupons
+    return c.select("coupon_id", "status",
+                    F.datediff("redeemed_date", "issued_date").alias("days_to_redemption"),
+                    ((F.col("status") == "issued") & (F.col("expiry_date") >= d)).alias("is_outstanding"),
+                    F.date_format("issued_date", "yyyy-MM").alias("issue_year_month"))
+
+
+COUPON_CALCULATED_COLUMNS_SQL = """
+SELECT coupon_id, status, (redeemed_date - issued_date)::INT days_to_redemption,
+       status = 'issued' AND expiry_date >= DATE '2026-04-01' is_outstanding,
+       strftime(issued_date, '%Y-%m') issue_year_month
+FROM coupons
+"""
+
+
 # ---------------------------------------------------------------- S5
 
 def year_to_date_revenue(m: Model) -> DataFrame:

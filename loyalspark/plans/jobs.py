@@ -87,6 +87,7 @@ drill_down_geography = on_tables(measures.drill_down_geography)
 drill_down_product = on_tables(measures.drill_down_product)
 drill_down_calendar = on_tables(measures.drill_down_calendar)
 calculated_columns = on_tables(measures.calculated_columns)
+coupon_calculated_columns = on_tables(measures.coupon_calculated_columns)
 year_to_date_revenue = on_tables(measures.year_to_date_revenue)
 revenue_with_methodology = on_tables(measures.revenue_with_methodology)
 

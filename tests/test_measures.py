@@ -6,7 +6,7 @@ from tests.oracle import assert_same, duck
 
 CASES = ["measures_membership", "measures_revenue", "measures_items", "measures_stores", "measures_coupons",
          "measures_points", "measures_service", "measures_products", "measures_via_redemption",
-         "drill_down_geography", "drill_down_product", "drill_down_calendar", "calculated_columns", "year_to_date_revenue", "revenue_with_methodology"]
+         "drill_down_geography", "drill_down_product", "drill_down_calendar", "calculated_columns", "coupon_calculated_columns", "year_to_date_revenue", "revenue_with_methodology"]
 
 
 @pytest.mark.parametrize("root_fixture", ["sf_dir", "odd_dir"])
