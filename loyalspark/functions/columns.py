@@ -69,10 +69,6 @@ def year_month(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM")
 
 
-def count_when(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def tier_rank(c: Column) -> Column:
     """Bronze 1 < Silver 2 < Gold 3 < Platinum 4; NULL for other values."""
     expr = F.lit(None).cast("int")
@@ -81,12 +77,6 @@ def tier_rank(c: Column) -> Column:
     return expr
 
 
-def key_agg_left_join(dim: DataFrame, agg: DataFrame, key: str) -> DataFrame:
-    """Join an aggregate (one row per key) onto a dimension, keeping every
-    dimension row. The aggregate is at most as large as the dimension."""
-    return dim.join(agg, on=key, how="left")
-
-
 def null_safe_left_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                         dim_cols: list[tuple[str, str]]) -> DataFrame:
     """Left-join dimension columns onto a fact whose key may be NULL.
