@@ -22,6 +22,7 @@ class Model:
     root: str | None = None
     database: str | None = None
     _cache: dict[str, DataFrame] = field(default_factory=dict, repr=False)
+    _distinct: dict[str, DataFrame] = field(default_factory=dict, repr=False)
 
     def raw(self, name: str) -> DataFrame:
         """The table as stored, copies included."""
@@ -45,11 +46,25 @@ class Model:
         so even a key copied a huge number of times sends at most one row
         per map partition through the shuffle.
         """
+        if name in self._distinct:
+            df = self._distinct[name]
+            return df if where is None else df.where(where)
         df = self.raw(name)
         if where is not None:
             df = df.where(where)
         return df.dropDuplicates([schemas.KEYS[name]])
 
+    def materialized(self, names: list[str]) -> "Model":
+        """A model whose named tables are de-duplicated once and written to
+        the shared checkpoint folder, for jobs that scan them many times.
+        The written copy cuts the lineage, so a lost executor costs a re-read
+        of those files, not a re-run of the de-duplication."""
+        from loyalspark.session import checkpoint_root
+
+        checkpoint_root(self.spark)
+        done = {n: self.distinct(n).checkpoint() for n in names}
+        return Model(self.spark, self.root, self.database, dict(self._cache), {**self._distinct, **done})
+
     def transactions_where(self, where: Column) -> DataFrame:
         """Distinct transactions satisfying ``where``."""
         return self.distinct("loyalty_transactions", where)
