@@ -20,9 +20,8 @@ def hot_keys(fact: DataFrame, key: str, hot_fraction: float) -> DataFrame:
     """Keys holding more than ``hot_fraction`` of the fact's non-NULL keys
     (fewer than 1 / hot_fraction rows)."""
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = counts.agg(F.sum("__n").alias("__total")).withColumn("__one", F.lit(1))
-    return (counts.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one")
-            .where(F.col("__n") > F.col("__total") * hot_fraction).select(key))
+    total = counts.agg(F.sum("__n")).scalar()
+    return counts.where(F.col("__n") > total * hot_fraction).select(key)
 
 
 def runtime_skew_split(spark) -> bool:

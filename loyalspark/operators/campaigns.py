@@ -115,11 +115,10 @@ def coupon_liability(m: Model, as_of=DEFAULT_AS_OF) -> DataFrame:
     open_c = m.coupons.where((F.col("status") == "issued") & (F.col("expiry_date") >= d))
     days = F.datediff("expiry_date", d)
     band = F.when(days <= 30, "0-30").when(days <= 60, "31-60").otherwise("61+")
-    mean_basket = (m.transactions_where(is_purchase()).agg(F.avg("total").cast("double").alias("mean_basket"))
-                   .withColumn("__one", F.lit(1)))
+    mean_basket = m.transactions_where(is_purchase()).agg(F.avg("total").cast("double")).scalar()
     a = (open_c.groupBy("discount_type", band.alias("band"))
          .agg(F.count(F.lit(1)).alias("coupons"), F.sum("discount_value").cast("double").alias("face")))
-    j = a.withColumn("__one", F.lit(1)).join(mean_basket, "__one")
+    j = a.withColumn("mean_basket", mean_basket)
     value = (F.when(F.col("discount_type") == "fixed", F.col("face"))
              .when(F.col("discount_type") == "percentage", F.col("face") / 100 * F.col("mean_basket"))
              .otherwise(F.lit(0.0)))

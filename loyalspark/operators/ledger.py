@@ -356,11 +356,13 @@ def weighted_sample(m: Model, n: int = 1000, seed: int = 42, weights=TIER_WEIGHT
     per_b = mem.groupBy("b").agg(F.sum("w").alias("bw"))
     wall = Window.orderBy("b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_b = per_b.withColumn("bhi", F.sum("bw").over(wall)).withColumn("blo", F.col("bhi") - F.col("bw"))
-    total = per_b.agg(F.sum("bw").alias("tw")).withColumn("__one", F.lit(1))
-    draws = (spark.range(1, n + 1).withColumnRenamed("id", "draw").withColumn("__one", F.lit(1))
-             .join(total, "__one").withColumn("u", _uniform(seed, F.col("draw")) * F.col("tw")))
-    located = draws.join(F.broadcast(per_b), (F.col("u") >= F.col("blo")) & (F.col("u") < F.col("bhi")))
-    located = located.withColumn("v", F.col("u") - F.col("blo")).select("draw", "b", "v")
+    # At most ``buckets`` bounds, handed to every task as one value.
+    bounds = per_b.agg(F.array_sort(F.collect_list(F.struct("bhi", "blo", "b")))).scalar()
+    total = per_b.agg(F.max("bhi")).scalar()
+    draws = (spark.range(1, n + 1).withColumnRenamed("id", "draw")
+             .withColumn("u", _uniform(seed, F.col("draw")) * total).withColumn("bounds", bounds))
+    hit = F.element_at(F.filter("bounds", lambda x: x["bhi"] > F.col("u")), 1)
+    located = draws.select("draw", hit["b"].alias("b"), (F.col("u") - hit["blo"]).alias("v"))
     picked = located.join(mem, "b").where((F.col("v") >= F.col("lo")) & (F.col("v") < F.col("hi")))
     return picked.select("draw", "member_id")
 

@@ -364,25 +364,29 @@ def measures(m: Model, names: list[str], by: list[str] | tuple[str, ...] = (), w
             for c, v in filters.items():
                 frame = frame.where(_filter_expr(c, v))
             agg = frame.groupBy(*keys).agg(*[mm.expr(d).alias(mm.name) for mm in ms])
-        agg = agg.withColumn("__g", F.lit(1))
         results.append((keys, agg))
 
     results.sort(key=lambda kv: -len(kv[0]))
     keys0, out = results[0]
     for keys, agg in results[1:]:
-        on = ["__g"] + keys
+        cols = [c for c in agg.columns if c not in keys]
+        if not keys:
+            # An ungrouped result is one row: its values join every group as
+            # scalar subqueries, without pairing rows.
+            for c in cols:
+                out = out.withColumn(c, agg.select(c).scalar())
+            continue
+        right = agg.select(*[F.col(k).alias("__r_" + k) for k in keys], *cols)
         cond = None
-        for k in on:
-            e = out[k].eqNullSafe(agg[k])
+        for k in keys:
+            e = F.col(k).eqNullSafe(F.col("__r_" + k))
             cond = e if cond is None else cond & e
         if set(keys) == set(keys0):
-            joined = out.join(agg, cond, "full")
-            out = joined.select(*[F.coalesce(out[k], agg[k]).alias(k) for k in on],
-                                *[out[c] for c in out.columns if c not in on],
-                                *[agg[c] for c in agg.columns if c not in on])
+            joined = out.join(right, cond, "full")
+            out = joined.select(*[F.coalesce(F.col(k), F.col("__r_" + k)).alias(k) for k in keys0],
+                                *[c for c in out.columns if c not in keys0], *cols)
         else:
-            joined = out.join(agg, cond, "left")
-            out = joined.select(*[out[c] for c in out.columns], *[agg[c] for c in agg.columns if c not in on])
+            out = out.join(right, cond, "left").drop(*["__r_" + k for k in keys])
     for n in base:
         if n in ZERO_WHEN_EMPTY:
             zero = F.lit(0).cast(out.schema[n].dataType)
@@ -710,13 +714,19 @@ def with_methodology(m: Model, names: list[str], by: list[str] | tuple[str, ...]
     date_col = F.col(f"{home}__{HOME_DATES[home]}") if home in HOME_DATES else F.lit(None).cast("date")
     facts = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_used"), F.min(date_col).alias("first_date"),
                                      F.max(date_col).alias("last_date"))
-    facts = facts.select(*[F.col(k).alias("__m_" + k.split("__", 1)[1]) for k in keys],
-                         "rows_used", "first_date", "last_date").withColumn("__m_g", F.lit(1))
-    cond = F.lit(1) == F.col("__m_g")
-    for k in keys:
-        name = k.split("__", 1)[1]
-        cond = cond & F.col(name).eqNullSafe(F.col("__m_" + name))
-    out = result.join(facts, cond, "left").drop(*[c for c in facts.columns if c.startswith("__m_")])
+    if keys:
+        facts = facts.select(*[F.col(k).alias("__m_" + k.split("__", 1)[1]) for k in keys],
+                             "rows_used", "first_date", "last_date")
+        cond = None
+        for k in keys:
+            name = k.split("__", 1)[1]
+            e = F.col(name).eqNullSafe(F.col("__m_" + name))
+            cond = e if cond is None else cond & e
+        out = result.join(facts, cond, "left").drop(*[c for c in facts.columns if c.startswith("__m_")])
+    else:
+        out = result
+        for c in ("rows_used", "first_date", "last_date"):
+            out = out.withColumn(c, facts.select(c).scalar())
     filter_text = "; ".join(f"{c} = {v}" for c, v in sorted(where.items())) or "none"
     threshold_text = "; ".join(f"{k} = {v}" for k, v in sorted((thresholds or {}).items())) or "none"
     return (out.withColumn("grouping", F.lit(", ".join(by) or "total"))

@@ -32,10 +32,9 @@ def product_kpis(m: Model) -> DataFrame:
     a = p.agg(F.count(F.lit(1)).alias("products"), F.sum("units_sold").alias("units"),
               money_sum(F.col("total_revenue")).alias("revenue"),
               F.percentile(F.col("total_revenue").cast("double"), 0.75).alias("q3_revenue"))
-    q3 = a.select("q3_revenue").withColumn("__one", F.lit(1))
-    above = (p.withColumn("__one", F.lit(1)).join(q3, "__one")
-             .agg(F.count_if(F.col("total_revenue").cast("double") > F.col("q3_revenue")).alias("above_q3")))
-    j = a.withColumn("__one", F.lit(1)).join(above.withColumn("__one", F.lit(1)), "__one")
+    q3 = p.agg(F.percentile(F.col("total_revenue").cast("double"), 0.75)).scalar()
+    above = p.agg(F.count_if(F.col("total_revenue").cast("double") > q3)).scalar()
+    j = a.withColumn("above_q3", above)
     return j.select("products", "units", "revenue", ratio(F.col("revenue"), F.col("products")).alias("revenue_per_product"),
                     "q3_revenue", "above_q3")
 
@@ -86,8 +85,7 @@ def buyer_penetration(m: Model) -> DataFrame:
         F.count_distinct(F.when(~ret, F.col("member_id"))).alias("buyers"),
         F.sum(F.when(~ret, q)).alias("sold"), F.sum(F.when(ret, q)).alias("returned"),
         money_sum(F.when(~ret, F.col("line_total"))).alias("rev"))
-    n = m.members.agg(F.count(F.lit(1)).alias("all_members")).withColumn("__one", F.lit(1))
-    j = a.withColumn("__one", F.lit(1)).join(n, "__one")
+    j = a.withColumn("all_members", m.members.agg(F.count(F.lit(1))).scalar())
     rp = pct(F.coalesce(F.col("returned"), F.lit(0)), F.col("sold"))
     return j.select("category", "buyers", pct(F.col("buyers"), F.col("all_members")).alias("penetration_pct"),
                     ratio(F.coalesce(F.col("sold"), F.lit(0)), F.col("buyers")).alias("units_per_buyer"),
@@ -142,10 +140,9 @@ def monthly_category_revenue(m: Model) -> DataFrame:
     p = _purchase_ids(m).select("transaction_id", F.trunc("transaction_date", "month").alias("mstart"))
     lines = m.items.where(~F.col("is_return")).select("transaction_id", "category", "line_total").join(p, "transaction_id", "inner")
     monthly = lines.groupBy("category", "mstart").agg(money_sum(F.col("line_total")).alias("revenue"))
-    span = monthly.agg(F.min("mstart").alias("m0"), F.max("mstart").alias("m1")).withColumn("__one", F.lit(1))
-    cats = monthly.select("category").distinct().withColumn("__one", F.lit(1))
-    grid = (cats.join(span, "__one")
-            .select("category", F.explode(F.sequence("m0", "m1", F.expr("interval 1 month"))).alias("mstart")))
+    first, last = monthly.agg(F.min("mstart")).scalar(), monthly.agg(F.max("mstart")).scalar()
+    grid = (monthly.select("category").distinct()
+            .select("category", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("mstart")))
     mo = monthly.select(F.col("category").alias("__c"), F.col("mstart").alias("__m"), "revenue")
     g = grid.join(mo, F.col("category").eqNullSafe(F.col("__c")) & (F.col("mstart") == F.col("__m")), "left")
     return g.select("category", "mstart", money_or_zero(F.col("revenue")).alias("revenue"))
@@ -232,7 +229,7 @@ def category_affinity(m: Model) -> DataFrame:
     sets = (m.items.select("transaction_id", "category").join(ids, "transaction_id", "left_semi")
             .groupBy("transaction_id").agg(F.array_sort(F.collect_set("category")).alias("cats")))
     by_set = sets.groupBy("cats").agg(F.count(F.lit(1)).alias("n"))
-    total = by_set.agg(F.sum("n").alias("all_baskets")).withColumn("__one", F.lit(1))
+    total = by_set.agg(F.sum("n")).scalar()
     singles = (by_set.select(F.explode("cats").alias("category_b"), "n")
                .groupBy("category_b").agg(F.sum("n").alias("with_b")))
     pairs = (by_set.select(F.explode(F.flatten(F.transform(
@@ -242,7 +239,7 @@ def category_affinity(m: Model) -> DataFrame:
              .agg(F.sum("n").alias("pair_baskets")))
     with_a = singles.select(F.col("category_b").alias("category_a"), F.col("with_b").alias("with_a"))
     j = (pairs.join(with_a, "category_a").join(singles, "category_b")
-         .withColumn("__one", F.lit(1)).join(total, "__one"))
+         .withColumn("all_baskets", total))
     support = ratio(F.col("pair_baskets"), F.col("all_baskets"))
     conf = ratio(F.col("pair_baskets"), F.col("with_a"))
     lift = conf / ratio(F.col("with_b"), F.col("all_baskets"))

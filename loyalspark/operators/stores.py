@@ -1,8 +1,8 @@
 """Store and channel analyses: regional scorecard, benchmarks, channel mix,
 weekday profile and daily transaction trend.
 
-Network-wide figures (a mean over all stores, a mean purchase) are one-row
-aggregates joined back on a constant key, so they broadcast as a single row
+Network-wide figures (a mean over all stores) are one-row aggregates used as
+scalar subqueries: computed once and handed to every task as a value,
 instead of pulling every store into one window partition.
 """
 
@@ -68,9 +68,9 @@ def store_benchmark(m: Model) -> DataFrame:
     s = views.store_performance(m).select("store_id", "store_type", "total_revenue", "avg_transaction_value")
     by_type = s.groupBy("store_type").agg(F.avg("total_revenue").cast("double").alias("type_avg_revenue"),
                                           F.avg("avg_transaction_value").alias("type_avg_basket"))
-    network = s.agg(F.avg("total_revenue").cast("double").alias("network_avg_revenue")).withColumn("__one", F.lit(1))
+    network = s.agg(F.avg("total_revenue").cast("double")).scalar()
     j = (s.join(by_type, s["store_type"].eqNullSafe(by_type["store_type"]), "left").drop(by_type["store_type"])
-         .withColumn("__one", F.lit(1)).join(network, "__one"))
+         .withColumn("network_avg_revenue", network))
     return j.select("store_id", "store_type", "total_revenue", "type_avg_revenue", "network_avg_revenue",
                     "avg_transaction_value",
                     (F.col("avg_transaction_value") > F.col("type_avg_basket")).alias("above_type_basket"))

@@ -92,9 +92,7 @@ def verify_views(m: Model, published: dict[str, DataFrame], prefix: str = "") ->
     for name in published:
         v = spark.table(prefix + name)
         part = (v.agg(F.count(F.lit(1)).alias("row_count")).withColumn("view_name", F.lit(name))
-                .withColumn("__one", F.lit(1))
-                .join(m.raw(DRIVING_TABLE[name]).distinct().agg(F.count(F.lit(1)).alias("source_rows"))
-                      .withColumn("__one", F.lit(1)), "__one"))
+                .withColumn("source_rows", m.raw(DRIVING_TABLE[name]).distinct().agg(F.count(F.lit(1))).scalar()))
         counts = part if counts is None else counts.unionByName(part)
     meta = []
     for name, df in published.items():

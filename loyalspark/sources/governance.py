@@ -100,8 +100,8 @@ def erase_members(m: Model, requested: DataFrame, database: str = "loyalty_erase
     for name, kept in erasure_plan(m, requested).items():
         tables.save_table(kept, name, database)
         after = tables.read_table(spark, name, database)
-        row = (m.raw(name).distinct().agg(F.count(F.lit(1)).alias("rows_before")).withColumn("__one", F.lit(1))
-               .join(after.distinct().agg(F.count(F.lit(1)).alias("rows_after")).withColumn("__one", F.lit(1)), "__one")
+        row = (m.raw(name).distinct().agg(F.count(F.lit(1)).alias("rows_before"))
+               .withColumn("rows_after", after.distinct().agg(F.count(F.lit(1))).scalar())
                .select(F.lit(name).alias("table_name"), "rows_before", "rows_after",
                        (F.col("rows_before") - F.col("rows_after")).alias("rows_removed")))
         report = row if report is None else report.unionByName(row)
