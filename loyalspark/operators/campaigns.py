@@ -173,3 +173,30 @@ WITH cats AS (SELECT DISTINCT transaction_id, category FROM transaction_items)
 SELECT cats.category, COUNT(*) redemptions, COUNT(DISTINCT c.redeemed_transaction_id) baskets
 FROM coupons c JOIN cats ON c.redeemed_transaction_id = cats.transaction_id WHERE c.status = 'redeemed' GROUP BY cats.category
 """
+
+
+# ---------------------------------------------------------------- redemption speed
+
+REDEMPTION_BANDS = ((7, "0-7"), (14, "8-14"), (30, "15-30"))
+
+
+def coupon_redemption_windows(m: Model, bands=REDEMPTION_BANDS, beyond: str = "31+") -> DataFrame:
+    """Redeemed coupons by days from issue to redemption, in bands, per
+    discount type (coupons without both dates are left out)."""
+    c = m.coupons.where((F.col("status") == "redeemed") & F.col("redeemed_date").isNotNull()
+                        & F.col("issued_date").isNotNull())
+    days = F.datediff("redeemed_date", "issued_date")
+    band = F.lit(beyond)
+    for upper, name in reversed(bands):
+        band = F.when(days <= upper, F.lit(name)).otherwise(band)
+    return c.groupBy("discount_type", band.alias("band")).agg(F.count(F.lit(1)).alias("redemptions"),
+                                                             F.avg(days).alias("avg_days"))
+
+
+COUPON_REDEMPTION_WINDOWS_SQL = """
+WITH c AS (SELECT discount_type, redeemed_date - issued_date dd FROM coupons
+           WHERE status = 'redeemed' AND redeemed_date IS NOT NULL AND issued_date IS NOT NULL)
+SELECT discount_type, CASE WHEN dd <= 7 THEN '0-7' WHEN dd <= 14 THEN '8-14' WHEN dd <= 30 THEN '15-30' ELSE '31+' END band,
+       COUNT(*) redemptions, AVG(dd) avg_days
+FROM c GROUP BY ALL
+"""

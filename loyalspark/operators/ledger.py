@@ -374,3 +374,31 @@ def seasonal_sample(m: Model, seed: int = 42, month_weights=MONTH_WEIGHTS) -> Da
     p = _map_lookup({i + 1: w / top for i, w in enumerate(month_weights)}, F.month("transaction_date"), 0.0)
     t = m.transactions.select("transaction_id", "transaction_date")
     return t.where(_uniform(seed, F.col("transaction_id")) < p).select("transaction_id")
+
+
+def points_reconciliation_by_member(m: Model) -> DataFrame:
+    """Per member with ledger entries: the stored balance of the last entry,
+    the recomputed floored balance there, the signed ledger sum, how many
+    entries disagree and the first entry where stored and recomputed part."""
+    rb = running_balance(m).where(F.col("member_id").isNotNull())
+    amounts = m.points.select("point_id", F.coalesce(F.col("points_amount").cast("long"), F.lit(0)).alias("a"))
+    j = rb.join(amounts, "point_id")
+    off = ~F.col("balance_after").eqNullSafe(F.col("balance"))
+    return j.groupBy("member_id").agg(
+        F.max_by("balance_after", "point_id").cast("long").alias("stored_balance"),
+        F.max_by("balance", "point_id").alias("recomputed_balance"),
+        F.sum("a").alias("signed_sum"),
+        F.count_if(off).alias("mismatched_entries"),
+        F.min(F.when(off, F.col("point_id"))).alias("first_mismatch"))
+
+
+POINTS_RECONCILIATION_BY_MEMBER_SQL = """
+WITH s AS (SELECT point_id, member_id, balance_after, COALESCE(points_amount, 0) a,
+                  SUM(COALESCE(points_amount, 0)) OVER (PARTITION BY member_id ORDER BY point_id ROWS UNBOUNDED PRECEDING) s
+           FROM member_points WHERE member_id IS NOT NULL),
+b AS (SELECT *, s - LEAST(0, MIN(s) OVER (PARTITION BY member_id ORDER BY point_id ROWS UNBOUNDED PRECEDING)) bal FROM s)
+SELECT member_id, arg_max({'v': balance_after}, point_id).v::BIGINT stored_balance, arg_max(bal, point_id)::BIGINT recomputed_balance,
+       SUM(a)::BIGINT signed_sum, COUNT(*) FILTER (WHERE balance_after IS DISTINCT FROM bal) mismatched_entries,
+       MIN(point_id) FILTER (WHERE balance_after IS DISTINCT FROM bal) first_mismatch
+FROM b GROUP BY member_id
+"""

@@ -124,6 +124,7 @@ campaign_roi = on_tables(campaigns.campaign_roi)
 coupon_liability = on_tables(campaigns.coupon_liability)
 time_to_redemption = on_tables(campaigns.time_to_redemption)
 redemption_attribution = on_tables(campaigns.redemption_attribution)
+coupon_redemption_windows = on_tables(campaigns.coupon_redemption_windows)
 csr_leaderboard = on_tables(service.csr_leaderboard)
 service_mix = on_tables(service.service_mix)
 points_adjustments = on_tables(service.points_adjustments)
@@ -135,6 +136,7 @@ store_cohort_activity = on_tables(stores.store_cohort_activity)
 tag_bonus_windows = on_tables(ledger.tag_bonus_windows)
 points_accrual_run = on_tables(ledger.points_accrual_run)
 running_balance = on_tables(ledger.running_balance)
+points_reconciliation_by_member = on_tables(ledger.points_reconciliation_by_member)
 eligible_audience = on_tables(ledger.eligible_audience)
 coupon_state = on_tables(ledger.coupon_state)
 tier_qualification_run = on_tables(ledger.tier_qualification_run)

@@ -15,6 +15,7 @@ SQL_CASES = [
     (ledger, "coupon_state", "coupon_state"), (ledger, "qualify_tiers", "tier_qualification_run"),
     (ledger, "expire_points", "points_expiry_run"), (ledger, "line_points", "line_points"),
     (quality, "reconcile_totals", "reconcile_totals"),
+    (ledger, "points_reconciliation_by_member", "points_reconciliation_by_member"),
 ]
 
 
