@@ -19,7 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalspark.functions.columns import (
@@ -131,6 +131,25 @@ _MEASURES = [
 
 MEASURES: dict[str, Measure] = {x.name: x for x in _MEASURES}
 
+# Business date of each fact: it dates a result and places fact rows in the
+# ``calendar`` pseudo-dimension (``calendar.month``, ``.quarter``, ``.year``,
+# ``.week``, ``.day``), which every dated fact reaches without a join.
+HOME_DATES = {T: "transaction_date", P: "activity_date", C: "issued_date", A: "activity_date",
+              M: "enrollment_date"}
+CALENDAR = "calendar"
+CALENDAR_GRAINS = ("year", "quarter", "month", "week", "day")
+
+
+def _with_calendar(df: DataFrame, home: str, cols) -> DataFrame:
+    """Add the calendar columns named in ``cols`` from the home's business date."""
+    for c in sorted(cols):
+        if c.startswith(f"{CALENDAR}__"):
+            grain = c.split("__", 1)[1]
+            if grain not in CALENDAR_GRAINS:
+                raise ValueError(f"calendar grain must be one of {CALENDAR_GRAINS}")
+            df = df.withColumn(c, F.date_trunc(grain, F.col(f"{home}__{HOME_DATES[home]}")).cast("date"))
+    return df
+
 # Measures computed from other measures after the per-home results are joined.
 DERIVED: dict[str, tuple[tuple[str, ...], Callable[..., Column]]] = {
     "revenue_per_store": (("total_revenue", "total_stores"),
@@ -220,17 +239,18 @@ def _eager_aggregate(m: Model, home: str, ms: list[Measure], keys: list[str], fi
         return None
     rels = {dim: (fk, dk) for dim, fk, dk in RELATIONSHIPS.get(home, [])}
     cols = set(keys) | {_qualify(c) for c in filters}
-    dims = sorted({c.split("__", 1)[0] for c in cols} - {home})
+    dims = sorted({c.split("__", 1)[0] for c in cols} - {home, CALENDAR})
     if not dims or any(t not in rels for t in dims):
         return None
-    fact = _table_frame(m, home, d)
+    fact = _with_calendar(_table_frame(m, home, d), home, cols)
     dim_filters = {}
     for c, v in filters.items():
-        if _qualify(c).startswith(f"{home}__"):
+        if _qualify(c).startswith((f"{home}__", f"{CALENDAR}__")):
             fact = fact.where(_filter_expr(c, v))
         else:
             dim_filters[c] = v
-    group = [k for k in keys if k.startswith(f"{home}__")] + [f"{home}__{rels[t][0]}" for t in dims]
+    group = ([k for k in keys if k.startswith((f"{home}__", f"{CALENDAR}__"))]
+             + [f"{home}__{rels[t][0]}" for t in dims])
     for mm in ms:
         group += [x for x in PARTIALS[mm.name][2] if x not in group]
     group = list(dict.fromkeys(group))
@@ -253,6 +273,8 @@ def _eager_aggregate(m: Model, home: str, ms: list[Measure], keys: list[str], fi
 def _reachable(table: str) -> list[list[tuple[str, str, str, str]]]:
     """Paths (lists of hops) from a table to every table it reaches."""
     out: dict[str, list] = {table: []}
+    if table in HOME_DATES:
+        out[CALENDAR] = []
     stack = [table]
     while stack:
         t = stack.pop()
@@ -287,6 +309,7 @@ def _home_frame(m: Model, home: str, cols: set[str], needs: set[str], as_of, unm
         spend = (m.transactions_where(is_purchase() & F.col("member_id").isNotNull()).groupBy("member_id")
                  .agg(F.sum("total").alias("__spend")))
         df = df.join(spend, df[f"{M}__member_id"] == spend["member_id"], "left").drop("member_id")
+    df = _with_calendar(df, home, cols)
     paths = _reachable(home)
     joined = {home}
     for col in sorted(cols):
@@ -398,6 +421,43 @@ def measures(m: Model, names: list[str], by: list[str] | tuple[str, ...] = (), w
     return out.select(*[F.col(q).alias(q.split("__", 1)[1]) for q in by_q], *wanted)
 
 
+def measures_by_period(m: Model, names: list[str], grain: str = "month", by: list[str] | tuple[str, ...] = (),
+                       where: dict | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Measures by calendar period of each fact's business date (and any
+    other grouping), with each measure's change on the prior period in
+    percent (NULL for the first period or a zero prior)."""
+    out = measures(m, names, [f"{CALENDAR}.{grain}", *by], where, as_of).withColumnRenamed(grain, "period")
+    others = [c.split(".", 1)[1] for c in by]
+    w = Window.partitionBy(*others).orderBy("period")
+    for n in names:
+        prior = F.lag(F.col(n)).over(w)
+        out = out.withColumn(f"{n}_change_pct", F.try_divide((F.col(n) - prior).cast("double"), prior.cast("double"))
+                             * F.lit(100.0))
+    return out
+
+
+def revenue_by_month(m: Model) -> DataFrame:
+    """Revenue measures by calendar month of the business date, with the
+    change of each on the prior month."""
+    return measures_by_period(m, ["total_revenue", "total_transactions", "return_rate"], "month")
+
+
+REVENUE_BY_MONTH_SQL = """
+WITH t AS (SELECT DISTINCT * FROM loyalty_transactions),
+a AS (SELECT date_trunc('month', transaction_date)::DATE period,
+             COALESCE(SUM(total) FILTER (WHERE transaction_type = 'purchase'), 0) total_revenue,
+             COUNT(*) total_transactions,
+             COALESCE(COUNT(*) FILTER (WHERE transaction_type = 'return')::DOUBLE
+                      / NULLIF(COUNT(*) FILTER (WHERE transaction_type = 'purchase'), 0), 0) return_rate
+      FROM t GROUP BY 1)
+SELECT period, total_revenue, total_transactions, return_rate,
+       (total_revenue - LAG(total_revenue) OVER w)::DOUBLE / NULLIF(LAG(total_revenue) OVER w, 0)::DOUBLE * 100 total_revenue_change_pct,
+       (total_transactions - LAG(total_transactions) OVER w)::DOUBLE / NULLIF(LAG(total_transactions) OVER w, 0) * 100 total_transactions_change_pct,
+       (return_rate - LAG(return_rate) OVER w) / NULLIF(LAG(return_rate) OVER w, 0) * 100 return_rate_change_pct
+FROM a WINDOW w AS (ORDER BY period NULLS FIRST)
+"""
+
+
 def folder(m: Model, names: list[str], by: str, as_of=DEFAULT_AS_OF, unmatched: str = "blank",
            where: dict | None = None) -> DataFrame:
     """Measures by one dimension column plus a total row (column NULL, is_total true)."""
@@ -690,11 +750,6 @@ def revenue_with_methodology(m: Model) -> DataFrame:
             .withColumn("grouping", F.lit("region")))
 
 
-# Business date of each fact, used to report the period a result covers.
-HOME_DATES = {T: "transaction_date", P: "activity_date", C: "issued_date", A: "activity_date",
-              M: "enrollment_date"}
-
-
 def with_methodology(m: Model, names: list[str], by: list[str] | tuple[str, ...] = (), where: dict | None = None,
                      as_of=DEFAULT_AS_OF, thresholds: dict | None = None) -> DataFrame:
     """Measures with the facts that explain them: the grouping, the filters,

@@ -82,6 +82,7 @@ measures_points = on_tables(measures.measures_points)
 measures_service = on_tables(measures.measures_service)
 measures_products = on_tables(measures.measures_products)
 measures_engine = on_tables(measures.measures_engine)
+revenue_by_month = on_tables(measures.revenue_by_month)
 measures_via_redemption = on_tables(measures.measures_via_redemption)
 drill_down_geography = on_tables(measures.drill_down_geography)
 drill_down_product = on_tables(measures.drill_down_product)

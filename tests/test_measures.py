@@ -6,7 +6,7 @@ from tests.oracle import assert_same, duck
 
 CASES = ["measures_membership", "measures_revenue", "measures_items", "measures_stores", "measures_coupons",
          "measures_points", "measures_service", "measures_products", "measures_via_redemption",
-         "drill_down_geography", "drill_down_product", "drill_down_calendar", "calculated_columns", "coupon_calculated_columns", "year_to_date_revenue", "revenue_with_methodology"]
+         "drill_down_geography", "drill_down_product", "drill_down_calendar", "calculated_columns", "coupon_calculated_columns", "revenue_by_month", "year_to_date_revenue", "revenue_with_methodology"]
 
 
 @pytest.mark.parametrize("root_fixture", ["sf_dir", "odd_dir"])
@@ -80,3 +80,14 @@ def test_with_methodology_reports_contributing_rows(spark, sf_dir):
     assert rows and all(r["rows_used"] == r["total_transactions"] for r in rows)
     assert all(r["grouping"] == "loyalty_transactions.channel" and "Gold" in r["filter_text"] for r in rows)
     assert all(r["first_date"] <= r["last_date"] for r in rows if r["first_date"] is not None)
+
+
+def test_calendar_grouping_across_facts(spark, sf_dir):
+    m = load_model(spark, sf_dir)
+    df = measures.measures_by_period(m, ["total_transactions", "points_earned", "total_stores"], "quarter",
+                                     ["loyalty_members.tier"])
+    rows = df.collect()
+    stores = measures.measures(m, ["total_stores"]).first()["total_stores"]
+    assert rows and all(r["total_stores"] == stores for r in rows)
+    by_quarter = measures.measures(m, ["total_transactions"], ["calendar.quarter"]).collect()
+    assert sum(r["total_transactions"] for r in rows) == sum(r["total_transactions"] for r in by_quarter)
