@@ -232,42 +232,60 @@ PARTIALS: dict[str, tuple[list[tuple[str, Callable]], Callable, tuple[str, ...]]
 
 def _eager_aggregate(m: Model, home: str, ms: list[Measure], keys: list[str], filters: dict, d,
                      unmatched: str) -> DataFrame | None:
-    """Aggregate a fact by its foreign keys, join the dimensions the grouping
-    and filters name, and finish the aggregates; None when a measure cannot
-    be split or a needed dimension is more than one relationship away."""
+    """Aggregate a fact by the foreign keys it needs, then walk the
+    relationships one hop at a time: join the next dimension to the partial
+    aggregates, apply its filters, and re-aggregate (partials are sums, so
+    they merge by summing) down to the columns still needed. Returns None
+    when a measure does not split into partial aggregates."""
     if any(mm.name not in PARTIALS for mm in ms):
         return None
-    rels = {dim: (fk, dk) for dim, fk, dk in RELATIONSHIPS.get(home, [])}
+    paths = _reachable(home)
     cols = set(keys) | {_qualify(c) for c in filters}
-    dims = sorted({c.split("__", 1)[0] for c in cols} - {home, CALENDAR})
-    if not dims or any(t not in rels for t in dims):
+    dims = {c.split("__", 1)[0] for c in cols} - {home, CALENDAR}
+    if not dims:
         return None
-    fact = _with_calendar(_table_frame(m, home, d), home, cols)
-    dim_filters = {}
+    hops: list[tuple[str, str, str, str]] = []
+    for t in sorted(dims, key=lambda t: len(paths[t])):
+        hops += [h for h in paths[t] if h not in hops]
+    hops.sort(key=lambda h: len(paths[h[1]]))
+    by_table: dict[str, dict] = {}
     for c, v in filters.items():
-        if _qualify(c).startswith((f"{home}__", f"{CALENDAR}__")):
+        by_table.setdefault(_qualify(c).split("__", 1)[0], {})[c] = v
+    extra = [x for mm in ms for x in PARTIALS[mm.name][2]]
+
+    def still_needed(pending, joined) -> list[str]:
+        need = [k for k in keys if k.split("__", 1)[0] in joined]
+        need += extra + [f"{src}__{fk}" for src, _, fk, _ in pending if src in joined]
+        return list(dict.fromkeys(need))
+
+    fact = _with_calendar(_table_frame(m, home, d), home, cols)
+    for t in (home, CALENDAR):
+        for c, v in by_table.get(t, {}).items():
             fact = fact.where(_filter_expr(c, v))
-        else:
-            dim_filters[c] = v
-    group = ([k for k in keys if k.startswith((f"{home}__", f"{CALENDAR}__"))]
-             + [f"{home}__{rels[t][0]}" for t in dims])
-    for mm in ms:
-        group += [x for x in PARTIALS[mm.name][2] if x not in group]
-    group = list(dict.fromkeys(group))
-    parts = []
-    for mm in ms:
-        for suffix, fn in PARTIALS[mm.name][0]:
-            parts.append(fn(d).alias(f"__{mm.name}__{suffix}"))
-    pre = fact.groupBy(*group).agg(*parts) if parts else fact.select(*group).distinct()
+    joined = {home, CALENDAR}
+    parts = [fn(d).alias(f"__{mm.name}__{suffix}") for mm in ms for suffix, fn in PARTIALS[mm.name][0]]
+    names = [f"__{mm.name}__{suffix}" for mm in ms for suffix, _ in PARTIALS[mm.name][0]]
+
+    def reduce(frame: DataFrame, group: list[str], first: bool) -> DataFrame:
+        if not names:
+            return frame.select(*group).distinct()
+        return frame.groupBy(*group).agg(*(parts if first else [F.sum(n).alias(n) for n in names]))
+
+    frame = reduce(fact, still_needed(hops, joined), True)
     how = "inner" if unmatched == "drop" else "left"
-    for t in dims:
-        fk, dk = rels[t]
-        dim = _table_frame(m, t, d)
-        pre = pre.join(dim, pre[f"{home}__{fk}"] == dim[f"{t}__{dk}"], how)
-    for c, v in dim_filters.items():
-        pre = pre.where(_filter_expr(c, v))
+    for i, (src, dim, fk, dk) in enumerate(hops):
+        pending = hops[i + 1:]
+        wanted = {c for c in cols if c.startswith(f"{dim}__")}
+        wanted |= {f"{dim}__{nfk}" for s2, _, nfk, _ in pending if s2 == dim}
+        right = _table_frame(m, dim, d).select(f"{dim}__{dk}", *sorted(wanted - {f"{dim}__{dk}"}))
+        frame = frame.join(right, frame[f"{src}__{fk}"] == right[f"{dim}__{dk}"], how)
+        for c, v in by_table.get(dim, {}).items():
+            frame = frame.where(_filter_expr(c, v))
+        joined.add(dim)
+        if pending:
+            frame = reduce(frame, still_needed(pending, joined), False)
     finals = [PARTIALS[mm.name][1](d, lambda suffix, n=mm.name: f"__{n}__{suffix}").alias(mm.name) for mm in ms]
-    return pre.groupBy(*keys).agg(*finals)
+    return frame.groupBy(*keys).agg(*finals)
 
 
 def _reachable(table: str) -> list[list[tuple[str, str, str, str]]]:

@@ -50,6 +50,8 @@ def test_engine_aligns_measures_from_every_fact(spark, sf_dir):
     (["coupon_rules.campaign_name"], {"loyalty_members.member_status": "active"}),
     (["csr.department"], {}),
     (["sku_reference.category"], {"transaction_items.is_return": False}),
+    (["loyalty_members.tier", "sku_reference.category"], {"stores.region": ["Central", "West"]}),
+    (["calendar.quarter", "stores.region"], {}),
 ])
 def test_eager_aggregation_equals_join_first(spark, odd_dir, by, where):
     m = load_model(spark, odd_dir)
