@@ -10,7 +10,7 @@ compared on their whole texts, so no pair is linked on the estimate alone.
 Exact copies are one text throughout. In a bucket every text is compared with
 the bucket's most popular one (the middle of a group of copies is in more and
 larger buckets than its rim); only pairs that the resulting classes leave
-apart are compared one by one.
+apart are compared one by one, after a look at their signatures.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ BANDS = 28
 BAND_ROWS = 7
 CHUNK_WORDS = 400_000
 BLOCK_TEXTS = 128
+MARGIN = 0.08  # below the wanted similarity; 2.8 standard deviations of the estimate
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F],
                 "uint64")
@@ -115,12 +116,13 @@ def _chunks(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
 
 def band_keys(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
-    """``doc_id``, ``copy`` (a digest of the text) and ``keys`` (one for each
-    band of the signature; none for a text without words)."""
+    """``doc_id``, ``copy`` (a digest of the text), ``keys`` (one for each band
+    of the signature; none for a text without words) and ``sketch`` (a byte of
+    each component)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            keys = []
+            keys, sketches = [], []
             for _, hashes, ends in _chunks(b.column("hashes")):
                 text, element, count = word_runs(hashes, ends)
                 s = bag_min_hash(text, element, count, len(ends), bands * rows).reshape(len(ends), bands, rows)
@@ -130,12 +132,13 @@ def band_keys(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> Dat
                 filled = np.zeros(len(ends), bool)
                 filled[text] = True
                 keys += [x if f else [] for x, f in zip(k.astype("int64"), filled)]
-            yield pa.record_batch([b.column("doc_id"), b.column("copy"), pa.array(keys, pa.list_(pa.int64()))],
-                                  ["doc_id", "copy", "keys"])
+                sketches += list((s.reshape(len(ends), -1) >> np.uint64(56)).astype("uint8").view("int8"))
+            yield pa.record_batch([b.column("doc_id"), b.column("copy"), pa.array(keys, pa.list_(pa.int64())),
+                                   pa.array(sketches, pa.list_(pa.int8()))], ["doc_id", "copy", "keys", "sketch"])
 
     text = F.coalesce(F.col("text"), F.lit(""))
     return (docs.select("doc_id", F.unhex(F.md5(text)).alias("copy"), word_hashes(words(text)).alias("hashes"))
-            .mapInArrow(run, "doc_id long, copy binary, keys array<long>"))
+            .mapInArrow(run, "doc_id long, copy binary, keys array<long>, sketch array<tinyint>"))
 
 
 def similar_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
@@ -189,12 +192,12 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     NULL text counts as empty; texts without words are alike only if they are
     equal. Repeated rows are returned as often as they occur. Rows without a
     ``doc_id`` get their text's class, or NULL where no copy has an id. Other
-    columns are ignored. Two texts of similarity 0.8 share a bucket with a
-    probability of 0.998.
+    columns are ignored. Two texts of similarity 0.8 are compared with a
+    probability of over 0.99, more similar ones almost surely.
     """
     keyed = stored(band_keys(docs), "band-keys")
     texts = stored(keyed.where("doc_id is not null").groupBy("copy").agg(
-        F.min("doc_id").alias("id"), F.max("keys").alias("keys")), "texts")
+        F.min("doc_id").alias("id"), F.max(F.struct("keys", "sketch")).alias("s")).select("copy", "id", "s.*"), "texts")
     members = texts.select("id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(shared, "key"), "buckets")
@@ -210,10 +213,14 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     placed = members.where("id <> hub").join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("class"))
     apart = placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y")
-    placed = placed.join(apart.select("key"), "key")
-    left = (placed.alias("p").join(placed.alias("q"), (F.col("p.key") == F.col("q.key")) & (F.col("p.id") < F.col("q.id"))
-                                   & (F.col("p.class") != F.col("q.class")))
-            .select(F.col("p.id").alias("a"), F.col("q.id").alias("b")).distinct())
+    placed = placed.join(apart.select("key"), "key").join(texts.select("id", "keys", "sketch"), "id")
+    agreeing = F.size(F.filter(F.zip_with("p.sketch", "q.sketch", lambda x, y: x == y), lambda same: same))
+    left = placed.alias("p").join(placed.alias("q"), (
+        (F.col("p.key") == F.col("q.key")) & (F.col("p.id") < F.col("q.id")) & (F.col("p.class") != F.col("q.class"))
+        # In the first bucket that the two share, and unless their signatures rule the similarity out.
+        & (F.get(F.array_intersect("p.keys", "q.keys"), F.lit(0)) == F.col("p.key"))
+        & (agreeing >= (min_similarity - MARGIN) * BANDS * BAND_ROWS)))
+    left = left.select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
     more = stored(similar_pairs(left, docs, min_similarity), "similar")
     if not more.isEmpty():
         classes = stored(connected_components(links.union(more)), "classes")
