@@ -325,9 +325,12 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     found = find_personal_data(spark.read.parquet(f"{folder}/documents.parquet"))
     base = F.filter("spans", lambda s: s["by_pattern"])
 
+    def counted(kind):
+        return F.size(F.filter(base, lambda s: s["kind"] == kind))
+
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return found.select(
-        "doc_id", *[F.size(F.filter(base, lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
+        "doc_id", *[counted(k).cast("long").alias(f"n_{k}") for k in KINDS[:4]],
         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -16,7 +16,7 @@ from loyalspark.llm.words import BLANKS, word_hashes, words
 
 N_BUCKETS = 16384
 MAX_TRUSTED = 20_000
-MIN_SCORE = -0.04
+MIN_SCORE = -0.05
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 POSITION_BITS = 30
