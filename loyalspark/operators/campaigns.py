@@ -72,14 +72,16 @@ FROM a LEFT JOIN rv ON a.campaign_name IS NOT DISTINCT FROM rv.campaign_name
 def campaign_roi(m: Model, spend: DataFrame | None = None) -> DataFrame:
     """Return on spend per campaign. Without a spend table (campaign_name,
     spend) the spend is the discount granted on redeemed coupons: the fixed
-    amount, or the percentage of the redeeming basket's total."""
+    amount, or the percentage of the redeeming basket's total. A redemption in
+    an unknown transaction grants nothing."""
     c = coupons_with_campaign(m)
     rev = _campaign_revenue(m, c)
     avg_disc = c.groupBy("campaign_name").agg(F.avg("discount_value").cast("double").alias("avg_discount"))
     if spend is None:
-        t = m.transactions.select(F.col("transaction_id").alias("redeemed_transaction_id"), F.col("total").alias("basket"))
+        t = m.transactions.select(F.col("transaction_id").alias("redeemed_transaction_id"), F.col("total").alias("basket"),
+                                  F.lit(True).alias("known"))
         red = c.where(F.col("status") == "redeemed").join(t, "redeemed_transaction_id", "left")
-        granted = (F.when(F.col("discount_type") == "fixed", F.col("discount_value") * F.lit(100))
+        granted = (F.when((F.col("discount_type") == "fixed") & F.col("known"), F.col("discount_value") * F.lit(100))
                    .when(F.col("discount_type") == "percentage", F.col("discount_value") * F.col("basket")))
         spend = red.groupBy("campaign_name").agg(
             (F.coalesce(F.sum(granted), F.lit(0)) / F.lit(100)).cast(SUM_MONEY).alias("spend"))
@@ -93,7 +95,7 @@ def campaign_roi(m: Model, spend: DataFrame | None = None) -> DataFrame:
 
 
 CAMPAIGN_ROI_SQL = _CAMPAIGN_BASE_SQL + """,
-sp AS (SELECT campaign_name, (COALESCE(SUM(CASE WHEN discount_type = 'fixed' THEN discount_value * 100
+sp AS (SELECT campaign_name, (COALESCE(SUM(CASE WHEN discount_type = 'fixed' AND t.transaction_id IS NOT NULL THEN discount_value * 100
                                                WHEN discount_type = 'percentage' THEN discount_value * t.total END), 0) / 100)::DECIMAL(28, 2) spend
        FROM c LEFT JOIN t ON c.redeemed_transaction_id = t.transaction_id WHERE status = 'redeemed' GROUP BY campaign_name),
 a AS (SELECT campaign_name, AVG(discount_value)::DOUBLE avg_discount FROM c GROUP BY campaign_name),

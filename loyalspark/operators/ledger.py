@@ -269,14 +269,22 @@ def tier_qualification_run(m: Model, as_of=DEFAULT_AS_OF, database: str = tables
 
 # ---------------------------------------------------------------- L7
 
-def expire_points(m: Model, as_of=DEFAULT_AS_OF, months: int = 12) -> DataFrame:
+def expire_points(m: Model, as_of=DEFAULT_AS_OF, months: int = 12, expired: DataFrame | None = None) -> DataFrame:
     """Expire entries zeroing the balance of members with a positive balance
-    and no ledger or transaction activity in the trailing months."""
+    and no ledger or transaction activity in the trailing months. ``expired``
+    holds the entries of earlier runs; those since a member's last ledger
+    entry have already reduced the balance."""
     d = as_date(as_of)
     cut = F.add_months(d, -months)
     led = (m.points.where(F.col("member_id").isNotNull()).groupBy("member_id")
            .agg(F.max_by("balance_after", "point_id").cast("long").alias("balance"),
                 F.max("activity_date").alias("last_ledger")))
+    if expired is not None:
+        gone = expired.where(F.col("activity_date") < d).select(
+            "member_id", F.col("activity_date").alias("expired_on"), F.col("points_amount").alias("gone"))
+        since = led.join(gone, "member_id").where(F.col("last_ledger").isNull() | (F.col("expired_on") > F.col("last_ledger")))
+        led = led.join(since.groupBy("member_id").agg(F.sum("gone").alias("gone")), "member_id", "left").withColumn(
+            "balance", F.col("balance") + F.coalesce("gone", F.lit(0)))
     txn = (m.transactions_where(F.col("member_id").isNotNull()).groupBy("member_id")
            .agg(F.max("transaction_date").alias("last_txn")))
     j = led.join(txn, "member_id", "left")
@@ -302,8 +310,9 @@ WHERE COALESCE(ll < DATE '2025-04-01', true) AND COALESCE(lt < DATE '2025-04-01'
 def points_expiry_run(m: Model, as_of=DEFAULT_AS_OF, months: int = 12, database: str = tables.DEFAULT_DATABASE,
                       table: str = "expiry_ledger") -> DataFrame:
     """Append the expire entries for ``as_of`` to the ledger table; a rerun
-    for the same date appends nothing."""
-    entries = expire_points(m, as_of, months)
+    for the same date appends nothing, and a later run does not expire the
+    same points again."""
+    entries = expire_points(m, as_of, months, tables.read_table(m.spark, table, database))
     tables.append_new(entries, table, ["member_id", "activity_date", "activity_type"], database)
     return entries
 

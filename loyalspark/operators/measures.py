@@ -353,6 +353,12 @@ def _filter_expr(col: str, value) -> Column:
     c = F.col(_qualify(col))
     if isinstance(value, Column):
         return value
+    if isinstance(value, dict):
+        tests = {">": c.__gt__, ">=": c.__ge__, "<": c.__lt__, "<=": c.__le__, "!=": c.__ne__}
+        out = F.lit(True)
+        for sign, bound in value.items():
+            out = out & tests[sign](bound)
+        return out
     if isinstance(value, (list, tuple, set)):
         return c.isin(list(value))
     if value is None:
@@ -364,6 +370,10 @@ def measures(m: Model, names: list[str], by: list[str] | tuple[str, ...] = (), w
              as_of=DEFAULT_AS_OF, unmatched: str = "blank", eager: bool = True) -> DataFrame:
     """Evaluate named measures grouped by ``by`` under the ``where`` filters.
 
+    ``where`` maps ``table.column`` to a value, a list of values, None for
+    NULL, or bounds such as ``{">=": start, "<": end}``. A filter applies to
+    the measures whose table is related to its own; one that applies to none
+    of them is an error.
     ``unmatched`` decides where fact rows whose dimension key matches nothing
     go when grouping by that dimension: ``"blank"`` makes them a NULL group,
     ``"drop"`` leaves them out of the groups (they still count in totals).
@@ -391,6 +401,9 @@ def measures(m: Model, names: list[str], by: list[str] | tuple[str, ...] = (), w
     unreached = [c for c, t in zip(by, by_tables) if not any(t in _reachable(h) for h in homes)]
     if unreached:
         raise ValueError(f"no requested measure can be grouped by {unreached}")
+    unfiltered = [c for c in where if not any(_qualify(c).split("__", 1)[0] in _reachable(h) for h in homes)]
+    if unfiltered:
+        raise ValueError(f"no requested measure can be filtered by {unfiltered}")
 
     results = []
     for home, ms in homes.items():

@@ -26,5 +26,7 @@ def read_versions(spark: SparkSession, root: str, schema: str | None = None) ->
     try:
         reader = spark.read.option("basePath", root)
         return reader.parquet(f"{root.rstrip('/')}/v=*")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None

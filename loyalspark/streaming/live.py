@@ -1,30 +1,20 @@
 """Live transaction KPIs and live points balances.
 
-Both treat one calendar day of arrival time (``created_at``) as one
-logical batch, whatever the physical micro-batch holds, so results do not
-depend on how the source groups days into triggers.
-
-Transaction KPIs: a row is dropped when its business date is more than the
-allowed lateness before the latest arrival day of earlier batches. That
-high-water mark is an arrival-time watermark kept in the sink's versions,
-and daily partial sums are stored per micro-batch and summed by readers.
-
-Points balances: per-member state (balance, highest applied point id, late
-count) lives in Spark's state store through ``applyInPandasWithState``; an
-entry whose point id is below one already applied in an earlier day is
-counted as late instead of being applied.
+Both follow a feed in order of arrival day (the date of ``created_at``). What
+counts as late depends only on the days before a row's own, and each
+micro-batch stores the rows it keeps, not sums, so the results are the same
+however a day is split into files and micro-batches, and after a restart.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from loyalspark.operators.ledger import running_balance
 from loyalspark.session import fresh_path
+from loyalspark.sources.model import model_from_frames
 from loyalspark.sources.schemas import SUM_MONEY
 from loyalspark.streaming.deltas import read_versions, write_version
 from loyalspark.streaming.mirror import read_feed
@@ -33,48 +23,34 @@ from loyalspark.streaming.mirror import read_feed
 # ---------------------------------------------------------------- transaction KPIs
 
 def start_transaction_kpis(feed: DataFrame, root: str, checkpoint: str, lateness_days: int = 60,
-                           high_value: float = 100, available_now: bool = True) -> StreamingQuery:
-    """Keep daily KPIs under ``root`` current from a transaction feed."""
+                           available_now: bool = True) -> StreamingQuery:
+    """Keep the transactions behind the daily KPIs under ``root`` current from
+    a feed in order of arrival day."""
     spark = feed.sparkSession
-    kpi_root, mark_root = f"{root}/kpis", f"{root}/arrival_mark"
+    kept_root, day_root = f"{root}/kept", f"{root}/arrival_days"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        b = batch.dropDuplicates(["transaction_id"]).withColumn("arrival_day", F.to_date("created_at"))
-        marks = read_versions(spark, mark_root)
-        before = None
-        if marks is not None:
-            before = marks.where(F.col("v") < batch_id).agg(F.max("arrival_day").alias("m")).first()["m"]
-        days = b.select("arrival_day").where(F.col("arrival_day").isNotNull()).distinct()
-        prev = F.lag("arrival_day").over(Window.orderBy("arrival_day"))
-        days = days.withColumn("cut", F.coalesce(prev, F.lit(before).cast("date")))
-        kept = (b.join(F.broadcast(days), "arrival_day", "left")
-                .where(F.col("cut").isNull() | (F.col("transaction_date") >= F.date_sub(F.col("cut"), lateness_days))))
-        daily = kept.groupBy("transaction_date").agg(
-            F.count(F.lit(1)).alias("transactions"), F.sum("total").cast(SUM_MONEY).alias("total_value"),
-            F.count_if(F.col("total") > F.lit(high_value)).alias("high_value_count"))
-        write_version(daily, kpi_root, batch_id)
-        write_version(b.agg(F.max("arrival_day").alias("arrival_day")), mark_root, batch_id)
-
-    # Event time is the business date. Copies of a transaction are dropped
-    # across micro-batches with state kept only within the lateness bound;
-    # the watermark (latest business date seen, less the bound) stays behind
-    # the arrival-day cut applied in each batch as long as no transaction is
-    # dated after the day it arrives, so it drops no row the cut would keep
-    # while it bounds the de-duplication state.
-    deduped = (feed.withColumn("event_time", F.col("transaction_date").cast("timestamp"))
-               .withWatermark("event_time", f"{lateness_days} days")
-               .dropDuplicatesWithinWatermark(["transaction_id"]).drop("event_time"))
-    w = deduped.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+        b = batch.withColumn("arrival_day", F.to_date("created_at"))
+        days = b.select("arrival_day").where("arrival_day is not null").distinct()
+        write_version(days, day_root, batch_id)
+        known = read_versions(spark, day_root).where(F.col("v") <= batch_id).select("arrival_day").distinct()
+        known = known.withColumn("cut", F.lag("arrival_day").over(Window.orderBy("arrival_day")))
+        kept = (b.join(known, "arrival_day", "left")
+                .where(F.col("cut").isNull() | F.col("transaction_date").isNull()
+                       | (F.col("transaction_date") >= F.date_sub(F.col("cut"), lateness_days))))
+        write_version(kept.select("transaction_id", "transaction_date", "total").distinct(), kept_root, batch_id)
+
+    w = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-def transaction_kpis(spark: SparkSession, root: str) -> DataFrame:
-    """Daily KPIs summed over all stored micro-batch contributions."""
-    v = read_versions(spark, f"{root}/kpis")
-    a = v.groupBy("transaction_date").agg(F.sum("transactions").alias("transactions"),
-                                          F.sum("total_value").cast(SUM_MONEY).alias("total_value"),
-                                          F.sum("high_value_count").alias("high_value_count"))
+def transaction_kpis(spark: SparkSession, root: str, high_value: float = 100) -> DataFrame:
+    """Daily KPIs over the transactions kept so far, each counted once."""
+    kept = read_versions(spark, f"{root}/kept").dropDuplicates(["transaction_id"])
+    a = kept.groupBy("transaction_date").agg(F.count(F.lit(1)).alias("transactions"),
+                                             F.sum("total").cast(SUM_MONEY).alias("total_value"),
+                                             F.count_if(F.col("total") > F.lit(high_value)).alias("high_value_count"))
     return a.select("transaction_date", "transactions", "total_value",
                     (F.col("total_value").cast("double") / F.col("transactions")).alias("mean_value"),
                     "high_value_count")
@@ -96,7 +72,7 @@ WITH t AS (SELECT DISTINCT * FROM loyalty_transactions),
 d AS (SELECT DISTINCT created_at::DATE ad FROM t WHERE created_at IS NOT NULL),
 c AS (SELECT ad, LAG(ad) OVER (ORDER BY ad) cut FROM d),
 k AS (SELECT t.* FROM t LEFT JOIN c ON t.created_at::DATE = c.ad
-      WHERE c.cut IS NULL OR t.transaction_date >= c.cut - INTERVAL 60 DAY)
+      WHERE c.cut IS NULL OR t.transaction_date IS NULL OR t.transaction_date >= c.cut - INTERVAL 60 DAY)
 SELECT transaction_date, COUNT(*) transactions, SUM(total) total_value, SUM(total)::DOUBLE / COUNT(*) mean_value,
        COUNT(*) FILTER (WHERE total > 100) high_value_count
 FROM k GROUP BY transaction_date
@@ -105,59 +81,39 @@ FROM k GROUP BY transaction_date
 
 # ---------------------------------------------------------------- points balances
 
-BALANCE_STATE = "balance long, last_point_id long, late long"
-BALANCE_OUT = "member_id long, balance long, last_point_id long, late_entries long"
-
-
-def _advance_balance(key, frames, state: GroupState):
-    """Apply one member's new entries day by day (arrival order), then
-    point_id order; entries behind an earlier day's highest id are late."""
-    if state.exists:
-        bal, last, late = state.get
-    else:
-        bal, last, late = 0, None, 0
-    frames = list(frames)
-    pdf = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    day = pdf["day"].to_numpy(dtype="datetime64[D]").astype(np.int64)
-    pids = pdf["point_id"].to_numpy(dtype=np.int64)
-    amts = pdf["points_amount"].fillna(0).to_numpy(dtype=np.int64)
-    order = np.lexsort((pids, day))
-    day, pids, amts = day[order], pids[order], amts[order]
-    starts = np.flatnonzero(np.r_[True, day[1:] != day[:-1]])
-    for lo, hi in zip(starts, np.r_[starts[1:], len(day)]):
-        p, a = pids[lo:hi], amts[lo:hi]
-        ok = p > last if last is not None else np.ones(len(p), dtype=bool)
-        late += int(len(p) - ok.sum())
-        if ok.any():
-            run = np.cumsum(a[ok])
-            bal = int(run[-1] + max(bal, -int(run.min())))
-            top = int(p[ok].max())
-            last = top if last is None else max(last, top)
-    state.update((bal, last, late))
-    yield pd.DataFrame({"member_id": [key[0]], "balance": [bal], "last_point_id": [last], "late_entries": [late]})
-
-
 def start_points_balances(feed: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep each member's floored balance current from a ledger feed."""
-    # An entry without arrival time belongs to no day's batch and is not applied.
-    entries = (feed.where(F.col("member_id").isNotNull() & F.col("created_at").isNotNull())
-               .select("member_id", "point_id", "points_amount", F.to_date("created_at").alias("day")))
-    updates = entries.groupBy("member_id").applyInPandasWithState(
-        _advance_balance, BALANCE_OUT, BALANCE_STATE, "update", GroupStateTimeout.NoTimeout)
+    """Keep the ledger entries behind the balances under ``root`` current from
+    a feed in order of arrival day."""
+    entries = feed.where(F.col("member_id").isNotNull()).select(
+        "member_id", "point_id", "points_amount", F.to_date("created_at").alias("day"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         write_version(batch, root, batch_id)
 
-    w = updates.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).outputMode("update")
+    w = entries.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
 def points_balances(spark: SparkSession, root: str) -> DataFrame:
-    """Latest reported state per member across all micro-batches."""
-    v = read_versions(spark, root)
-    latest = v.groupBy("member_id").agg(F.max_by(F.struct("balance", "last_point_id", "late_entries"), "v").alias("s"))
-    return latest.select("member_id", "s.balance", "s.last_point_id", "s.late_entries")
+    """Balance, highest applied entry and late entries of each member so far.
+
+    An entry is late when it has no arrival day or its id is below one that
+    arrived on an earlier day. The others are in id order over all days, so the
+    floored balance is the ledger's running balance over them.
+    """
+    entries = read_versions(spark, root)
+    days = entries.where("day is not null").groupBy("member_id", "day").agg(F.max("point_id").alias("highest"))
+    earlier = Window.partitionBy("member_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("member_id", "day", F.max("highest").over(earlier).alias("applied"))
+    judged = entries.join(days, ["member_id", "day"], "left").withColumn(
+        "late", F.col("day").isNull() | F.coalesce(F.col("point_id") < F.col("applied"), F.lit(False)))
+    on_time = judged.where(~F.col("late")).withColumn("balance_after", F.lit(None).cast("int"))
+    balances = running_balance(model_from_frames(spark, {"member_points": on_time})).groupBy("member_id").agg(
+        F.max_by("balance", "point_id").alias("balance"), F.max("point_id").alias("last_point_id"))
+    late = judged.groupBy("member_id").agg(F.count_if("late").alias("late_entries"))
+    return late.join(balances, "member_id", "left").select(
+        "member_id", F.coalesce("balance", F.lit(0)).cast("long").alias("balance"), "last_point_id", "late_entries")
 
 
 def live_points_balances(spark: SparkSession, root: str, out: str | None = None,
@@ -173,15 +129,15 @@ def live_points_balances(spark: SparkSession, root: str, out: str | None = None,
 
 
 LIVE_POINTS_BALANCES_SQL = """
-WITH p AS (SELECT *, created_at::DATE d FROM member_points WHERE member_id IS NOT NULL AND created_at IS NOT NULL),
-dm AS (SELECT member_id, d, MAX(point_id) mx FROM p GROUP BY ALL),
+WITH p AS (SELECT *, created_at::DATE d FROM member_points WHERE member_id IS NOT NULL),
+dm AS (SELECT member_id, d, MAX(point_id) mx FROM p WHERE d IS NOT NULL GROUP BY ALL),
 dc AS (SELECT member_id, d, MAX(mx) OVER (PARTITION BY member_id ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) pm FROM dm),
-x AS (SELECT p.*, (dc.pm IS NOT NULL AND p.point_id < dc.pm) late FROM p JOIN dc USING (member_id, d)),
+x AS (SELECT p.*, (p.d IS NULL OR (dc.pm IS NOT NULL AND p.point_id < dc.pm)) late FROM p LEFT JOIN dc USING (member_id, d)),
 a AS (SELECT member_id, point_id,
              SUM(COALESCE(points_amount, 0)) OVER (PARTITION BY member_id ORDER BY point_id ROWS UNBOUNDED PRECEDING) s
       FROM x WHERE NOT late),
 b AS (SELECT member_id, point_id, s - LEAST(0, MIN(s) OVER (PARTITION BY member_id ORDER BY point_id ROWS UNBOUNDED PRECEDING)) bal FROM a),
 l AS (SELECT member_id, arg_max(bal, point_id)::BIGINT balance, MAX(point_id) last_point_id FROM b GROUP BY member_id),
 n AS (SELECT member_id, COUNT(*) FILTER (WHERE late) late_entries FROM x GROUP BY member_id)
-SELECT l.member_id, balance, last_point_id, late_entries FROM l JOIN n USING (member_id)
+SELECT member_id, COALESCE(balance, 0) balance, last_point_id, late_entries FROM n LEFT JOIN l USING (member_id)
 """

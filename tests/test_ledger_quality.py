@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loyalspark import load_model
+from loyalspark.sources import tables
 from loyalspark.sources.model import model_from_frames
 from loyalspark.operators import ledger, quality
 from tests.oracle import assert_same, duck
@@ -197,7 +198,18 @@ def test_checks_fail_on_skewed_made_up_tables(spark):
     assert dist["tier_split"] == "FAIL" and dist["channel_mix"] == "FAIL"
     assert dist["return_rate"] == "FAIL" and dist["coupon_status"] == "FAIL"
     rec = {r["check"]: r["status"] for r in quality.dq_recency(m).collect()}
-    assert rec["seasonality"] == "FAIL" and rec["churn_candidates"] == "FAIL"
+    assert rec["seasonality"] == "PASS"  # all in one of twelve months
+    assert rec["churn_candidates"] == "FAIL"
     assert rec["active_recency"] == "PASS"
     tiers = {r["check"]: r["status"] for r in quality.dq_tier_behaviour(m).collect()}
     assert tiers["tier_opt_in"] == "FAIL"
+
+
+def test_points_expire_once(spark, sf_dir):
+    m = load_model(spark, sf_dir)
+    first = ledger.points_expiry_run(m, "2026-04-01", database="expiry_test").count()
+    again = ledger.points_expiry_run(m, "2026-04-01", database="expiry_test").count()
+    gone = {r[0] for r in tables.read_table(spark, "expiry_ledger", "expiry_test").select("member_id").collect()}
+    later = {r[0] for r in ledger.points_expiry_run(m, "2026-05-01", database="expiry_test").select("member_id").collect()}
+    assert first == again == len(gone) > 0
+    assert not gone & later

@@ -93,3 +93,18 @@ def test_calendar_grouping_across_facts(spark, sf_dir):
     assert rows and all(r["total_stores"] == stores for r in rows)
     by_quarter = measures.measures(m, ["total_transactions"], ["calendar.quarter"]).collect()
     assert sum(r["total_transactions"] for r in rows) == sum(r["total_transactions"] for r in by_quarter)
+
+
+def test_filters_that_reach_no_measure_are_errors(spark, sf_dir):
+    m = load_model(spark, sf_dir)
+    for where in ({"sku_reference.category": "Tires"}, {"shops.region": "Pacific"}):
+        with pytest.raises(ValueError):
+            measures.measures(m, ["total_revenue"], where=where)
+
+
+def test_ranges_filter(spark, sf_dir):
+    m = load_model(spark, sf_dir)
+    day = "loyalty_transactions.transaction_date"
+    got = measures.measures(m, ["total_transactions"], where={day: {">=": "2025-01-01", "<": "2025-02-01"}}).first()[0]
+    want = m.transactions.where("transaction_date >= '2025-01-01' and transaction_date < '2025-02-01'").count()
+    assert got == want > 0

@@ -5,6 +5,8 @@ import time
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from loyalspark import load_model
 from loyalspark.sources import changes
 from loyalspark.streaming import live, mirror
@@ -106,3 +108,28 @@ def test_registered_streams_on_odd_rows(spark, odd_dir):
     assert_same(mirror.member_mirror_stream(spark, odd_dir), con, changes.MEMBER_MIRROR_BATCH_SQL)
     assert_same(live.live_transaction_kpis(spark, odd_dir), con, live.LIVE_TRANSACTION_KPIS_SQL)
     assert_same(live.live_points_balances(spark, odd_dir), con, live.LIVE_POINTS_BALANCES_SQL)
+
+
+def test_an_arrival_day_may_span_micro_batches(spark):
+    # Made-up rows: a day arrives in one file or in two; one transaction is dated far ahead.
+    day, ledger = "2025-01-01T09:00:00", "point_id long, member_id long, points_amount int, created_at string"
+    points = [(1, 7, 100, day), (2, 7, 50, day)]
+    sales = [(1, "2025-01-01", 5, "2025-01-01"), (2, "2024-10-01", 5, "2025-01-02"), (3, "2030-01-01", 5, "2025-01-02"),
+             (4, "2024-11-10", 5, "2025-01-02"), (5, "2024-12-20", 5, "2025-01-03")]
+    for split in (False, True):
+        out, kpis = tempfile.mkdtemp(prefix="split-"), tempfile.mkdtemp(prefix="split-")
+        for i, rows in enumerate([[p] for p in points] if split else [points]):
+            spark.createDataFrame(rows, ledger).withColumn("created_at", F.to_timestamp("created_at")).coalesce(1).write.parquet(f"{out}/in/{i}")
+        for i, rows in enumerate([[s] for s in sales] if split else [sales]):
+            (spark.createDataFrame(rows, "transaction_id long, d string, total int, c string")
+             .select("transaction_id", F.to_date("d").alias("transaction_date"), F.col("total").cast("decimal(18,2)").alias("total"),
+                     F.to_timestamp("c").alias("created_at")).coalesce(1).write.parquet(f"{kpis}/in/{i}"))
+
+        def feed(folder):
+            schema = spark.read.parquet(f"{folder}/in/0").schema
+            return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/in/*")
+        live.start_points_balances(feed(out), f"{out}/r", f"{out}/c").awaitTermination()
+        assert [tuple(r) for r in live.points_balances(spark, f"{out}/r").collect()] == [(7, 150, 2, 0)]
+        live.start_transaction_kpis(feed(kpis), f"{kpis}/r", f"{kpis}/c").awaitTermination()
+        got = {str(r["transaction_date"]) for r in live.transaction_kpis(spark, f"{kpis}/r").collect()}
+        assert got == {"2025-01-01", "2030-01-01", "2024-11-10", "2024-12-20"}
