@@ -17,7 +17,6 @@ from loyalspark.llm.personal_data import mask_personal_data
 from loyalspark.llm.quality import judge
 from loyalspark.llm.repeated_spans import remove_repeated_spans
 from loyalspark.llm.storage import stored
-from loyalspark.llm.words import rows_where
 
 
 def _with_lengths(docs: DataFrame, columns: list[str]) -> DataFrame:
@@ -30,7 +29,7 @@ def _with_lengths(docs: DataFrame, columns: list[str]) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     judged = judge(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return rows_where(judged, F.col("kept")).select(*docs.columns)
+    return judged.where("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

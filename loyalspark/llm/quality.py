@@ -20,6 +20,7 @@ MIN_SCORE = -0.05
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 POSITION_BITS = 30
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]
 
 
 def _repeated_windows(codes: Column, packed: Column) -> Column:
@@ -89,7 +90,7 @@ def trusted_documents(labels: DataFrame, at_most: int = MAX_TRUSTED) -> DataFram
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row holding ``ratios``: per n-gram bucket, the log of its smoothed
-    share in trusted documents over its smoothed share in all documents.
+    share in trusted documents over its share in all documents.
 
     Without trusted documents every ratio is 0, so the ratio rejects nothing.
     """
@@ -104,8 +105,9 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             .join(counts, "bucket", "left").na.fill(0))
     one = full.agg(F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target"),
                    F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("all"))
-    ratio = F.transform("all", lambda x: F.log((x["target"] + 1.0) / (F.col("n_target") + N_BUCKETS))
-                        - F.log((x["raw"] + 1.0) / (F.col("n_raw") + N_BUCKETS)))
+    # Trusted counts are smoothed towards the corpus, so a bucket without evidence has a ratio near 0.
+    ratio = F.transform("all", lambda x: F.when(x["raw"] > 0, F.log(
+        (x["target"] * F.col("n_raw") / x["raw"] + N_BUCKETS) / (F.col("n_target") + N_BUCKETS))).otherwise(F.lit(0.0)))
     none = F.transform("all", lambda x: F.lit(0.0))
     return one.select(F.when(F.col("n_target") > 0, ratio).otherwise(none).alias("ratios"))
 
@@ -116,18 +118,21 @@ def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> D
     ``score`` is the mean log ratio over a document's words and word pairs;
     a document is kept when it passes the base rules and scores at least
     ``min_score``. Documents without words fail the base rules and score 0.
-    Repeated rows are judged alike; extra columns are returned unchanged.
+    Repeated rows are judged alike; extra columns are returned unchanged, but
+    those named like the results are replaced.
     """
+    docs = docs.drop(*RESULTS)
     ratios = log_ratios(docs, trusted_documents(labels)).scalar()
     counted = with_text_counts(docs).withColumn("__ratios", ratios)
     h, r = F.col("__hashes"), F.col("__ratios")
     each = F.transform(h, lambda x, i: F.get(r, _bucket(x)) + F.get(r, _pair_bucket(h, x, i)))
     total = F.aggregate(each, F.lit(0.0), lambda a, x: a + x)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
-    return (counted.withColumn("score", F.when(F.col("n_words") > 0, total / (F.col("n_words") * 2)).otherwise(F.lit(0.0)))
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
-            .drop("__hashes", "__ratios"))
+    judged = (counted.withColumn("score", F.when(F.col("n_words") > 0, total / (F.col("n_words") * 2)).otherwise(F.lit(0.0)))
+              .withColumn("base_failed", failed)
+              .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
+    # A generator keeps filters on the results above it; below, they would repeat the whole computation.
+    return judged.select(*docs.columns, F.inline(F.array(F.struct(*RESULTS))))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Blank, tab, line feed, vertical tab, form feed, carriage return.
@@ -17,10 +17,3 @@ def words(text: Column) -> Column:
 
 def word_hashes(w: Column) -> Column:
     return F.transform(w, lambda x: F.xxhash64(x))
-
-
-def rows_where(df: DataFrame, flag: Column) -> DataFrame:
-    """The rows whose ``flag`` is true. Spark would compute a costly flag anew
-    for each mention of it in a filter that it moves below a projection; a
-    generator stays where it is."""
-    return df.select("*", F.explode(F.filter(F.array(flag), lambda x: x)).alias("__true")).drop("__true")

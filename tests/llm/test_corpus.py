@@ -75,7 +75,7 @@ def test_packing_is_gapless_and_whole(spark):
             assert offset == at
             at += length
         assert at <= 100
-    assert len(bins) <= max(-(-sum(lengths) // 100), sum(n > 50 for n in lengths)) + 2  # neither bound can be beaten
+    assert len(bins) <= max(-(-sum(lengths) // 100), sum(n > 50 for n in lengths)) * 1.03 + 1  # neither bound can be beaten
     assert packing.pack(pieces.limit(0), 100).count() == 0
 
 
