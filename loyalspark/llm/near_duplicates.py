@@ -151,8 +151,9 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float = MIN
     sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
     dealt = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
     texts = docs.select(F.col("doc_id").alias("id"), "text")
+    heads = sizes.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     rows = (dealt.select("a", "block", F.col("b").alias("id"), F.lit(1).alias("order"))
-            .union(dealt.select("a", "block", F.col("a").alias("id"), F.lit(0)).distinct()))
+            .union(heads.select("a", "block", F.col("a").alias("id"), F.lit(0))))
     rows = (rows.join(texts, "id").repartition("a", "block").sortWithinPartitions("a", "block", "order", "id")
             .select("a", "id", "order", word_hashes(words(F.col("text"))).alias("hashes")))
 
