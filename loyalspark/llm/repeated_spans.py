@@ -25,6 +25,7 @@ from loyalspark.llm.storage import stored
 RUN_SENTENCES = 3
 LONG_WORDS = 40
 CHUNK_SENTENCES = 200_000
+COMMON_RUNS = 1000
 SENTENCE_END = re.compile(r"[.!?]+\s+|\s*\n\s*")
 
 
@@ -106,9 +107,14 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("removed")
     runs = stored(sentence_runs(docs), "sentence-runs")
-    repeated = (runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "begin")).alias("first"))
-                .where("n > 1").select("run", "first"))
-    later = runs.join(repeated, "run").where(F.struct("doc_id", "begin") > F.col("first"))
+    repeated = stored(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "begin")).alias("first"))
+                      .where("n > 1"), "repeated-runs")
+    # Fewer than COMMON_RUNS runs can hold more than that part of all rows each. They are broadcast, so that the rows
+    # of a very common run are not gathered in one task.
+    common = F.col("n") * COMMON_RUNS > runs.agg(F.count(F.lit(1))).scalar()
+    few = F.broadcast(repeated.where(common))
+    others = runs.join(few.select("run"), "run", "left_anti").join(repeated.where(~common), "run")
+    later = runs.join(few, "run").union(others).where(F.struct("doc_id", "begin") > F.col("first"))
     spans = (later.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
              .withColumnRenamed("doc_id", "__id"))
     out = docs.join(spans, F.col("doc_id") == F.col("__id"), "left").drop("__id")
