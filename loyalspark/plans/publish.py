@@ -54,6 +54,26 @@ VIEW_COLUMNS = {
     "product_net_sales": ["sku", "product_name", "category", "line_count", "net_quantity", "net_revenue"],
 }
 
+# Published columns that are not text, by the family of their type.
+COLUMN_FAMILIES = {
+    "integral": {"member_id", "transaction_id", "store_id", "point_id", "coupon_id", "redeemed_transaction_id", "rule_id",
+                 "activity_id", "current_points_balance", "lifetime_points_earned", "lifetime_points_redeemed",
+                 "total_transactions", "item_count", "points_amount", "balance_after", "purchase_count", "return_count",
+                 "unique_members", "units_sold", "units_returned", "transaction_count", "unique_buyers",
+                 "days_since_last_purchase", "total_points_earned", "total_points_redeemed", "points_balance",
+                 "coupons_issued", "coupons_redeemed", "valid_days", "total_issued", "total_redeemed", "total_expired",
+                 "total_voided", "csr_id", "latest_balance", "line_count", "net_quantity"},
+    "decimal": {"total_spend", "subtotal", "tax", "total", "discount_value", "min_purchase", "total_revenue", "list_price",
+                "revenue_from_redeemed_transactions", "sales", "returns_value", "net_sales", "net_revenue"},
+    "fractional": {"avg_transaction_value", "return_rate_pct", "avg_spend_per_transaction", "points_earn_rate",
+                   "coupon_redemption_rate_pct", "redemption_rate_pct", "avg_transaction_value_at_redemption"},
+    "BooleanType": {"opt_in_email", "opt_in_sms", "is_bonus_eligible", "is_skip_sku", "is_active"},
+    "DateType": {"enrollment_date", "first_purchase_date", "last_purchase_date", "transaction_date", "activity_date",
+                 "issued_date", "expiry_date", "redeemed_date", "opened_date", "first_transaction_date",
+                 "last_transaction_date", "latest_activity_date"},
+    "TimestampType": {"created_at", "updated_at"},
+}
+
 # Driving table of each view (its source_rows are that table's distinct rows).
 DRIVING_TABLE = {
     "member_summary": "loyalty_members", "transaction_history": "loyalty_transactions",
@@ -72,6 +92,12 @@ def _family(t: T.DataType) -> str:
     return type(t).__name__
 
 
+def column_family(name: str) -> str:
+    """The family of types that a published column of this name promises:
+    a name means the same in every view, and is text unless listed."""
+    return next((family for family, names in COLUMN_FAMILIES.items() if name in names), "StringType")
+
+
 def publish_views(m: Model, as_of=DEFAULT_AS_OF, prefix: str = "") -> dict[str, DataFrame]:
     """Create or replace the twelve views as session views named after each
     contract (optionally prefixed) and return them."""
@@ -95,11 +121,10 @@ def verify_views(m: Model, published: dict[str, DataFrame], prefix: str = "") ->
                 .withColumn("source_rows", m.raw(DRIVING_TABLE[name]).distinct().agg(F.count(F.lit(1))).scalar()))
         counts = part if counts is None else counts.unionByName(part)
     meta = []
-    for name, df in published.items():
+    for name in published:
         schema = spark.table(prefix + name).schema
         names_ok = schema.fieldNames() == VIEW_COLUMNS[name]
-        expected = df.schema
-        types_ok = all(_family(a.dataType) == _family(b.dataType) for a, b in zip(schema.fields, expected.fields))
+        types_ok = all(_family(f.dataType) == column_family(f.name) for f in schema.fields)
         meta.append((name, len(schema.fields), bool(names_ok and types_ok)))
     meta_df = spark.createDataFrame(meta, "view_name string, column_count int, columns_ok boolean")
     j = counts.join(meta_df, "view_name")

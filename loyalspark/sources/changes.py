@@ -86,7 +86,7 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str = "member_id", s
     'D') to a state: a snapshot from ``snapshot_rows`` or an earlier merged
     state, tombstones included. Last write wins by sequence; replayed copies
     change nothing; a lower sequence arriving late never revives a delete."""
-    fresh = change_rows(changes.dropDuplicates([seq]), key, seq, op, columns)
+    fresh = change_rows(changes, key, seq, op, columns)
     return merge_versions(base.unionByName(fresh), key, columns)
 
 
@@ -166,8 +166,10 @@ def append_evolving(batches: list[DataFrame], database: str = tables.DEFAULT_DAT
     batches[0].write.mode("overwrite").parquet(path)
     for b in batches[1:]:
         b.write.mode("append").parquet(path)
-    tables.register(spark, table, path, database)
-    return spark.read.option("mergeSchema", "true").parquet(path)
+    merged = spark.read.option("mergeSchema", "true").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.`{table}`")
+    tables.register(spark, table, path, database, merged.schema)
+    return merged
 
 
 def schema_evolution_append(m: Model, split_at: str = "2025-07-01 00:00:00",

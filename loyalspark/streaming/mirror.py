@@ -35,7 +35,7 @@ def start_member_mirror(feed: DataFrame, snapshot: DataFrame, state_root: str, c
     write_version(changes.snapshot_rows(snapshot), state_root, 0)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions = changes.merge_versions(changes.change_rows(batch.dropDuplicates(["change_seq"])))
+        versions = changes.merge_versions(changes.change_rows(batch))
         write_version(versions, state_root, batch_id + 1)
 
     w = feed.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)

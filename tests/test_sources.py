@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loyalspark import load_model
+from loyalspark.operators import views
 from loyalspark.plans import publish
 from loyalspark.sources import changes, governance, ingest, schemas, tables
 from tests.oracle import assert_same, duck
@@ -42,6 +43,17 @@ def test_publish_views_verifies_each(spark, sf_dir):
     assert spark.sql("SELECT COUNT(*) n FROM member_summary").first()["n"] == rows["member_summary"]["row_count"]
 
 
+def test_published_column_of_another_type_fails(spark, odd_dir):
+    m = load_model(spark, odd_dir)
+    stores = views.store_sales_returns(m)
+    for column, type_, ok in [("sales", "decimal(38,2)", True), ("store_id", "bigint", True), ("sales", "string", False),
+                              ("region", "int", False)]:
+        changed = stores.withColumn(column, F.expr(f"try_cast({column} AS {type_})"))
+        changed.createOrReplaceTempView("typed_store_sales_returns")
+        row = publish.verify_views(m, {"store_sales_returns": changed}, "typed_").first()
+        assert row["columns_ok"] == ok, (column, type_)
+
+
 def test_conform_types_and_missing_fields(spark, odd_dir):
     m = load_model(spark, odd_dir)
     c = changes.conform_member_source(m)
@@ -94,6 +106,8 @@ def test_schema_evolution_either_order(spark, sf_dir):
                                        feed.where(F.col("source_ts") < cut).drop("referral_code")],
                                       "evolve_test", "reverse_log").select(*feed.columns)
     assert sorted(reverse.collect()) == sorted(out.collect())
+    for table in ["member_changes_log", "reverse_log"]:
+        assert "referral_code" in spark.table(f"evolve_test.{table}").columns, table
 
 
 def test_erasure_law(spark, sf_dir):
