@@ -22,7 +22,7 @@ from loyalspark.llm.words import word_hashes, words
 
 K1, B = 1.2, 0.75
 TOP_K = 10
-QUERY_GROUP = 1000
+QUERY_GROUP = 2000
 SLICE_DOCS = 2048
 BLOCK_DOCS = 128
 COMMON_SHARE = 1 / 64  # terms in a larger share of a slice are kept as dense rows
@@ -93,9 +93,10 @@ def search_slice(q: Queries, ids: np.ndarray, doc: np.ndarray, term: np.ndarray,
     common = np.flatnonzero(df > n_docs * COMMON_SHARE)
     place = np.full(n_terms, -1)
     place[common] = np.arange(len(common))
-    dense = np.zeros((len(common), n_blocks * BLOCK_DOCS))
-    dense[place[term[place[term] >= 0]], doc[place[term] >= 0]] = weight[place[term] >= 0]
-    largest = dense.reshape(len(common), n_blocks, BLOCK_DOCS).max(2)
+    dense = np.zeros((n_blocks * BLOCK_DOCS, len(common)))
+    at = place[term]
+    dense[doc[at >= 0], at[at >= 0]] = weight[at >= 0]
+    largest = dense.reshape(n_blocks, BLOCK_DOCS, len(common)).max(1).T
     wanted = np.zeros((n_queries, len(common)))
     is_common = place[q.term] >= 0
     wanted[q.row[is_common], place[q.term[is_common]]] = q.weight[is_common]
@@ -107,14 +108,19 @@ def search_slice(q: Queries, ids: np.ndarray, doc: np.ndarray, term: np.ndarray,
                          np.repeat(q.weight[rare], n) * weight[posting],
                          n_queries * n_blocks * BLOCK_DOCS).reshape(n_queries, n_blocks, BLOCK_DOCS)
     bound = wanted @ largest + scores.max(2)
+    # Sums in single precision are off by less than this part of the bound.
+    error = (len(common) + 4) * 2.0 ** -23
+    rough_wanted, rough_dense = wanted.astype("float32"), dense.astype("float32")
     for b in np.argsort(-bound.max(0)):
         use = np.flatnonzero(bound[:, b] >= np.maximum(top[0][:, -1], 1e-9) - 1e-6)
         size = min(BLOCK_DOCS, n_docs - b * BLOCK_DOCS)
+        own = slice(b * BLOCK_DOCS, b * BLOCK_DOCS + size)
+        rough = (rough_wanted[use] @ rough_dense[own].T + scores[use, b, :size]).max(1, initial=0)
+        use = use[rough >= top[0][use, -1] - error * bound[use, b] - 1e-6]
         if not len(use):
             continue
-        own = slice(b * BLOCK_DOCS, b * BLOCK_DOCS + size)
         # Rounded so that equal texts score alike whatever the order of summation.
-        exact = np.round(scores[use, b, :size] + wanted[use] @ dense[:, own], 6)
+        exact = np.round(scores[use, b, :size] + wanted[use] @ dense[own].T, 6)
         better = (exact >= top[0][use, -1:]).any(1)
         use, exact = use[better], exact[better]
         found = np.where(exact > 0, exact, -np.inf)
@@ -137,10 +143,12 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     n_docs, n_words = index.agg(F.count(F.lit(1)), F.sum("n_words")).first()
     asked = stored(term_counts(queries.where("doc_id is not null")), "queries")
     groups = -(-asked.count() // QUERY_GROUP)
+    frequencies = stored(index.select(F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("df")), "document-frequencies")
     found = None
     for i in range(groups):
         group = asked.where(F.pmod(F.xxhash64("doc_id"), F.lit(groups)) == i)
-        part = stored(_search_group(index, group, n_docs, (n_words or 0) / max(n_docs, 1), k), "found")
+        part = stored(_search_group(index, group, frequencies, n_docs, (n_words or 0) / max(n_docs, 1), k), "found")
         found = part if found is None else found.union(part)
     if found is None:
         return docs.sparkSession.createDataFrame([], "query_id long, rank int, doc_id long, score double")
@@ -149,27 +157,17 @@ def top_k(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
         "query_id", "rank", "doc_id", "score")
 
 
-def _search_group(index: DataFrame, group: DataFrame, n_docs: int, mean_words: float, k: int) -> DataFrame:
+def _search_group(index: DataFrame, group: DataFrame, frequencies: DataFrame, n_docs: int, mean_words: float,
+                  k: int) -> DataFrame:
     """Each share's best for one group of queries. The group, of about
     ``QUERY_GROUP`` queries, is broadcast to all shares."""
     rows = group.select("doc_id", "terms", "counts").toArrow()
     table = [rows.column(c).to_pylist() for c in ("doc_id", "terms", "counts")]
     q = Queries(table[0], [np.array(t, "int64") for t in table[1]], [np.array(c, "float64") for c in table[2]])
     spark = index.sparkSession
-    sent = spark.sparkContext.broadcast(q)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        q = sent.value
-        df = np.zeros(len(q.terms), "int64")
-        for b in batches:
-            at = q.find(_flat(b.column("terms"))[1])
-            df += np.bincount(at[at >= 0], minlength=len(df))
-        some = np.flatnonzero(df)
-        yield pa.record_batch([pa.array(some), pa.array(df[some])], ["term", "df"])
-
     df = np.zeros(len(q.terms))
-    counted = index.select("terms").mapInArrow(count, "term long, df long").groupBy("term").agg(F.sum("df")).toArrow()
-    df[counted.column(0).to_numpy()] = counted.column(1).to_numpy()
+    counted = frequencies.join(group.select(F.explode("terms").alias("term")), "term", "left_semi").toArrow()
+    df[q.find(counted.column("term").to_numpy())] = counted.column("df").to_numpy()
     idf = np.log(1 + (n_docs - df + 0.5) / (df + 0.5))
     q.weight = q.weight * idf[q.term]
     weighted = spark.sparkContext.broadcast(q)
