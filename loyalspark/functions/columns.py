@@ -60,6 +60,17 @@ def money_or_zero(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast(SUM_MONEY)
 
 
+def within(day: Column, start=None, end=None) -> Column:
+    """Whether a date lies from ``start`` to ``end``, both included; a missing
+    bound is open, and without bounds every row counts, undated ones too."""
+    inside = F.lit(True)
+    if start is not None:
+        inside = inside & (day >= as_date(start))
+    if end is not None:
+        inside = inside & (day <= as_date(end))
+    return inside
+
+
 def month_index(c: Column) -> Column:
     """Months since year 0: differences give calendar-month offsets."""
     return F.year(c) * 12 + F.month(c)

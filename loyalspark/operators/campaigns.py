@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loyalspark.functions.columns import DEFAULT_AS_OF, as_date, is_purchase, money_or_zero, money_sum, pct
+from loyalspark.functions.columns import (
+    DEFAULT_AS_OF, as_date, is_purchase, money_or_zero, money_sum, null_safe_left_join, pct, year_month,
+)
 from loyalspark.sources.model import Model
 from loyalspark.sources.schemas import SUM_MONEY
 
@@ -20,11 +22,23 @@ def coupons_with_campaign(m: Model) -> DataFrame:
     return m.coupons.join(rules, "coupon_rule_id", "left")
 
 
-def _campaign_revenue(m: Model, c: DataFrame) -> DataFrame:
+def _coupons_by(m: Model, by: str) -> DataFrame:
+    """Coupons with the column ``by``: ``campaign_name``, the member's ``tier``,
+    the ``issued_month`` (yyyy-MM) or a column of the coupons themselves."""
+    if by == "campaign_name":
+        return coupons_with_campaign(m)
+    if by == "tier":
+        return null_safe_left_join(m.coupons, m.members, "member_id", "member_id", [("tier", "tier")])
+    if by == "issued_month":
+        return m.coupons.withColumn(by, year_month(F.col("issued_date")))
+    return m.coupons
+
+
+def _campaign_revenue(m: Model, c: DataFrame, by: str = "campaign_name") -> DataFrame:
     t = m.transactions.select(F.col("transaction_id").alias("redeemed_transaction_id"), "total")
     baskets = (c.where((F.col("status") == "redeemed") & F.col("redeemed_transaction_id").isNotNull())
-               .select("campaign_name", "redeemed_transaction_id").distinct().join(t, "redeemed_transaction_id"))
-    return baskets.groupBy("campaign_name").agg(money_sum(F.col("total")).alias("revenue"))
+               .select(by, "redeemed_transaction_id").distinct().join(t, "redeemed_transaction_id"))
+    return baskets.groupBy(by).agg(money_sum(F.col("total")).alias("revenue"))
 
 
 def _ns_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -35,17 +49,18 @@ def _ns_join(left: DataFrame, right: DataFrame, key: str, how: str = "left") ->
 
 # ---------------------------------------------------------------- A25
 
-def campaign_funnel(m: Model) -> DataFrame:
+def campaign_funnel(m: Model, by: str = "campaign_name") -> DataFrame:
     """Issued, redeemed, expired and voided coupons, redeemers, redemption
-    rate and redeemed-basket revenue by campaign."""
-    c = coupons_with_campaign(m)
+    rate and redeemed-basket revenue by campaign, or by ``tier``,
+    ``issued_month`` or a coupon column such as ``discount_type``."""
+    c = _coupons_by(m, by)
     red = F.col("status") == "redeemed"
-    a = c.groupBy("campaign_name").agg(
+    a = c.groupBy(by).agg(
         F.count(F.lit(1)).alias("issued"), F.count_if(red).alias("redeemed"),
         F.count_if(F.col("status") == "expired").alias("expired"), F.count_if(F.col("status") == "voided").alias("voided"),
         F.count_distinct(F.when(red, F.col("member_id"))).alias("redeemers"))
-    j = _ns_join(a, _campaign_revenue(m, c), "campaign_name")
-    return j.select("campaign_name", "issued", "redeemed", "expired", "voided", "redeemers",
+    j = _ns_join(a, _campaign_revenue(m, c, by), by)
+    return j.select(by, "issued", "redeemed", "expired", "voided", "redeemers",
                     pct(F.col("redeemed"), F.col("issued")).alias("redemption_pct"),
                     money_or_zero(F.col("revenue")).alias("revenue"))
 
@@ -141,10 +156,11 @@ FROM a, mb
 
 # ---------------------------------------------------------------- A28
 
-def time_to_redemption(m: Model) -> DataFrame:
-    """Mean days from issue to redemption, and late redemptions, by campaign."""
-    c = coupons_with_campaign(m).where((F.col("status") == "redeemed") & F.col("redeemed_date").isNotNull())
-    return c.groupBy("campaign_name").agg(
+def time_to_redemption(m: Model, by: str = "campaign_name") -> DataFrame:
+    """Mean days from issue to redemption, and late redemptions, by campaign or
+    another column that ``campaign_funnel`` takes."""
+    c = _coupons_by(m, by).where((F.col("status") == "redeemed") & F.col("redeemed_date").isNotNull())
+    return c.groupBy(by).agg(
         F.count(F.lit(1)).alias("redeemed"), F.avg(F.datediff("redeemed_date", "issued_date")).alias("avg_days"),
         F.count_if(F.col("redeemed_date") > F.col("expiry_date")).alias("late_redemptions"))
 
@@ -159,14 +175,15 @@ WHERE c.status = 'redeemed' AND c.redeemed_date IS NOT NULL GROUP BY r.campaign_
 
 # ---------------------------------------------------------------- A29
 
-def redemption_attribution(m: Model) -> DataFrame:
-    """Redemptions by the line categories of the redeeming basket; a coupon
-    counts once per distinct category in its basket."""
-    cats = m.items.select(F.col("transaction_id").alias("redeemed_transaction_id"), "category").distinct()
+def redemption_attribution(m: Model, by: str = "category") -> DataFrame:
+    """Redemptions by the line categories (or another line column, such as
+    ``sku``) of the redeeming basket; a coupon counts once per distinct value
+    in its basket."""
+    cats = m.items.select(F.col("transaction_id").alias("redeemed_transaction_id"), by).distinct()
     red = (m.coupons.where((F.col("status") == "redeemed") & F.col("redeemed_transaction_id").isNotNull())
            .select("coupon_id", "redeemed_transaction_id"))
     j = red.join(cats, "redeemed_transaction_id", "inner")
-    return j.groupBy("category").agg(F.count(F.lit(1)).alias("redemptions"),
+    return j.groupBy(by).agg(F.count(F.lit(1)).alias("redemptions"),
                                      F.count_distinct("redeemed_transaction_id").alias("baskets"))
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loyalspark.functions.columns import is_purchase, money_or_zero, money_sum, pct, ratio, year_month
+from loyalspark.functions.columns import is_purchase, money_or_zero, money_sum, pct, ratio
 from loyalspark.operators import views
 from loyalspark.sources.model import Model
 from loyalspark.sources.schemas import SUM_MONEY
@@ -74,20 +74,20 @@ FROM r
 
 # ---------------------------------------------------------------- A20
 
-def buyer_penetration(m: Model) -> DataFrame:
-    """Distinct buyers per line category, share of all members, units and
+def buyer_penetration(m: Model, by: str = "category") -> DataFrame:
+    """Distinct buyers per line category (or another line column), share of all members, units and
     revenue per buyer and the unit return rate with a flag above 10%."""
     t = m.transactions.select("transaction_id", "member_id")
     lines = m.items.join(t, "transaction_id", "inner")
     ret = F.col("is_return")
     q = F.col("quantity").cast("long")
-    a = lines.groupBy("category").agg(
+    a = lines.groupBy(by).agg(
         F.count_distinct(F.when(~ret, F.col("member_id"))).alias("buyers"),
         F.sum(F.when(~ret, q)).alias("sold"), F.sum(F.when(ret, q)).alias("returned"),
         money_sum(F.when(~ret, F.col("line_total"))).alias("rev"))
     j = a.withColumn("all_members", m.members.agg(F.count(F.lit(1))).scalar())
     rp = pct(F.coalesce(F.col("returned"), F.lit(0)), F.col("sold"))
-    return j.select("category", "buyers", pct(F.col("buyers"), F.col("all_members")).alias("penetration_pct"),
+    return j.select(by, "buyers", pct(F.col("buyers"), F.col("all_members")).alias("penetration_pct"),
                     ratio(F.coalesce(F.col("sold"), F.lit(0)), F.col("buyers")).alias("units_per_buyer"),
                     ratio(money_or_zero(F.col("rev")), F.col("buyers")).alias("revenue_per_buyer"),
                     rp.alias("return_pct"), (rp > 10).alias("high_return"))
@@ -134,27 +134,37 @@ FROM l GROUP BY GROUPING SETS ((category), ())
 
 # ---------------------------------------------------------------- A15
 
-def monthly_category_revenue(m: Model) -> DataFrame:
-    """Non-return line revenue of purchases by line category and month, on a
-    gap-free month calendar from the first to the last month (gaps are 0)."""
-    p = _purchase_ids(m).select("transaction_id", F.trunc("transaction_date", "month").alias("mstart"))
-    lines = m.items.where(~F.col("is_return")).select("transaction_id", "category", "line_total").join(p, "transaction_id", "inner")
-    monthly = lines.groupBy("category", "mstart").agg(money_sum(F.col("line_total")).alias("revenue"))
-    first, last = monthly.agg(F.min("mstart")).scalar(), monthly.agg(F.max("mstart")).scalar()
-    grid = (monthly.select("category").distinct()
-            .select("category", F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("mstart")))
-    mo = monthly.select(F.col("category").alias("__c"), F.col("mstart").alias("__m"), "revenue")
-    g = grid.join(mo, F.col("category").eqNullSafe(F.col("__c")) & (F.col("mstart") == F.col("__m")), "left")
-    return g.select("category", "mstart", money_or_zero(F.col("revenue")).alias("revenue"))
+# Length of each grain, and how its periods are written.
+GRAINS = {"month": ("1 month", "yyyy-MM"), "quarter": ("3 months", "yyyy-'Q'q"), "year": ("1 year", "yyyy")}
 
 
-def period_change(m: Model) -> DataFrame:
-    """Monthly purchase revenue per category with the change on the prior month."""
-    mc = monthly_category_revenue(m)
-    w = Window.partitionBy("category").orderBy("mstart")
+def revenue_by_period(m: Model, by: str = "category", grain: str = "month") -> DataFrame:
+    """Non-return line revenue of purchases by period and ``by``, a column of
+    the lines or of the transactions (``store_id``, ``channel``), on a gap-free
+    calendar from the first to the last period (gaps are 0)."""
+    of_line = by in m.items.columns
+    p = m.transactions_where(is_purchase()).select("transaction_id", F.trunc("transaction_date", grain).alias("mstart"),
+                                                   *([] if of_line else [by]))
+    lines = (m.items.where(~F.col("is_return")).select("transaction_id", "line_total", *([by] if of_line else []))
+             .join(p, "transaction_id", "inner"))
+    monthly = lines.groupBy(by, "mstart").agg(money_sum(F.col("line_total")).alias("revenue"))
+    first, last = monthly.agg(F.min("mstart")).scalar(), monthly.agg(F.max("mstart")).scalar()
+    grid = (monthly.select(by).distinct()
+            .select(by, F.explode(F.sequence(first, last, F.expr(f"interval {GRAINS[grain][0]}"))).alias("mstart")))
+    mo = monthly.select(F.col(by).alias("__c"), F.col("mstart").alias("__m"), "revenue")
+    g = grid.join(mo, F.col(by).eqNullSafe(F.col("__c")) & (F.col("mstart") == F.col("__m")), "left")
+    return g.select(by, "mstart", money_or_zero(F.col("revenue")).alias("revenue"))
+
+
+def period_change(m: Model, by: str = "category", grain: str = "month") -> DataFrame:
+    """Purchase revenue per category and month with the change on the prior
+    month; ``by`` and ``grain`` (month, quarter, year) as in
+    ``revenue_by_period``."""
+    mc = revenue_by_period(m, by, grain)
+    w = Window.partitionBy(by).orderBy("mstart")
     prior = F.lag("revenue").over(w)
     r = mc.withColumn("prior_revenue", prior)
-    return r.select("category", year_month(F.col("mstart")).alias("month"), "revenue", "prior_revenue",
+    return r.select(by, F.date_format("mstart", GRAINS[grain][1]).alias(grain), "revenue", "prior_revenue",
                     pct(F.col("revenue") - F.col("prior_revenue"), F.col("prior_revenue")).alias("change_pct"))
 
 
@@ -178,16 +188,17 @@ FROM mc WINDOW w AS (PARTITION BY category ORDER BY ms)
 
 # ---------------------------------------------------------------- A22
 
-def declining_streaks(m: Model, periods: int = 3) -> DataFrame:
+def declining_streaks(m: Model, periods: int = 3, by: str = "category", grain: str = "month") -> DataFrame:
     """(category, month) where revenue fell below the prior month in each of
-    the last ``periods`` months ending there."""
-    mc = monthly_category_revenue(m)
-    w = Window.partitionBy("category").orderBy("mstart")
+    the last ``periods`` months ending there; ``by`` and ``grain`` as in
+    ``revenue_by_period``."""
+    mc = revenue_by_period(m, by, grain)
+    w = Window.partitionBy(by).orderBy("mstart")
     fell = F.coalesce(F.col("revenue") < F.lag("revenue").over(w), F.lit(False)).cast("int")
     r = mc.withColumn("fell", fell)
     run = F.sum("fell").over(w.rowsBetween(-(periods - 1), 0))
     return (r.withColumn("run", run).where(F.col("run") == periods)
-            .select("category", year_month(F.col("mstart")).alias("month"), "revenue"))
+            .select(by, F.date_format("mstart", GRAINS[grain][1]).alias(grain), "revenue"))
 
 
 DECLINING_STREAKS_SQL = _MONTHLY_CATEGORY_SQL + """,
@@ -199,15 +210,15 @@ SELECT category, strftime(ms, '%Y-%m') "month", revenue FROM r WHERE run = 3
 
 # ---------------------------------------------------------------- A23
 
-def basket_profile(m: Model) -> DataFrame:
+def basket_profile(m: Model, by: str = "category") -> DataFrame:
     """Mean line count and header total of purchase baskets containing each
-    line category."""
-    items = m.items.select("transaction_id", "category")
+    line category (or value of another line column)."""
+    items = m.items.select("transaction_id", by)
     baskets = (items.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("lines"))
                .join(_purchase_ids(m).select("transaction_id", "total"), "transaction_id", "inner"))
-    cats = items.select("transaction_id", "category").distinct()
+    cats = items.select("transaction_id", by).distinct()
     j = cats.join(baskets, "transaction_id", "inner")
-    return j.groupBy("category").agg(F.count(F.lit(1)).alias("baskets"), F.avg("lines").alias("avg_lines"),
+    return j.groupBy(by).agg(F.count(F.lit(1)).alias("baskets"), F.avg("lines").alias("avg_lines"),
                                      F.avg("total").cast("double").alias("avg_value"))
 
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loyalspark.functions.columns import DEFAULT_AS_OF, as_date, pct
+from loyalspark.functions.columns import DEFAULT_AS_OF, as_date, pct, within
 from loyalspark.operators import views
 from loyalspark.sources.model import Model
 
@@ -52,15 +52,18 @@ ORDER BY total DESC, csr_id LIMIT 20
 
 # ---------------------------------------------------------------- A31
 
-def service_mix(m: Model, exception_types=("tier_override", "status_change")) -> DataFrame:
-    """Activity counts and share by type within each department, with the
-    count of activities whose type is in ``exception_types``."""
-    a = m.activities.join(m.csr.select("csr_id", "department"), "csr_id", "left")
-    g = a.groupBy("department", "activity_type").agg(
+def service_mix(m: Model, exception_types=("tier_override", "status_change"), by: str = "department",
+                start=None, end=None) -> DataFrame:
+    """Activity counts and share by type within each department (or another
+    column of the representatives), with the count of activities whose type is
+    in ``exception_types``; from ``start`` to ``end`` where given."""
+    a = m.activities.where(within(F.col("activity_date"), start, end))
+    a = a.join(m.csr.select(*dict.fromkeys(["csr_id", by])), "csr_id", "left")
+    g = a.groupBy(by, "activity_type").agg(
         F.count(F.lit(1)).alias("activities"),
         F.count_if(F.col("activity_type").isin(list(exception_types))).alias("exceptions"))
-    share = pct(F.col("activities"), F.sum("activities").over(Window.partitionBy("department")))
-    return g.select("department", "activity_type", "activities", share.alias("pct"), "exceptions")
+    share = pct(F.col("activities"), F.sum("activities").over(Window.partitionBy(by)))
+    return g.select(by, "activity_type", "activities", share.alias("pct"), "exceptions")
 
 
 SERVICE_MIX_SQL = """
@@ -74,9 +77,10 @@ FROM a LEFT JOIN csr c USING (csr_id) GROUP BY c.department, a.activity_type
 
 # ---------------------------------------------------------------- A32
 
-def points_adjustments(m: Model) -> DataFrame:
-    """Count, share and mean of manual 'adjust' ledger entries by tier."""
-    p = views.points_activity(m)
+def points_adjustments(m: Model, start=None, end=None) -> DataFrame:
+    """Count, share and mean of manual 'adjust' ledger entries by tier, from
+    ``start`` to ``end`` where given."""
+    p = views.points_activity(m).where(within(F.col("activity_date"), start, end))
     adj = F.col("activity_type") == "adjust"
     g = p.groupBy("member_tier").agg(F.count_if(adj).alias("adjustments"), F.count(F.lit(1)).alias("n"),
                                      F.avg(F.when(adj, F.col("points_amount"))).alias("avg_adjustment"))

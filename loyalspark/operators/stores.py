@@ -87,17 +87,18 @@ FROM s
 
 # ---------------------------------------------------------------- A14
 
-def channel_mix(m: Model) -> DataFrame:
+def channel_mix(m: Model, by: str = "region") -> DataFrame:
     """Revenue share, transaction share and return rate per channel within
-    each region (transactions at known stores)."""
-    st = m.stores.select("store_id", "region")
+    each region or value of another store column (transactions at known
+    stores)."""
+    st = m.stores.select(*dict.fromkeys(["store_id", by]))
     t = m.transactions_where(F.col("store_id").isNotNull()).join(st, "store_id", "inner")
-    a = t.groupBy("region", "channel").agg(
+    a = t.groupBy(by, "channel").agg(
         money_sum(F.when(is_purchase(), F.col("total"))).alias("rev"),
         F.count(F.lit(1)).alias("n"), F.count_if(is_purchase()).alias("np"), F.count_if(is_return()).alias("nr"))
-    w = Window.partitionBy("region")
+    w = Window.partitionBy(by)
     revenue = money_or_zero(F.col("rev"))
-    return a.select("region", "channel", revenue.alias("revenue"),
+    return a.select(by, "channel", revenue.alias("revenue"),
                     pct(revenue, F.sum(revenue).over(w)).alias("revenue_share_pct"),
                     pct(F.col("n"), F.sum("n").over(w)).alias("txn_share_pct"),
                     pct(F.col("nr"), F.col("np")).alias("return_rate_pct"))
@@ -147,10 +148,12 @@ FROM g GROUP BY day_group
 
 # ---------------------------------------------------------------- A17
 
-def transaction_trend(m: Model, high_value: float = 100) -> DataFrame:
+def transaction_trend(m: Model, high_value: float = 100, grain: str = "day") -> DataFrame:
     """Daily transaction count, value (returns negative), mean and count of
-    transactions above ``high_value``."""
-    a = m.transactions.groupBy("transaction_date").agg(
+    transactions above ``high_value``. With a ``grain`` of week, month, quarter
+    or year, ``transaction_date`` is the first day of the period."""
+    day = F.col("transaction_date") if grain == "day" else F.trunc("transaction_date", grain)
+    a = m.transactions.groupBy(day.alias("transaction_date")).agg(
         F.count(F.lit(1)).alias("transactions"), money_sum(F.col("total")).alias("value"),
         F.count_if(F.col("total") > F.lit(high_value)).alias("high_value_count"))
     return a.select("transaction_date", "transactions", "value",
