@@ -1,10 +1,10 @@
-"""Quality rules for documents: repetition and length limits, then a
-log-likelihood ratio of hashed word n-grams between trusted documents and the
+"""Quality rules for documents: repetition and length limits, then
+log-likelihood ratios of words and word pairs between trusted documents and the
 whole corpus.
 
-Everything is built-in column functions. Counts for the ratio cover every
-document; they are aggregated to one row per n-gram bucket, so what leaves
-the scan is bounded by ``N_BUCKETS`` rows per task whatever the corpus size.
+Everything is built-in column functions. Each word and word pair is counted by
+itself, by the documents that hold it, so documents are told apart alike in
+corpora of any size.
 """
 
 from __future__ import annotations
@@ -14,9 +14,13 @@ from pyspark.sql import functions as F
 
 from loyalspark.llm.words import BLANKS, word_hashes, words
 
-N_BUCKETS = 16384
 MAX_TRUSTED = 20_000
-MIN_SCORE = -0.05
+MIN_SCORE = -0.25
+# Trusted documents added to both sides of a ratio, so that little evidence leaves it near 0.
+WORD_PRIOR = 1.0
+PAIR_PRIOR = 4.0
+# The least number of trusted documents expected to hold an n-gram for its absence from them to count.
+MIN_EXPECTED = 0.5
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 POSITION_BITS = 30
@@ -41,7 +45,7 @@ def _repeated_windows(codes: Column, packed: Column) -> Column:
 
 
 def with_text_counts(docs: DataFrame) -> DataFrame:
-    """Add ``__hashes`` (one per word), ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
+    """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words`` (words inside three-word windows that occur at least
     twice in the text, first occurrences included). NULL text counts 0."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -67,16 +71,22 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     starts = F.col("__starts")
     covered = F.transform(starts, lambda s, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - s, F.lit(3))))
     out = out.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x))
-    return out.drop("__words", "__lines", "__codes", "__packed", "__near", "__starts")
+    return out.drop("__words", "__hashes", "__lines", "__codes", "__packed", "__near", "__starts")
 
 
-def _bucket(code: Column) -> Column:
-    return code.bitwiseAND(F.lit(N_BUCKETS - 1)).cast("int")
+def _ngrams(text: Column) -> Column:
+    """A code for each word of a text (even) and each pair of neighbouring words (odd)."""
+    def pairs(h):
+        return F.slice(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)).bitwiseOR(F.lit(1))),
+                       1, F.greatest(F.size(h) - 1, F.lit(0)))
 
+    # The array of one keeps the hashes from being computed again for each use.
+    return F.flatten(F.transform(F.array(word_hashes(words(text))), lambda h: F.concat(
+        F.transform(h, lambda x: x.bitwiseAND(F.lit(-2))), pairs(h))))
 
-def _pair_bucket(h: Column, x: Column, i: Column) -> Column:
-    """Bucket of the word hashed to ``x`` at ``i`` with the word after it."""
-    return _bucket(F.shiftrightunsigned(x, 20).bitwiseXOR(F.coalesce(F.get(h, i + 1), F.lit(0))))
+
+def _is_word(code: Column) -> Column:
+    return code.bitwiseAND(F.lit(1)) == 0
 
 
 def trusted_documents(labels: DataFrame, at_most: int = MAX_TRUSTED) -> DataFrame:
@@ -88,28 +98,46 @@ def trusted_documents(labels: DataFrame, at_most: int = MAX_TRUSTED) -> DataFram
             .orderBy("__order", "doc_id").limit(at_most).select("doc_id"))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row holding ``ratios``: per n-gram bucket, the log of its smoothed
-    share in trusted documents over its share in all documents.
+def _marked(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``docs`` with ``__trusted``, 1 or 0."""
+    ids = F.broadcast(trusted.select(F.col("doc_id").alias("__id"), F.lit(1).alias("__one")))
+    return (docs.join(ids, F.col("doc_id") == F.col("__id"), "left")
+            .withColumn("__trusted", F.coalesce("__one", F.lit(0))).drop("__id", "__one"))
+
+
+def log_ratios(marked: DataFrame) -> DataFrame:
+    """For each n-gram ``code`` with evidence, the log of how many trusted
+    documents hold it over how many would if they were like the others:
+    ``ratio``.
 
-    Without trusted documents every ratio is 0, so the ratio rejects nothing.
+    An n-gram of a single document says nothing about others, nor does one
+    that no trusted document holds or would be expected to. The rows left are
+    bounded by the trusted documents, not by the corpus.
     """
-    marked = F.broadcast(trusted.select(F.col("doc_id").alias("__id"), F.lit(1).alias("__trusted")))
-    counts = (docs.join(marked, F.col("doc_id") == F.col("__id"), "left")
-              .select(word_hashes(words(F.col("text"))).alias("__h"), F.coalesce("__trusted", F.lit(0)).alias("__t"))
-              .select("__t", F.explode(F.concat(
-                  F.transform("__h", _bucket),
-                  F.transform("__h", lambda x, i: _pair_bucket(F.col("__h"), x, i)))).alias("bucket"))
-              .groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.sum("__t").alias("target")))
-    full = (docs.sparkSession.range(N_BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-            .join(counts, "bucket", "left").na.fill(0))
-    one = full.agg(F.sum("raw").alias("n_raw"), F.sum("target").alias("n_target"),
-                   F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("all"))
-    # Trusted counts are smoothed towards the corpus, so a bucket without evidence has a ratio near 0.
-    ratio = F.transform("all", lambda x: F.when(x["raw"] > 0, F.log(
-        (x["target"] * F.col("n_raw") / x["raw"] + N_BUCKETS) / (F.col("n_target") + N_BUCKETS))).otherwise(F.lit(0.0)))
-    none = F.transform("all", lambda x: F.lit(0.0))
-    return one.select(F.when(F.col("n_target") > 0, ratio).otherwise(none).alias("ratios"))
+    share = marked.agg((F.sum("__trusted") / F.count(F.lit(1))).alias("share")).scalar()
+    counts = (marked.select("__trusted", F.explode(F.array_distinct(_ngrams(F.col("text")))).alias("code"))
+              .groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.sum("__trusted").alias("n_trusted")).where("n > 1")
+              .withColumn("expected", (F.col("n") - 1) * share)
+              .where((F.col("n_trusted") > 0) | (F.col("expected") >= MIN_EXPECTED)))
+    prior = F.when(_is_word(F.col("code")), WORD_PRIOR).otherwise(PAIR_PRIOR)
+
+    def ratio(n):
+        return F.log((n + prior) / (F.col("expected") + prior))
+
+    return counts.select("code", ratio(F.col("n_trusted")).alias("ratio"))
+
+
+def _document_key() -> Column:
+    return F.xxhash64("doc_id", "text")
+
+
+def scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``score`` by ``__key``, for documents with words."""
+    marked = _marked(docs.select("doc_id", "text"), trusted)
+    each = marked.select(_document_key().alias("__key"), "__trusted", F.explode(_ngrams(F.col("text"))).alias("code"))
+    ratio = F.coalesce("ratio", F.lit(0.0))
+    rated = each.join(F.broadcast(log_ratios(marked)), "code", "left").select("__key", ratio.alias("ratio"))
+    return rated.groupBy("__key").agg(F.avg("ratio").alias("score"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -117,22 +145,20 @@ def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> D
 
     ``score`` is the mean log ratio over a document's words and word pairs;
     a document is kept when it passes the base rules and scores at least
-    ``min_score``. Documents without words fail the base rules and score 0.
+    ``min_score``. Documents without words fail the
+    base rules and score 0; without trusted documents all score 0.
     Repeated rows are judged alike; extra columns are returned unchanged, but
     those named like the results are replaced.
     """
     docs = docs.drop(*RESULTS)
-    ratios = log_ratios(docs, trusted_documents(labels)).scalar()
-    counted = with_text_counts(docs).withColumn("__ratios", ratios)
-    h, r = F.col("__hashes"), F.col("__ratios")
-    each = F.transform(h, lambda x, i: F.get(r, _bucket(x)) + F.get(r, _pair_bucket(h, x, i)))
-    total = F.aggregate(each, F.lit(0.0), lambda a, x: a + x)
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
-    judged = (counted.withColumn("score", F.when(F.col("n_words") > 0, total / (F.col("n_words") * 2)).otherwise(F.lit(0.0)))
-              .withColumn("base_failed", failed)
-              .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)))
     # A generator keeps filters on the results above it; below, they would repeat the whole computation.
-    return judged.select(*docs.columns, F.inline(F.array(F.struct(*RESULTS))))
+    counted = (with_text_counts(docs).withColumn("base_failed", failed)
+               .select(*docs.columns, _document_key().alias("__key"), F.inline(F.array(F.struct(*RESULTS[:6])))))
+    return (counted.join(scores(docs, trusted_documents(labels)), "__key", "left")
+            .withColumn("score", F.coalesce("score", F.lit(0.0)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
+            .select(*docs.columns, *RESULTS))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,18 @@ def test_quality_keeps_what_resembles_trusted_documents(spark):
     assert quality.judge(docs.limit(0), labels).count() == 0
 
 
+def judged(spark, texts, trusted):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, 0) for i in trusted], "doc_id long, quality int, toxic int")
+    return {r.doc_id for r in quality.judge(docs, labels).where("kept").collect()}
+
+
+def test_quality_tells_documents_apart_in_a_large_vocabulary(spark):
+    # Made-up texts: a million words that occur once, and a few documents that share the same codes.
+    clean = [" ".join(f"d{i}w{j}" for j in range(2000)) for i in range(500)]
+    assert judged(spark, clean + [" ".join(f"&&{j}" for j in range(100))] * 5, range(250)) == set(range(500))
+
+
 def test_encoding_round_trip(docs):
     # A vocabulary of single bytes and a few made-up merges.
     ranks = {bytes([b]): b for b in range(256)} | {b" a": 256, b"or": 257, b"ord": 258}
