@@ -4,7 +4,8 @@ whole corpus.
 
 Everything is built-in column functions. Each word and word pair is counted by
 itself, by the documents that hold it, so documents are told apart alike in
-corpora of any size.
+corpora of any size. A document is always judged by the counts of the others:
+trusted documents get no credit for their own words.
 """
 
 from __future__ import annotations
@@ -108,7 +109,8 @@ def _marked(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def log_ratios(marked: DataFrame) -> DataFrame:
     """For each n-gram ``code`` with evidence, the log of how many trusted
     documents hold it over how many would if they were like the others:
-    ``ratio``.
+    ``ratio`` for documents outside the trusted ones and ``own_ratio`` for
+    those among them, both without the document itself.
 
     An n-gram of a single document says nothing about others, nor does one
     that no trusted document holds or would be expected to. The rows left are
@@ -124,7 +126,8 @@ def log_ratios(marked: DataFrame) -> DataFrame:
     def ratio(n):
         return F.log((n + prior) / (F.col("expected") + prior))
 
-    return counts.select("code", ratio(F.col("n_trusted")).alias("ratio"))
+    return counts.select("code", ratio(F.col("n_trusted")).alias("ratio"),
+                         ratio(F.greatest(F.col("n_trusted") - 1, F.lit(0))).alias("own_ratio"))
 
 
 def _document_key() -> Column:
@@ -135,7 +138,7 @@ def scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """``score`` by ``__key``, for documents with words."""
     marked = _marked(docs.select("doc_id", "text"), trusted)
     each = marked.select(_document_key().alias("__key"), "__trusted", F.explode(_ngrams(F.col("text"))).alias("code"))
-    ratio = F.coalesce("ratio", F.lit(0.0))
+    ratio = F.coalesce(F.when(F.col("__trusted") == 1, F.col("own_ratio")).otherwise(F.col("ratio")), F.lit(0.0))
     rated = each.join(F.broadcast(log_ratios(marked)), "code", "left").select("__key", ratio.alias("ratio"))
     return rated.groupBy("__key").agg(F.avg("ratio").alias("score"))
 

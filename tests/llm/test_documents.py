@@ -57,6 +57,13 @@ def test_quality_tells_documents_apart_in_a_large_vocabulary(spark):
     assert judged(spark, clean + [" ".join(f"&&{j}" for j in range(100))] * 5, range(250)) == set(range(500))
 
 
+def test_quality_keeps_clean_documents_unlike_the_trusted_ones(spark):
+    # Made-up texts: one vocabulary for most documents, another for a single one.
+    rng = np.random.default_rng(6)
+    usual = [" ".join(f"word{x}" for x in rng.integers(0, 12, 80)) for _ in range(40)]
+    assert judged(spark, usual + [" ".join(f"mot{x}" for x in range(80))], range(20)) == set(range(41))
+
+
 def test_encoding_round_trip(docs):
     # A vocabulary of single bytes and a few made-up merges.
     ranks = {bytes([b]): b for b in range(256)} | {b" a": 256, b"or": 257, b"ord": 258}
