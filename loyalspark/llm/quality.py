@@ -22,10 +22,14 @@ WORD_PRIOR = 1.0
 PAIR_PRIOR = 4.0
 # The least number of trusted documents expected to hold an n-gram for its absence from them to count.
 MIN_EXPECTED = 0.5
+# Words with a lower log ratio are foreign to trusted documents; a few of them hardly move the mean.
+FOREIGN_RATIO = -2.0
+MAX_FOREIGN_PERCENT = 1
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 POSITION_BITS = 30
-RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score", "kept"]
+RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score",
+           "foreign_percent", "kept"]
 
 
 def _repeated_windows(codes: Column, packed: Column) -> Column:
@@ -135,20 +139,24 @@ def _document_key() -> Column:
 
 
 def scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``score`` by ``__key``, for documents with words."""
+    """``score`` and ``foreign_percent`` by ``__key``, for documents with words."""
     marked = _marked(docs.select("doc_id", "text"), trusted)
     each = marked.select(_document_key().alias("__key"), "__trusted", F.explode(_ngrams(F.col("text"))).alias("code"))
     ratio = F.coalesce(F.when(F.col("__trusted") == 1, F.col("own_ratio")).otherwise(F.col("ratio")), F.lit(0.0))
-    rated = each.join(F.broadcast(log_ratios(marked)), "code", "left").select("__key", ratio.alias("ratio"))
-    return rated.groupBy("__key").agg(F.avg("ratio").alias("score"))
+    rated = each.join(F.broadcast(log_ratios(marked)), "code", "left").select("__key", "code", ratio.alias("ratio"))
+    foreign = F.when(_is_word(F.col("code")), F.when(F.col("ratio") < FOREIGN_RATIO, 100.0).otherwise(0.0))
+    return rated.groupBy("__key").agg(F.avg("ratio").alias("score"), F.avg(foreign).alias("foreign_percent"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` with the text counts, ``base_failed``, ``score`` and ``kept``.
-
-    ``score`` is the mean log ratio over a document's words and word pairs;
-    a document is kept when it passes the base rules and scores at least
-    ``min_score``. Documents without words fail the
+    """``docs`` with the text counts, ``base_failed``, ``score``,
+    ``foreign_percent`` and ``kept``.
+
+    ``score`` is the mean log ratio over a document's words and word pairs,
+    ``foreign_percent`` the share of its words that trusted documents avoid,
+    such as insults in otherwise good prose. A document is kept when it passes
+    the base rules, scores at least ``min_score`` and has at most
+    ``MAX_FOREIGN_PERCENT`` of such words. Documents without words fail the
     base rules and score 0; without trusted documents all score 0.
     Repeated rows are judged alike; extra columns are returned unchanged, but
     those named like the results are replaced.
@@ -160,7 +168,9 @@ def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> D
                .select(*docs.columns, _document_key().alias("__key"), F.inline(F.array(F.struct(*RESULTS[:6])))))
     return (counted.join(scores(docs, trusted_documents(labels)), "__key", "left")
             .withColumn("score", F.coalesce("score", F.lit(0.0)))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score))
+            .withColumn("foreign_percent", F.coalesce("foreign_percent", F.lit(0.0)))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)
+                        & (F.col("foreign_percent") <= MAX_FOREIGN_PERCENT))
             .select(*docs.columns, *RESULTS))
 
 
@@ -169,4 +179,4 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     return judge(docs, labels).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                                      "n_repeat_words", "base_failed", "kept", "score")
+                                      "n_repeat_words", "base_failed", "kept", "score", "foreign_percent")

@@ -64,6 +64,13 @@ def test_quality_keeps_clean_documents_unlike_the_trusted_ones(spark):
     assert judged(spark, usual + [" ".join(f"mot{x}" for x in range(80))], range(20)) == set(range(41))
 
 
+def test_quality_drops_good_prose_with_insults(spark):
+    # Made-up texts: ordinary sentences, some with a made-up insult among a hundred other words.
+    rng = np.random.default_rng(7)
+    texts = [" ".join(f"word{x}" for x in rng.integers(0, 50, 98)) for _ in range(100)]
+    assert judged(spark, [t + " insult insult" * (i >= 50) for i, t in enumerate(texts)], range(40)) == set(range(50))
+
+
 def test_encoding_round_trip(docs):
     # A vocabulary of single bytes and a few made-up merges.
     ranks = {bytes([b]): b for b in range(256)} | {b" a": 256, b"or": 257, b"ord": 258}
