@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 ROLES = ["system", "user", "assistant"]
 STATES = [(r, first) for r in ROLES for first in (True, False)]
 BLOCK_PARTS = 64
+MAX_TIES = 64
+NO_PART = -(1 << 63)  # sorts before every part
 
 # Words that mark a speaker, by role.
 SPEAKERS = {"system": ["system", "instructions", "setup"],
@@ -182,39 +184,61 @@ def _lines(parts: list[str]) -> tuple[list[str], list[int]]:
     return [x for c in cut for x in c], [i for i, c in enumerate(cut) for _ in c]
 
 
+def _placed(parts: DataFrame) -> DataFrame:
+    """Add ``start`` and ``piece``, which name and order the blocks.
+
+    A block is 64 part numbers. Where one of them has more than ``MAX_TIES``
+    texts, each part number is a block, and those texts are dealt by their hash
+    to pieces of about ``MAX_TIES``, so no block grows with the number of ties.
+    """
+    part = F.col("part")
+    block = F.coalesce(F.try_subtract(part, F.pmod(part, F.lit(BLOCK_PARTS).cast("long"))), F.lit(NO_PART))
+    ties = (parts.groupBy("conv_id", "part").agg(F.ceil(F.count(F.lit(1)) / MAX_TIES).alias("n")).where("n > 1")
+            .groupBy(F.col("conv_id").alias("__conv"), block.alias("__block"))
+            .agg(F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("__pieces")))
+    share = F.shiftrightunsigned(F.xxhash64("text"), 33) / F.lit(float(1 << 31))
+    return (parts.join(F.broadcast(ties), F.col("conv_id").eqNullSafe(F.col("__conv")) & (block == F.col("__block")), "left")
+            .select("conv_id", "part", "text",
+                    F.when(F.col("__pieces").isNull(), block).otherwise(part).alias("start"),
+                    F.coalesce(F.floor(share * F.try_element_at("__pieces", part)), F.lit(0)).alias("piece")))
+
+
 def recover_turns(transcripts: DataFrame, model: RoleModel | None = None) -> DataFrame:
     """Turns of ``transcripts`` (``conv_id``, ``part``, ``text``).
 
     A transcript is one text or several parts in order, each of any number of
-    lines. Returns ``conv_id``, ``part`` (where the turn begins), ``turn``
-    (its number among the turns that begin in the same block of 64 parts),
+    lines. Returns ``conv_id``, ``part`` (where the turn begins), ``piece`` (0,
+    unless very many texts share the part), ``turn`` (its number among the
+    turns that begin in the same block of 64 parts or the same piece),
     ``role``, ``text`` without its marker, ``continued`` (the turn began in the
-    block before) and ``rendered``, the turn in canonical form.
+    block before) and ``rendered``, the turn in canonical form. Sorted by
+    ``part``, ``piece`` and ``turn``, a conversation is in order.
 
-    Of parts with the same ``conv_id`` and ``part`` the least text counts, so
-    repeated rows change nothing. A NULL ``conv_id`` is a conversation of its
-    own, a NULL ``part`` comes first, NULL text is empty. Turns without text
-    are left out. Other columns are ignored.
+    Exact repeats of a row count once. Different texts with the same ``conv_id``
+    and ``part`` all stay, in the order of their text within a piece. Rows with
+    a NULL ``conv_id`` are one conversation, those with a NULL ``part`` come
+    first, NULL text is empty. Turns without text are left out. Other columns
+    are ignored.
     """
     spark = transcripts.sparkSession
     shared = spark.sparkContext.broadcast(model or RoleModel())
-    parts = (transcripts.select("conv_id", F.coalesce(F.col("part"), F.lit(0)).cast("long").alias("part"), "text")
-             .groupBy("conv_id", "part").agg(F.min("text").alias("text")))
-    blocks = (parts.groupBy("conv_id", F.floor(F.col("part") / BLOCK_PARTS).alias("block"))
-              .agg(F.sort_array(F.collect_list(F.struct("part", F.coalesce("text", F.lit("")).alias("text")))).alias("parts")))
+    parts = (transcripts.select("conv_id", F.coalesce(F.col("part").cast("long"), F.lit(NO_PART)).alias("part"),
+                                F.coalesce("text", F.lit("")).alias("text")).distinct())
+    blocks = (_placed(parts).groupBy("conv_id", F.struct("start", "piece").alias("block"))
+              .agg(F.sort_array(F.collect_list(F.struct("part", "text"))).alias("parts")))
     first = blocks.groupBy("conv_id").agg(F.min("block").alias("first"), F.max("block").alias("last")).where("first < last")
     long = (blocks.alias("b").join(first.alias("f"), F.col("b.conv_id").eqNullSafe(F.col("f.conv_id")))
-            .select("b.conv_id", "block", (F.col("block") == F.col("first")).alias("opens"), F.col("parts.text").alias("texts")))
+            .select("b.conv_id", "block.start", "block.piece", (F.col("block") == F.col("first")).alias("opens"), F.col("parts.text").alias("texts")))
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             best = [shared.value.between(_lines(t)[0], o).ravel() for t, o in zip(
                 b.column("texts").to_pylist(), b.column("opens").to_pylist())]
-            yield pa.record_batch([b.column("conv_id"), b.column("block"), pa.array(best, pa.list_(pa.float64()))],
-                                  ["conv_id", "block", "best"])
+            yield pa.record_batch([b.column("conv_id"), b.column("start"), b.column("piece"),
+                                   pa.array(best, pa.list_(pa.float64()))], ["conv_id", "start", "piece", "best"])
 
     def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block")
+        rows = rows.sort_values(["start", "piece"])
         scores, back = np.zeros(len(STATES)), []
         for best in rows["best"]:
             via = scores[:, None] + np.reshape(best, (len(STATES), -1))
@@ -224,18 +248,21 @@ def recover_turns(transcripts: DataFrame, model: RoleModel | None = None) -> Dat
         for b in back[:0:-1]:
             last.append(int(b[last[-1]]))
         last = last[::-1]
-        return pd.DataFrame({"conv_id": rows["conv_id"], "block": rows["block"], "before": [-1, *last[:-1]], "last": last})
+        return pd.DataFrame({"conv_id": rows["conv_id"], "start": rows["start"], "piece": rows["piece"],
+                             "before": [-1, *last[:-1]], "last": last})
 
-    ends = (long.mapInArrow(sum_up, "conv_id long, block long, best array<double>").groupBy("conv_id")
-            .applyInPandas(meet, "conv_id long, block long, before int, last int"))
+    ends = (long.mapInArrow(sum_up, "conv_id long, start long, piece long, best array<double>").groupBy("conv_id")
+            .applyInPandas(meet, "conv_id long, start long, piece long, before int, last int"))
     known = (blocks.alias("b").join(ends.alias("e"), F.col("b.conv_id").eqNullSafe(F.col("e.conv_id"))
-                                    & (F.col("b.block") == F.col("e.block")), "left")
-             .select("b.conv_id", "parts", "before", "last"))
+                                    & (F.col("b.block.start") == F.col("e.start"))
+                                    & (F.col("b.block.piece") == F.col("e.piece")), "left")
+             .select("b.conv_id", "b.block.piece", "parts", "before", "last"))
 
     def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
-            for conv, parts_, before, last in zip(*(b.column(c).to_pylist() for c in ("conv_id", "parts", "before", "last"))):
+            for conv, piece, parts_, before, last in zip(*(b.column(c).to_pylist() for c in (
+                    "conv_id", "piece", "parts", "before", "last"))):
                 lines, of = _lines([p["text"] for p in parts_])
                 states = shared.value.decode(lines, None if before in (None, -1) else before, last)
                 begun: list[list] = []
@@ -247,11 +274,11 @@ def recover_turns(transcripts: DataFrame, model: RoleModel | None = None) -> Dat
                     else:
                         begun[-1][2].append(line)
                 said = [(p, r, t, c) for p, r, x, c in begun if (t := "\n".join(x).strip())]
-                rows += [(conv, p, n, r, t, c, f"<|{r}|>\n{t}\n<|end|>\n") for n, (p, r, t, c) in enumerate(said)]
-            columns = list(zip(*rows)) or [()] * 7
+                rows += [(conv, None if p == NO_PART else p, piece, n, r, t, c, f"<|{r}|>\n{t}\n<|end|>\n") for n, (p, r, t, c) in enumerate(said)]
+            columns = list(zip(*rows)) or [()] * 8
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, (
-                pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.string()))],
-                ["conv_id", "part", "turn", "role", "text", "continued", "rendered"])
+                pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.bool_(), pa.string()))],
+                ["conv_id", "part", "piece", "turn", "role", "text", "continued", "rendered"])
 
-    return known.mapInArrow(turns, "conv_id long, part long, turn int, role string, text string, continued boolean, "
-                                   "rendered string")
+    return known.mapInArrow(turns, "conv_id long, part long, piece long, turn int, role string, text string, "
+                                   "continued boolean, rendered string")

@@ -151,6 +151,19 @@ def test_long_transcripts_decode_as_whole_ones(spark, monkeypatch):
     assert [r for _, r, _ in blocks] == ["user", "assistant"] * 150
 
 
+def test_different_messages_of_one_part_all_stay(spark):
+    # Made-up chat: repeats, missing numbers, and one part with far more texts than a block holds.
+    rows = [(1, 0, "User: a"), (1, 0, "User: b"), (1, 0, "User: b"), (1, None, "User: c"), (1, None, "User: d"),
+            (None, 3, "User: e"), (None, 3, "User: f"), (2, 4, "User: before"), (2, 6, "User: after")]
+    rows += [(2, 5, f"User: m{i}") for i in range(500)]
+    turns = transcripts.recover_turns(spark.createDataFrame(rows, "conv_id long, part long, text string"))
+    got = [(r.conv_id, r.part, r.text) for r in turns.orderBy("conv_id", "part", "piece", "turn").collect()]
+    assert got[:6] == [(None, 3, "e"), (None, 3, "f"), (1, None, "c"), (1, None, "d"), (1, 0, "a"), (1, 0, "b")]
+    assert (got[6], got[-1]) == ((2, 4, "before"), (2, 6, "after"))
+    assert sorted(t for _, _, t in got[7:-1]) == sorted(f"m{i}" for i in range(500))
+    assert turns.agg(F.max("piece")).first()[0] == 7
+
+
 def test_personal_data_report_counts_and_digests(spark, tmp_path):
     # Made-up personal data.
     text = "Write to me@example.org or a.b@example.net from 10.0.0.7 now"
