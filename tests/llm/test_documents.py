@@ -99,6 +99,16 @@ def test_licence_notices(spark):
     assert licenses.find_licenses(docs.limit(0)).count() == 0
 
 
+def test_licence_notices_within_longer_lines(spark):
+    # Made-up lines.
+    long = ("The quick fox ran home. Released under the MIT License. Then it slept until the next morning came, and "
+            "This work is licensed under the GNU General Public License, version 2. That was all there is to say.")
+    docs = spark.createDataFrame([(1, "All rights reserved."), (2, long), (3, "Copyright 2020 Someone. All rights reserved."),
+                                  (4, "All the rights were given to them under the old law of the land.")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs).collect()) == [
+        (1, "All-rights-reserved"), (2, "GPL-2.0"), (2, "MIT"), (3, "All-rights-reserved")]
+
+
 def test_personal_data_patterns():
     # Made-up addresses and numbers.
     text = "a@b@c.org 1.2.3.400 1.2.3.4.5 4111 1111-1111 1111 4111111111111112 +1 (555) 010-9999 +12"
