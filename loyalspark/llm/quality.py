@@ -1,11 +1,12 @@
-"""Quality rules for documents: repetition and length limits, then
-log-likelihood ratios of words and word pairs between trusted documents and the
-whole corpus.
-
-Everything is built-in column functions. Each word and word pair is counted by
-itself, by the documents that hold it, so documents are told apart alike in
-corpora of any size. A document is always judged by the counts of the others:
-trusted documents get no credit for their own words.
+"""Quality rules for documents: repetition and length limits, then the
+log-likelihood ratio of hashed words between trusted documents and the whole
+corpus.
+
+Everything is built-in column functions. Words are counted in a fixed number of
+buckets by the documents that hold them, so what leaves a task is bounded
+whatever the corpus, and a document finds the ratios of its words within its own
+row. A document is always judged by the counts of the others: trusted documents
+get no credit for their own words.
 """
 
 from __future__ import annotations
@@ -15,19 +16,21 @@ from pyspark.sql import functions as F
 
 from loyalspark.llm.words import BLANKS, word_hashes, words
 
+BUCKET_BITS = 20
 MAX_TRUSTED = 20_000
 MIN_SCORE = -0.25
 # Trusted documents added to both sides of a ratio, so that little evidence leaves it near 0.
-WORD_PRIOR = 1.0
-PAIR_PRIOR = 4.0
-# The least number of trusted documents expected to hold an n-gram for its absence from them to count.
-MIN_EXPECTED = 0.5
+PRIOR = 1.0
 # Words with a lower log ratio are foreign to trusted documents; a few of them hardly move the mean.
 FOREIGN_RATIO = -2.0
-MAX_FOREIGN_PERCENT = 1
+MIN_FOREIGN = 2
+MAX_FOREIGN_PERCENT = 0.75
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 POSITION_BITS = 30
+# Ratios are whole thousandths, two of them packed in one number beside their bucket.
+UNIT = 1000
+ZERO = 1 << 15
 RESULTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "score",
            "foreign_percent", "kept"]
 
@@ -52,7 +55,8 @@ def _repeated_windows(codes: Column, packed: Column) -> Column:
 def with_text_counts(docs: DataFrame) -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and
     ``n_repeat_words`` (words inside three-word windows that occur at least
-    twice in the text, first occurrences included). NULL text counts 0."""
+    twice in the text, first occurrences included), and ``__hashes``, those of
+    its words. NULL text counts 0."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda s: F.btrim(s, F.lit(BLANKS)) != "")
     out = (docs.withColumn("__words", words(F.col("text")))
@@ -76,22 +80,7 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
     starts = F.col("__starts")
     covered = F.transform(starts, lambda s, i: F.least(F.lit(3), F.coalesce(F.get(starts, i + 1) - s, F.lit(3))))
     out = out.withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x))
-    return out.drop("__words", "__hashes", "__lines", "__codes", "__packed", "__near", "__starts")
-
-
-def _ngrams(text: Column) -> Column:
-    """A code for each word of a text (even) and each pair of neighbouring words (odd)."""
-    def pairs(h):
-        return F.slice(F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1)).bitwiseOR(F.lit(1))),
-                       1, F.greatest(F.size(h) - 1, F.lit(0)))
-
-    # The array of one keeps the hashes from being computed again for each use.
-    return F.flatten(F.transform(F.array(word_hashes(words(text))), lambda h: F.concat(
-        F.transform(h, lambda x: x.bitwiseAND(F.lit(-2))), pairs(h))))
-
-
-def _is_word(code: Column) -> Column:
-    return code.bitwiseAND(F.lit(1)) == 0
+    return out.drop("__words", "__lines", "__codes", "__packed", "__near", "__starts")
 
 
 def trusted_documents(labels: DataFrame, at_most: int = MAX_TRUSTED) -> DataFrame:
@@ -110,68 +99,62 @@ def _marked(docs: DataFrame, trusted: DataFrame) -> DataFrame:
             .withColumn("__trusted", F.coalesce("__one", F.lit(0))).drop("__id", "__one"))
 
 
-def log_ratios(marked: DataFrame) -> DataFrame:
-    """For each n-gram ``code`` with evidence, the log of how many trusted
-    documents hold it over how many would if they were like the others:
-    ``ratio`` for documents outside the trusted ones and ``own_ratio`` for
-    those among them, both without the document itself.
-
-    An n-gram of a single document says nothing about others, nor does one
-    that no trusted document holds or would be expected to. The rows left are
-    bounded by the trusted documents, not by the corpus.
-    """
-    share = marked.agg((F.sum("__trusted") / F.count(F.lit(1))).alias("share")).scalar()
-    counts = (marked.select("__trusted", F.explode(F.array_distinct(_ngrams(F.col("text")))).alias("code"))
-              .groupBy("code").agg(F.count(F.lit(1)).alias("n"), F.sum("__trusted").alias("n_trusted")).where("n > 1")
-              .withColumn("expected", (F.col("n") - 1) * share)
-              .where((F.col("n_trusted") > 0) | (F.col("expected") >= MIN_EXPECTED)))
-    prior = F.when(_is_word(F.col("code")), WORD_PRIOR).otherwise(PAIR_PRIOR)
-
-    def ratio(n):
-        return F.log((n + prior) / (F.col("expected") + prior))
-
-    return counts.select("code", ratio(F.col("n_trusted")).alias("ratio"),
-                         ratio(F.greatest(F.col("n_trusted") - 1, F.lit(0))).alias("own_ratio"))
+def _bucket(code: Column) -> Column:
+    return F.shiftrightunsigned(code, 64 - BUCKET_BITS).cast("int")
 
 
-def _document_key() -> Column:
-    return F.xxhash64("doc_id", "text")
-
-
-def scores(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``score`` and ``foreign_percent`` by ``__key``, for documents with words."""
-    marked = _marked(docs.select("doc_id", "text"), trusted)
-    each = marked.select(_document_key().alias("__key"), "__trusted", F.explode(_ngrams(F.col("text"))).alias("code"))
-    ratio = F.coalesce(F.when(F.col("__trusted") == 1, F.col("own_ratio")).otherwise(F.col("ratio")), F.lit(0.0))
-    rated = each.join(F.broadcast(log_ratios(marked)), "code", "left").select("__key", "code", ratio.alias("ratio"))
-    foreign = F.when(_is_word(F.col("code")), F.when(F.col("ratio") < FOREIGN_RATIO, 100.0).otherwise(0.0))
-    return rated.groupBy("__key").agg(F.avg("ratio").alias("score"), F.avg(foreign).alias("foreign_percent"))
+def log_ratios(marked: DataFrame) -> DataFrame:
+    """One row with an array that holds, for each bucket of words, the log of
+    how many trusted documents have one over how many would if they were like
+    the others. The lower 16 bits are for the trusted documents themselves, the
+    16 above for all others; both leave the judged document out."""
+    held = F.array_distinct(F.transform(word_hashes(words(F.col("text"))), _bucket))
+    every = marked.sparkSession.range(1 << BUCKET_BITS).select(
+        F.col("id").cast("int").alias("bucket"), F.lit(0).alias("n"), F.lit(0).alias("trusted"))
+    counts = (marked.select(F.explode(held).alias("bucket"), F.lit(1).alias("n"), F.col("__trusted").alias("trusted"))
+              .union(every).groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("trusted").alias("n_trusted")))
+    share = marked.agg(F.coalesce(F.sum("__trusted") / F.count(F.lit(1)), F.lit(0.0))).scalar()
+    expected = F.greatest(F.col("n") - 1, F.lit(0)) * share
+
+    def ratio(n: Column) -> Column:
+        return F.round(F.log((n + PRIOR) / (expected + PRIOR)) * UNIT).cast("long") + ZERO
+
+    packed = (F.shiftleft(F.col("bucket").cast("long"), 32) + F.shiftleft(ratio(F.col("n_trusted")), 16)
+              + ratio(F.greatest(F.col("n_trusted") - 1, F.lit(0))))
+    return counts.agg(F.sort_array(F.collect_list(packed)).alias("ratios"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """``docs`` with the text counts, ``base_failed``, ``score``,
     ``foreign_percent`` and ``kept``.
 
-    ``score`` is the mean log ratio over a document's words and word pairs,
-    ``foreign_percent`` the share of its words that trusted documents avoid,
-    such as insults in otherwise good prose. A document is kept when it passes
-    the base rules, scores at least ``min_score`` and has at most
-    ``MAX_FOREIGN_PERCENT`` of such words. Documents without words fail the
-    base rules and score 0; without trusted documents all score 0.
-    Repeated rows are judged alike; extra columns are returned unchanged, but
-    those named like the results are replaced.
+    ``score`` is the mean log ratio over a document's words, ``foreign_percent``
+    the share of its words that trusted documents avoid, such as insults in
+    otherwise good prose. A document is kept when it passes the base rules,
+    scores at least ``min_score`` and doesn't have both ``MIN_FOREIGN`` of such
+    words and more than ``MAX_FOREIGN_PERCENT``. Documents without words fail
+    the base rules and score 0; without trusted documents all score 0. Repeated
+    rows are judged alike; extra columns are returned unchanged, but those named
+    like the results are replaced.
     """
     docs = docs.drop(*RESULTS)
+    marked = _marked(docs, trusted_documents(labels))
+    ratios = log_ratios(marked.select("text", "__trusted")).scalar()
+    shift = F.when(F.col("__trusted") == 1, 0).otherwise(16)
+    each = F.transform("__hashes", lambda x: F.call_function(
+        "shiftright", F.get("__ratios", _bucket(x)), F.col("__shift")).bitwiseAND(F.lit(0xFFFF)) - ZERO)
+    total = F.aggregate("__each", F.lit(0).cast("long"), lambda a, x: a + x)
+    foreign = F.size(F.filter("__each", lambda x: x < int(FOREIGN_RATIO * UNIT)))
+    some = F.greatest(F.col("n_words"), F.lit(1))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)
+    judged = (with_text_counts(marked).withColumn("__shift", shift)
+              .withColumn("__ratios", ratios).withColumn("__each", each)
+              .withColumn("base_failed", failed).withColumn("score", total / some / UNIT)
+              .withColumn("__foreign", foreign).withColumn("foreign_percent", F.col("__foreign") * 100.0 / some)
+              .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)
+                          & ((F.col("__foreign") < MIN_FOREIGN) | (F.col("foreign_percent") <= MAX_FOREIGN_PERCENT))))
     # A generator keeps filters on the results above it; below, they would repeat the whole computation.
-    counted = (with_text_counts(docs).withColumn("base_failed", failed)
-               .select(*docs.columns, _document_key().alias("__key"), F.inline(F.array(F.struct(*RESULTS[:6])))))
-    return (counted.join(scores(docs, trusted_documents(labels)), "__key", "left")
-            .withColumn("score", F.coalesce("score", F.lit(0.0)))
-            .withColumn("foreign_percent", F.coalesce("foreign_percent", F.lit(0.0)))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= min_score)
-                        & (F.col("foreign_percent") <= MAX_FOREIGN_PERCENT))
-            .select(*docs.columns, *RESULTS))
+    return judged.select(*docs.columns, F.inline(F.array(F.struct(*RESULTS))))
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:

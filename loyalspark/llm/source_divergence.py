@@ -25,7 +25,7 @@ from loyalspark.llm.storage import stored
 MIN_DOCUMENTS = 3
 TOP_TERMS = 200
 UNIT = 1_000_000_000  # shares are counted in these parts
-BLOCK_BYTES = 48_000_000
+BLOCK_BYTES = 12_000_000
 BLOCK_TERMS = 20_000
 
 _COUNTS = "lang string, source string, term string, n long, n_docs long"
@@ -126,8 +126,9 @@ def term_counts(docs: DataFrame) -> DataFrame:
     """``n`` occurrences of each term in each language and source, and the
     ``n_docs`` documents that hold it."""
     clean = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")))
-    return (clean.mapInArrow(_count_all, _COUNTS).groupBy("lang", "source", "term")
-            .agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
+    # Dealt by language and term, the counts also lie ready for sums over the sources.
+    return (clean.mapInArrow(_count_all, _COUNTS).repartition(F.col("lang"), F.col("term"))
+            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs")))
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
