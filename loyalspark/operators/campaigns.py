@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalspark.functions.columns import (
-    DEFAULT_AS_OF, as_date, is_purchase, money_or_zero, money_sum, null_safe_left_join, pct, year_month,
+    DEFAULT_AS_OF, as_date, is_purchase, money_or_zero, money_sum, null_safe_left_join, pct, ratio, year_month,
 )
+from loyalspark.functions.joins import enrich
 from loyalspark.sources.model import Model
 from loyalspark.sources.schemas import SUM_MONEY
 
@@ -219,3 +220,69 @@ SELECT discount_type, CASE WHEN dd <= 7 THEN '0-7' WHEN dd <= 14 THEN '8-14' WHE
        COUNT(*) redemptions, AVG(dd) avg_days
 FROM c GROUP BY ALL
 """
+
+
+def campaign_funnel_breakdown(m: Model) -> DataFrame:
+    """Each campaign's coupon funnel by member tier, month of issue and
+    discount type: every coupon counts once in each breakdown."""
+    members = m.members.select("member_id", "tier")
+    c = enrich(coupons_with_campaign(m), members, "member_id", "left").select(
+        "campaign_name", "status", "member_id", "redeemed_transaction_id", F.inline(F.array(*[
+            F.struct(F.lit(name).alias("breakdown"), value.alias("value")) for name, value in
+            (("tier", F.col("tier")), ("month", year_month(F.col("issued_date"))), ("discount_type", F.col("discount_type")))])))
+    keys = ["campaign_name", "breakdown", "value"]
+    redeemed = F.col("status") == "redeemed"
+    counts = c.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("issued"), *[F.count_if(F.col("status") == s).alias(s) for s in ("redeemed", "expired", "voided")],
+        F.count_distinct(F.when(redeemed, F.col("member_id"))).alias("redeemers"))
+    baskets = c.where(redeemed).select(*keys, F.col("redeemed_transaction_id").alias("transaction_id")).distinct()
+    revenue = baskets.join(m.transactions.select("transaction_id", "total"), "transaction_id").groupBy(*keys).agg(
+        F.sum("total").alias("revenue"))
+    # Added up rather than joined, as NULL is a value of its own.
+    together = counts.unionByName(revenue, allowMissingColumns=True).groupBy(*keys).agg(
+        *[F.max(x).alias(x) for x in ("issued", "redeemed", "expired", "voided", "redeemers")],
+        money_or_zero(F.max("revenue")).alias("revenue"))
+    return together.select(*keys, "issued", "redeemed", "expired", "voided", "redeemers",
+                           pct("redeemed", "issued").alias("redemption_pct"), "revenue")
+
+
+CAMPAIGN_FUNNEL_BREAKDOWN_SQL = """
+WITH c AS (SELECT campaign_name, status, c.member_id, redeemed_transaction_id t, tier, strftime(issued_date, '%Y-%m') mo, c.discount_type d
+           FROM coupons c LEFT JOIN coupon_rules r ON r.rule_id = coupon_rule_id LEFT JOIN loyalty_members m ON m.member_id = c.member_id),
+b AS (SELECT *, 'tier' breakdown, tier AS "value" FROM c UNION ALL SELECT *, 'month', mo FROM c UNION ALL SELECT *, 'discount_type', d FROM c),
+v AS (SELECT campaign_name, breakdown, "value", SUM(total) v FROM (SELECT DISTINCT campaign_name, breakdown, "value", t FROM b WHERE status = 'redeemed') x
+      JOIN (SELECT DISTINCT * FROM loyalty_transactions) y ON y.transaction_id = t GROUP BY ALL),
+n AS (SELECT campaign_name, breakdown, "value", COUNT(*) issued, COUNT(*) FILTER (WHERE status = 'redeemed') redeemed,
+             COUNT(*) FILTER (WHERE status = 'expired') expired, COUNT(*) FILTER (WHERE status = 'voided') voided,
+             COUNT(DISTINCT member_id) FILTER (WHERE status = 'redeemed') redeemers FROM b GROUP BY ALL)
+SELECT n.*, 100.0 * redeemed / issued redemption_pct, COALESCE(v, 0) revenue FROM n LEFT JOIN v
+ON v.campaign_name IS NOT DISTINCT FROM n.campaign_name AND v.breakdown = n.breakdown AND v."value" IS NOT DISTINCT FROM n."value"
+"""
+
+
+def coupon_basket_lift(m: Model) -> DataFrame:
+    """Purchases with a redeemed coupon of each discount type against those
+    without any, by member tier."""
+    types = m.coupons.where((F.col("status") == "redeemed") & F.col("redeemed_transaction_id").isNotNull()).select(
+        F.col("redeemed_transaction_id").alias("transaction_id"), "discount_type", F.lit(True).alias("used")).distinct()
+    bought = m.transactions_where(is_purchase()).select("transaction_id", "member_id", "total", "item_count")
+    # Added up by member first, so that hot accounts meet the members as a few rows.
+    by_member = bought.join(types, "transaction_id", "left").groupBy(
+        "member_id", F.when(F.col("used"), F.col("discount_type")).otherwise("none").alias("discount_type")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("total").alias("revenue"), F.count("total").alias("valued"),
+        F.sum("item_count").alias("items"), F.count("item_count").alias("counted"))
+    g = by_member.join(m.members.select("member_id", "tier"), "member_id", "left").groupBy("tier", "discount_type").agg(
+        F.sum("purchases").alias("purchases"), money_or_zero(F.sum("revenue")).alias("revenue"),
+        ratio(F.sum("revenue"), F.sum("valued")).alias("mean_value"), ratio(F.sum("items"), F.sum("counted")).alias("mean_items"))
+    without = F.max(F.when(F.col("discount_type") == "none", F.col("mean_value"))).over(Window.partitionBy("tier"))
+    return g.withColumn("lift_pct", (ratio("mean_value", without) - 1) * 100)
+
+
+COUPON_BASKET_LIFT_SQL = """
+WITH p AS (SELECT DISTINCT * FROM loyalty_transactions WHERE transaction_type = 'purchase'),
+c AS (SELECT DISTINCT redeemed_transaction_id t, discount_type d, TRUE u FROM coupons WHERE status = 'redeemed'),
+g AS (SELECT tier, CASE WHEN u THEN d ELSE 'none' END discount_type, COUNT(*) purchases, COALESCE(SUM(total), 0) revenue,
+             AVG(total::DOUBLE) mean_value, AVG(item_count::DOUBLE) mean_items
+      FROM p LEFT JOIN c ON t = transaction_id LEFT JOIN loyalty_members m ON m.member_id = p.member_id GROUP BY ALL)
+SELECT g.*, (mean_value / NULLIF(MAX(mean_value) FILTER (WHERE discount_type = 'none') OVER (PARTITION BY tier), 0) - 1) * 100 lift_pct FROM g
+"""

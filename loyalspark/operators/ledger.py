@@ -120,28 +120,40 @@ def points_accrual_run(m: Model, database: str = tables.DEFAULT_DATABASE, table:
 
 # ---------------------------------------------------------------- L3
 
-def running_balance(m: Model, block_ids: int = 1 << 20) -> DataFrame:
-    """Each ledger entry with its balance recomputed as max(0, previous +
-    amount) in point_id order per member (a NULL amount adds nothing), the
-    stored balance_after, and whether they match."""
+def balance_steps(points: DataFrame, block_ids: int = 1 << 20) -> DataFrame:
+    """Ledger entries with the member's ``balance`` after each, recomputed as
+    max(0, previous + amount) in point_id order (a NULL amount adds nothing),
+    and its ``effect``, the change on the balance before. Members' ledgers are
+    cut into blocks of ids, so a member with very many entries is spread."""
     sentinel = F.lit(-(1 << 63))
-    e = m.points.select("point_id", "member_id", "balance_after",
-                        F.coalesce(F.col("member_id"), sentinel).alias("k"),
-                        F.coalesce(F.col("points_amount").cast("long"), F.lit(0)).alias("a"),
-                        F.floor(F.col("point_id") / block_ids).alias("blk"))
-    w1 = Window.partitionBy("k", "blk").orderBy("point_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    e = (points.withColumn("k", F.coalesce(F.col("member_id"), sentinel))
+         .withColumn("a", F.coalesce(F.col("points_amount").cast("long"), F.lit(0)))
+         .withColumn("blk", F.floor(F.col("point_id") / block_ids)))
+    in_order = Window.partitionBy("k", "blk").orderBy("point_id")
+    w1 = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     e = e.withColumn("s", F.sum("a").over(w1))
-    e = e.withColumn("mn", F.min("s").over(w1))
+    e = e.withColumn("mn", F.min("s").over(w1)).withColumn("s0", F.col("s") - F.col("a"))
+    e = e.withColumn("mn0", F.lag("mn").over(in_order))
     blocks = e.groupBy("k", "blk").agg(F.sum("a").alias("bsum"), F.min("s").alias("bmin"))
     w2 = Window.partitionBy("k").orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("off", F.coalesce(F.sum("bsum").over(w2), F.lit(0)))
-    blocks = blocks.withColumn("low", F.min(F.col("off") + F.col("bmin")).over(w2))
+    blocks = blocks.withColumn("low", F.coalesce(F.min(F.col("off") + F.col("bmin")).over(w2), F.lit(0)))
     j = e.join(blocks.select("k", "blk", "off", "low"), ["k", "blk"])
-    s_total = F.col("off") + F.col("s")
-    low = F.least(F.lit(0), F.coalesce(F.col("low"), F.lit(0)), F.col("off") + F.col("mn"))
-    bal = (s_total - low).cast("long")
-    return j.select("point_id", "member_id", bal.alias("balance"), "balance_after",
-                    (bal == F.col("balance_after")).alias("matches"))
+
+    def balance(total: str, least: str):
+        # The sum so far, lifted by how far it ever fell below 0; ``least`` skips NULLs.
+        return (F.col("off") + F.col(total) - F.least(F.lit(0), F.col("low"), F.col("off") + F.col(least))).cast("long")
+
+    return j.select(*points.columns, balance("s", "mn").alias("balance"),
+                    (balance("s", "mn") - balance("s0", "mn0")).alias("effect"))
+
+
+def running_balance(m: Model, block_ids: int = 1 << 20) -> DataFrame:
+    """Each ledger entry with its recomputed balance, the stored balance_after,
+    and whether they match."""
+    e = balance_steps(m.points.select("point_id", "member_id", "points_amount", "balance_after"), block_ids)
+    return e.select("point_id", "member_id", "balance", "balance_after",
+                    (F.col("balance") == F.col("balance_after")).alias("matches"))
 
 
 RUNNING_BALANCE_SQL = """

@@ -4,7 +4,7 @@ details of each activity."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loyalspark.functions.columns import DEFAULT_AS_OF, as_date, pct, within
@@ -152,3 +152,30 @@ WITH a AS (SELECT member_id, COUNT(*) status_changes, MAX(activity_date) last_ch
 SELECT a.member_id, m.tier, m.member_status, status_changes, last_change
 FROM a JOIN loyalty_members m USING (member_id) ORDER BY status_changes DESC, member_id LIMIT 10
 """
+
+
+def assistant_service_levels(m: Model, target_ms: int = 5000) -> DataFrame:
+    """Failures and response times of the analytics assistant by surface and
+    month. Percentiles are the smallest time that enough answers do not exceed,
+    found among counts of each time, so a busy month is never sorted whole."""
+    keys = ["surface", "month_start"]
+    times = m.questions.groupBy("surface", F.trunc("asked_at", "month").alias("month_start"), "latency_ms").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("answer_md").isNull()).alias("failed"))
+    timed = F.when(F.col("latency_ms").isNotNull(), F.col("n")).otherwise(0)
+    times = (times.withColumn("until", F.sum(timed).over(Window.partitionBy(*keys).orderBy("latency_ms")))
+             .withColumn("all", F.sum(timed).over(Window.partitionBy(*keys))))
+
+    def percentile(p: int) -> Column:
+        return F.min(F.when(F.col("until") * 100 >= F.col("all") * p, F.col("latency_ms")))
+
+    return times.groupBy(*keys).agg(
+        F.sum("n").alias("questions"), F.sum("failed").alias("failed"), pct(F.sum("failed"), F.sum("n")).alias("failed_pct"),
+        percentile(50).alias("median_ms"), percentile(95).alias("p95_ms")).withColumn("within_target", F.col("p95_ms") < target_ms)
+
+
+ASSISTANT_SERVICE_LEVELS_SQL = """
+SELECT surface, date_trunc('month', asked_at)::DATE month_start, COUNT(*) questions,
+       COUNT(*) FILTER (WHERE answer_md IS NULL) failed, 100.0 * COUNT(*) FILTER (WHERE answer_md IS NULL) / COUNT(*) failed_pct,
+       quantile_disc(latency_ms, 0.5) median_ms, quantile_disc(latency_ms, 0.95) p95_ms, quantile_disc(latency_ms, 0.95) < 5000 within_target
+FROM question_log GROUP BY ALL
+"""

@@ -12,10 +12,10 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalspark.operators import (
-    campaigns, ledger, measures, members, products, quality, queries, service, stores, text, views,
+    campaigns, churn, identity, ledger, measures, members, periods, products, quality, queries, service, stores, text, views,
 )
 from loyalspark.plans import publish
-from loyalspark.sources import changes, governance, ingest
+from loyalspark.sources import changes, governance, history, ingest, summaries
 from loyalspark.streaming import live, mirror
 from loyalspark.sources.model import load_model
 
@@ -182,3 +182,21 @@ question_routing = on_tables(text.question_routing)
 answer_methodology_split = on_tables(text.answer_methodology_split)
 question_term_tagging = on_tables(text.question_term_tagging)
 canonicalize_values = on_tables(text.canonicalize_values)
+
+# Member versions, people and records.
+member_history_build = on_tables(history.member_history_build)
+tier_migration = on_tables(history.tier_migration)
+member_identity_groups = on_tables(identity.member_identity_groups)
+member_access_request = on_tables(governance.member_access_request)
+member_churn_scores = on_tables(churn.member_churn_scores)
+
+# Figures by period, and other breakdowns.
+store_sales_refresh = on_tables(summaries.store_sales_refresh)
+region_to_date = on_tables(periods.region_to_date)
+points_liability_rollforward = on_tables(periods.points_liability_rollforward)
+quarterly_revenue_change = on_tables(periods.quarterly_revenue_change)
+quarterly_business_review = on_tables(periods.quarterly_business_review)
+bonus_window_lift = on_tables(periods.bonus_window_lift)
+assistant_service_levels = on_tables(service.assistant_service_levels)
+campaign_funnel_breakdown = on_tables(campaigns.campaign_funnel_breakdown)
+coupon_basket_lift = on_tables(campaigns.coupon_basket_lift)

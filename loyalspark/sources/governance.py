@@ -131,3 +131,52 @@ UNION ALL SELECT 'csr_activities', (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM
        (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM csr_activities WHERE member_id IS NULL OR member_id NOT IN (SELECT member_id FROM ids))))
 SELECT table_name, rows_before, rows_after, rows_before - rows_after rows_removed FROM r
 """
+
+
+# Each table that holds members' records: its id and date column.
+MEMBER_RECORDS = {
+    "loyalty_members": ("member_id", "enrollment_date"), "loyalty_transactions": ("transaction_id", "transaction_date"),
+    "transaction_items": ("item_id", "transaction_date"), "member_points": ("point_id", "activity_date"),
+    "coupons": ("coupon_id", "issued_date"), "csr_activities": ("activity_id", "activity_date"),
+    "member_changes": ("change_seq", "source_ts"),
+}
+
+
+def member_access_request(m: Model, requested: DataFrame | None = None, database: str = "loyalty_access") -> DataFrame:
+    """Gather every record held on the requested members (``member_id``; by
+    default the suspended ones) and list them.
+
+    The records are written in full to ``database.<table>``, a folder for each
+    member. Line items belong to the member of their transaction.
+    """
+    asked = m.members.where(F.col("member_status") == "suspended") if requested is None else requested
+    asked = asked.select("member_id").distinct()
+    bought = m.distinct("loyalty_transactions").join(asked, "member_id", "left_semi")
+    listed = None
+    for name, (key, day) in MEMBER_RECORDS.items():
+        if name == "transaction_items":
+            held = m.items.join(bought.select("transaction_id", "transaction_date", F.col("member_id").alias("held_on")),
+                                "transaction_id")
+        else:
+            rows = m.distinct(name) if name in ("csr_activities", "member_changes") else m.raw(name)
+            held = bought if name == "loyalty_transactions" else rows.join(asked, "member_id", "left_semi")
+            held = held.withColumn("held_on", F.col("member_id"))
+        tables.save_table(held, name, database, partition_by=["held_on"])
+        records = m.spark.read.schema(held.schema).parquet(tables.table_path(m.spark, name, database)).select(
+            F.col("held_on").alias("member_id"), F.lit(name).alias("table_name"), F.col(key).cast("long").alias("record_id"),
+            F.to_date(day).alias("recorded_on"))
+        listed = records if listed is None else listed.unionByName(records)
+    return listed
+
+
+MEMBER_ACCESS_REQUEST_SQL = """
+WITH r AS (SELECT member_id FROM loyalty_members WHERE member_status = 'suspended'),
+t AS (SELECT DISTINCT transaction_id, member_id, transaction_date FROM loyalty_transactions SEMI JOIN r USING (member_id))
+SELECT member_id, 'loyalty_members' table_name, member_id record_id, enrollment_date recorded_on FROM loyalty_members SEMI JOIN r USING (member_id)
+UNION ALL SELECT member_id, 'loyalty_transactions', transaction_id, transaction_date FROM t
+UNION ALL SELECT t.member_id, 'transaction_items', item_id, transaction_date FROM transaction_items JOIN t USING (transaction_id)
+UNION ALL SELECT member_id, 'member_points', point_id, activity_date FROM member_points SEMI JOIN r USING (member_id)
+UNION ALL SELECT member_id, 'coupons', coupon_id, issued_date FROM coupons SEMI JOIN r USING (member_id)
+UNION ALL SELECT DISTINCT member_id, 'csr_activities', activity_id, activity_date FROM csr_activities SEMI JOIN r USING (member_id)
+UNION ALL SELECT DISTINCT member_id, 'member_changes', change_seq, source_ts::DATE FROM member_changes SEMI JOIN r USING (member_id)
+"""
