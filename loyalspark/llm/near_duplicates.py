@@ -9,8 +9,9 @@ compared on their whole texts, so no pair is linked on the estimate alone.
 
 Exact copies are one text throughout. In a bucket every text is compared with
 the bucket's most popular one (the middle of a group of copies is in more and
-larger buckets than its rim); only pairs that the resulting classes leave
-apart are compared one by one, after a look at their signatures.
+larger buckets than its rim). Where the resulting classes leave texts of a
+bucket apart, blocks of the bucket meet in one task, which looks at their
+signatures and then at their texts, and returns only the pairs that are alike.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loyalspark.llm.components import connected_components
+from loyalspark.functions.components import connected_components
 from loyalspark.llm.storage import stored
 from loyalspark.llm.words import word_hashes, words
 
@@ -32,6 +33,8 @@ BANDS = 28
 BAND_ROWS = 7
 CHUNK_WORDS = 400_000
 BLOCK_TEXTS = 128
+BUCKET_BLOCK_TEXTS = 2048
+BUCKET_BLOCK_WORDS = 4_000_000
 MARGIN = 0.08  # below the wanted similarity; 2.8 standard deviations of the estimate
 
 _ODD = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F],
@@ -115,10 +118,15 @@ def _chunks(column: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         a = b
 
 
+def text_digest() -> Column:
+    """What tells the text of a document from others; NULL text counts as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col("text"), F.lit(""))))
+
+
 def band_keys(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
     """``doc_id``, ``copy`` (a digest of the text), ``keys`` (one for each band
-    of the signature; none for a text without words) and ``sketch`` (a byte of
-    each component)."""
+    of the signature; none for a text without words), ``sketch`` (a byte of each
+    component) and ``n_words``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -134,15 +142,45 @@ def band_keys(docs: DataFrame, bands: int = BANDS, rows: int = BAND_ROWS) -> Dat
                 keys += [x if f else [] for x, f in zip(k.astype("int64"), filled)]
                 sketches += list((s.reshape(len(ends), -1) >> np.uint64(56)).astype("uint8").view("int8"))
             yield pa.record_batch([b.column("doc_id"), b.column("copy"), pa.array(keys, pa.list_(pa.int64())),
-                                   pa.array(sketches, pa.list_(pa.int8()))], ["doc_id", "copy", "keys", "sketch"])
+                                   pa.array(sketches, pa.list_(pa.int8())),
+                                   pa.array(np.diff(b.column("hashes").offsets.to_numpy()), pa.int64())],
+                                  ["doc_id", "copy", "keys", "sketch", "n_words"])
+
+    return (docs.select("doc_id", text_digest().alias("copy"), word_hashes(words(F.col("text"))).alias("hashes"))
+            .mapInArrow(run, "doc_id long, copy binary, keys array<long>, sketch array<tinyint>, n_words long"))
+
+
+def _multisets(hashes: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The runs of each text, sorted, and their counts."""
+    text, run, count = word_runs(hashes, ends)
+    by = np.lexsort((run, text))
+    run, count = run[by], count[by]
+    cut = np.searchsorted(text[by], np.arange(len(ends) + 1))
+    for i, j in zip(cut, cut[1:]):
+        yield run[i:j], count[i:j]
 
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return (docs.select("doc_id", F.unhex(F.md5(text)).alias("copy"), word_hashes(words(text)).alias("hashes"))
-            .mapInArrow(run, "doc_id long, copy binary, keys array<long>, sketch array<tinyint>"))
 
+def _overlap(runs: np.ndarray, counts: np.ndarray, r: np.ndarray, c: np.ndarray) -> float:
+    """The weighted Jaccard similarity of two multisets, each with sorted runs."""
+    if not len(runs) or not len(r):
+        return 0.0
+    found = np.minimum(np.searchsorted(runs, r), len(runs) - 1)
+    both = int(np.minimum(counts[found], c)[runs[found] == r].sum())
+    return both / (int(counts.sum() + c.sum()) - both)
 
-def similar_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``: ids of ``docs``) whose texts have at least
+
+def _texts_of(ids: DataFrame, texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """``id`` and ``hashes``, the words of each text named by ``ids``. The
+    first document with the text gives it; repeated rows give it once."""
+    wanted = texts.join(ids.select("id").distinct(), "id").select("id", "first", "copy")
+    held = docs.select(F.col("doc_id").alias("first"), text_digest().alias("copy"), "text")
+    return held.join(wanted, ["first", "copy"]).dropDuplicates(["id"]).select(
+        "id", word_hashes(words(F.col("text"))).alias("hashes"))
+
+
+def similar_pairs(pairs: DataFrame, texts: DataFrame, docs: DataFrame,
+                  min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``: ids of ``texts``) that have at least
     ``min_similarity``, with it.
 
     The partners of ``a`` are dealt to blocks; a block is sorted so that the
@@ -150,12 +188,12 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float = MIN
     """
     sizes = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).alias("blocks"))
     dealt = pairs.join(sizes, "a").select("a", "b", F.pmod(F.xxhash64("b"), "blocks").alias("block"))
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
     heads = sizes.select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
     rows = (dealt.select("a", "block", F.col("b").alias("id"), F.lit(1).alias("order"))
             .union(heads.select("a", "block", F.col("a").alias("id"), F.lit(0))))
-    rows = (rows.join(texts, "id").repartition("a", "block").sortWithinPartitions("a", "block", "order", "id")
-            .select("a", "id", "order", word_hashes(words(F.col("text"))).alias("hashes")))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    rows = (rows.join(_texts_of(ids, texts, docs), "id").repartition("a", "block")
+            .sortWithinPartitions("a", "block", "order", "id").select("a", "id", "order", "hashes"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, counts = np.zeros(0, "uint64"), np.zeros(0, "int64")
@@ -163,20 +201,11 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float = MIN
             a, ids, order = (batch.column(c).to_pylist() for c in ("a", "id", "order"))
             out = []
             for at, hashes, ends in _chunks(batch.column("hashes")):
-                text, run_, count = word_runs(hashes, ends)
-                by = np.lexsort((run_, text))
-                text, run_, count = text[by], run_[by], count[by]
-                cut = np.searchsorted(text, np.arange(len(ends) + 1))
-                for i in range(len(ends)):
-                    r, c = run_[cut[i]:cut[i + 1]], count[cut[i]:cut[i + 1]]
+                for i, (r, c) in enumerate(_multisets(hashes, ends)):
                     if order[at + i] == 0:
                         runs, counts = r, c
-                        continue
-                    found = np.minimum(np.searchsorted(runs, r), max(len(runs) - 1, 0))
-                    both = int(np.minimum(counts[found], c)[runs[found] == r].sum()) if len(runs) and len(r) else 0
-                    either = int(counts.sum() + c.sum()) - both
-                    if either and both >= min_similarity * either:
-                        out.append((a[at + i], ids[at + i], both / either))
+                    elif (similarity := _overlap(runs, counts, r, c)) >= min_similarity:
+                        out.append((a[at + i], ids[at + i], similarity))
             if out:
                 x, y, z = zip(*out)
                 yield pa.record_batch([pa.array(x, pa.int64()), pa.array(y, pa.int64()), pa.array(z)],
@@ -185,20 +214,87 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame, min_similarity: float = MIN
     return rows.mapInArrow(run, "a long, b long, similarity double")
 
 
+def _likely_pairs(group: pa.Table, min_similarity: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Rows of a bucket and for each the rows that may be alike by their
+    signatures. Left out are texts of one class, pairs that another bucket
+    compares, and, where two blocks meet, pairs within a block."""
+    classes, blocks = group["class"].to_numpy(), group["block"].to_numpy()
+    keys, sketches = (np.stack(group[c].to_numpy()) for c in ("keys", "sketch"))
+    names, sizes = np.unique(classes, return_counts=True)
+    largest = classes == names[sizes.argmax()]
+    key, within = group["key"][0].as_py(), group["i"][0].as_py() == group["j"][0].as_py()
+    least = (min_similarity - MARGIN) * sketches.shape[1]
+    # Of two texts of different classes, one at least is outside the largest class.
+    for row in np.flatnonzero(~largest):
+        others = np.flatnonzero((classes != classes[row]) & (largest | (np.arange(len(classes)) > row))
+                                & (within | (blocks != blocks[row])))
+        others = others[(sketches[others] == sketches[row]).sum(axis=1) >= least]
+        first_shared = (keys[others] == keys[row]).argmax(axis=1)
+        others = others[keys[row][first_shared] == key]
+        if len(others):
+            yield row, others
+
+
+def pairs_between_classes(members: DataFrame, texts: DataFrame, docs: DataFrame,
+                          min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """``a``, ``b`` and ``similarity`` of the texts that share a bucket (``key``,
+    ``id``, ``class``), are alike and in different classes.
+
+    A bucket is dealt to blocks of bounded size, and each two blocks meet in a
+    task. Signatures tell which texts are needed there; only those are fetched.
+    """
+    sized = members.join(texts.select("id", "n_words"), "id")
+    apart = sized.groupBy("key").agg(
+        F.min("class").alias("x"), F.max("class").alias("y"), F.ceil(F.greatest(
+            F.count(F.lit(1)) / BUCKET_BLOCK_TEXTS, F.sum("n_words") / BUCKET_BLOCK_WORDS, F.lit(1))).alias("blocks"))
+    dealt = members.join(apart.where("x <> y").select("key", "blocks"), "key").withColumn(
+        "block", F.pmod(F.xxhash64("id"), "blocks"))
+    meetings = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
+        F.least("block", other).alias("i"), F.greatest("block", other).alias("j")))
+    dealt = dealt.select("key", "id", "class", "block", F.inline(meetings)).join(texts.select("id", "keys", "sketch"), "id")
+
+    def needed(group: pa.Table) -> pa.Table:
+        use = np.zeros(len(group), bool)
+        for row, others in _likely_pairs(group, min_similarity):
+            use[row] = use[others] = True
+        return group.filter(pa.array(use))
+
+    def alike(group: pa.Table) -> pa.Table:
+        ids, found = group["id"].to_numpy(), []
+        hashes = group["hashes"].combine_chunks()
+        sets = [m for _, h, ends in _chunks(hashes) for m in _multisets(h, ends)]
+        for row, others in _likely_pairs(group, min_similarity):
+            found += [(ids[row], ids[o], similarity) for o in others
+                      if (similarity := _overlap(*sets[row], *sets[o])) >= min_similarity]
+        return pa.table([pa.array([f[k] for f in found], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.float64()))],
+                        ["a", "b", "similarity"])
+
+    columns = "id long, key long, class long, block long, i long, j long, keys array<long>, sketch array<tinyint>"
+    wanted = stored(dealt.groupBy("key", "i", "j").applyInArrow(needed, columns), "apart")
+    return (wanted.join(_texts_of(wanted, texts, docs), "id").groupBy("key", "i", "j")
+            .applyInArrow(alike, "a long, b long, similarity double"))
+
+
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """``doc_id`` and ``class_id`` for every row of ``docs``: texts linked by a
-    chain of pairs of at least ``min_similarity`` share the least ``doc_id``
-    among them.
+    """``doc_id``, ``copy`` (a digest of the text), ``class_id`` and ``stands``
+    for every row of ``docs``: texts linked by a chain of pairs of at least
+    ``min_similarity`` share the least ``doc_id`` among them. ``stands`` is true
+    for the document with that id, one text of each class.
 
     NULL text counts as empty; texts without words are alike only if they are
-    equal. Repeated rows are returned as often as they occur. Rows without a
-    ``doc_id`` get their text's class, or NULL where no copy has an id. Other
-    columns are ignored. Two texts of similarity 0.8 are compared with a
-    probability of over 0.99, more similar ones almost surely.
+    equal. Repeated rows are returned as often as they occur. Different texts
+    under one ``doc_id`` are told apart: all but one of them go by a number of
+    2**62 or more instead of the id. Rows without a ``doc_id`` get their text's
+    class, or NULL where no copy has an id. Other columns are ignored. Two texts
+    of similarity 0.8 are compared with a probability of over 0.99, more similar
+    ones almost surely.
     """
     keyed = stored(band_keys(docs), "band-keys")
-    texts = stored(keyed.where("doc_id is not null").groupBy("copy").agg(
-        F.min("doc_id").alias("id"), F.max(F.struct("keys", "sketch")).alias("s")).select("copy", "id", "s.*"), "texts")
+    texts = keyed.where("doc_id is not null").groupBy("copy").agg(
+        F.min("doc_id").alias("first"), F.max(F.struct("keys", "sketch", "n_words")).alias("s"))
+    same_id = F.row_number().over(Window.partitionBy("first").orderBy("copy"))
+    texts = stored(texts.select("copy", "first", "s.*", F.when(same_id == 1, F.col("first")).otherwise(
+        F.shiftrightunsigned(F.xxhash64("copy"), 2) + F.lit(1 << 62)).alias("id")), "texts")
     members = texts.select("id", F.explode("keys").alias("key"))
     shared = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(shared, "key"), "buckets")
@@ -208,28 +304,21 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     hubs = hubs.select("key", (-F.col("top.col2")).alias("hub"))
     members = stored(members.join(hubs, "key").select("key", "id", "hub"), "buckets")
     tried = members.where("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    links = stored(similar_pairs(tried, docs, min_similarity), "similar")
+    links = stored(similar_pairs(tried, texts, docs, min_similarity), "similar")
     classes = stored(connected_components(links), "classes")
 
     placed = members.where("id <> hub").join(classes.withColumnRenamed("node", "id"), "id", "left").select(
         "key", "id", F.coalesce("component", "id").alias("class"))
-    apart = placed.groupBy("key").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y")
-    placed = placed.join(apart.select("key"), "key").join(texts.select("id", "keys", "sketch"), "id")
-    agreeing = F.size(F.filter(F.zip_with("p.sketch", "q.sketch", lambda x, y: x == y), lambda same: same))
-    left = placed.alias("p").join(placed.alias("q"), (
-        (F.col("p.key") == F.col("q.key")) & (F.col("p.id") < F.col("q.id")) & (F.col("p.class") != F.col("q.class"))
-        # In the first bucket that the two share, and unless their signatures rule the similarity out.
-        & (F.get(F.array_intersect("p.keys", "q.keys"), F.lit(0)) == F.col("p.key"))
-        & (agreeing >= (min_similarity - MARGIN) * BANDS * BAND_ROWS)))
-    left = left.select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
-    more = stored(similar_pairs(left, docs, min_similarity), "similar")
+    more = stored(pairs_between_classes(placed, texts, docs, min_similarity), "similar")
     if not more.isEmpty():
         classes = stored(connected_components(links.union(more)), "classes")
-    named = texts.select("copy", "id").join(classes.withColumnRenamed("node", "id"), "id", "left")
-    named = named.select("copy", F.coalesce("component", "id").alias("class_id"))
-    return keyed.select("doc_id", "copy").join(named, "copy", "left").select("doc_id", "class_id")
+    named = texts.select("copy", "id", "first").join(classes.withColumnRenamed("node", "id"), "id", "left")
+    named = named.select("copy", "first", F.coalesce("component", "id").alias("class_id"),
+                         (F.coalesce("component", "id") == F.col("id")).alias("least"))
+    return keyed.select("doc_id", "copy").join(named, "copy", "left").select(
+        "doc_id", "copy", "class_id", F.coalesce(F.col("least") & (F.col("doc_id") == F.col("first")), F.lit(False)).alias("stands"))
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document of a folder."""
-    return near_duplicate_classes(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    return near_duplicate_classes(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")).select("doc_id", "class_id")

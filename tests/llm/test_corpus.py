@@ -1,5 +1,6 @@
 """Operators on whole corpora, on small made-up documents."""
 
+import hashlib
 import math
 from collections import Counter, defaultdict
 
@@ -8,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from loyalspark.functions.components import connected_components
 from loyalspark.llm import near_duplicates, packing, repeated_spans, search
-from loyalspark.llm.components import connected_components
 
 RNG = np.random.default_rng(3)
 
@@ -116,3 +117,42 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert {r.doc_id for r in out} == set(range(30))
     assert all("<email>" in r.text and r.n_chars == len(r.text) for r in out)
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(30))
+
+
+def five_word_similarity(a, b):
+    a, b = (Counter(zip(*(t.split()[i:] for i in range(5)))) for t in (a, b))
+    return (a & b).total() / (a | b).total()
+
+
+def test_links_between_classes_match_brute_force(spark):
+    # Made-up copies of one text, each with two to four other words, so most pairs lie around 0.8.
+    rng, base = np.random.default_rng(8), prose(200, 11).split()
+    texts = []
+    for i in range(70):
+        words = list(base)
+        for at in rng.choice(len(words), 2 + i % 3, replace=False):
+            words[at] = f"other{i}x{at}"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)) * 2, "doc_id long, text string")
+    keyed = near_duplicates.band_keys(docs.dropDuplicates(["doc_id"])).selectExpr(
+        "doc_id as id", "doc_id as first", "copy", "keys", "sketch", "n_words").cache()
+    # Every text in a class of its own, in each of its buckets.
+    members = keyed.selectExpr("id", "explode(keys) as key", "id as class")
+    got = near_duplicates.pairs_between_classes(members, keyed, docs)
+    buckets = [set(r["keys"]) for r in keyed.orderBy("id").collect()]
+    want = {(i, j) for i in range(70) for j in range(i) if buckets[i] & buckets[j]
+            and five_word_similarity(texts[i], texts[j]) >= 0.8}
+    found = [tuple(sorted((r.a, r.b), reverse=True)) for r in got.collect()]
+    assert set(found) == want and len(found) == len(want) > 100
+
+
+def test_different_texts_under_one_id_are_told_apart(spark):
+    one, two = prose(200, 21), prose(200, 22)
+    near = two.replace(two.split()[50], "changed")
+    rows = [(5, one), (5, two), (5, two), (9, near), (7, one), (8, prose(200, 23))]
+    docs = spark.createDataFrame([(i, t, "clash") for i, t in rows], "doc_id long, text string, copy string")
+    classes = {(r.doc_id, bytes(r.copy)): r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    digest = {t: hashlib.md5(t.encode()).digest() for _, t in rows}
+    assert classes[5, digest[two]] == classes[9, digest[near]] != classes[5, digest[one]] == classes[7, digest[one]]
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert len(kept) == 3 and {r.text for r in kept} & {one} and len({r.text for r in kept} & {two, near}) == 1
