@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loyalspark.llm.near_duplicates import near_duplicate_classes
+from loyalspark.llm.near_duplicates import near_duplicate_classes, text_digest
 from loyalspark.llm.packing import pack_documents
 from loyalspark.llm.personal_data import mask_personal_data
 from loyalspark.llm.quality import judge
@@ -34,11 +34,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the least
-    id. Documents without an id stay; rows that repeat an id become one."""
-    classes = near_duplicate_classes(docs.select("doc_id", "text"))
-    later = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    first = docs.where("doc_id is not null").join(later, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return first.select(*docs.columns).union(docs.where("doc_id is null"))
+    id. Documents without an id stay; repeated rows become one; different texts
+    under one id are documents of their own."""
+    kept = near_duplicate_classes(docs.select("doc_id", "text")).where("stands").select(
+        "doc_id", F.col("copy").alias("__copy")).distinct()
+    first = docs.withColumn("__copy", text_digest()).join(kept, ["doc_id", "__copy"], "left_semi")
+    return first.dropDuplicates(["doc_id", "__copy"]).select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
