@@ -14,7 +14,8 @@ from loyalspark.plans import jobs
 EAGER = {"points_accrual_run", "tier_qualification_run", "points_expiry_run", "quality_scorecard_run",
          "quality_diagnostics", "ingest_raw_tables", "publish_contract_views", "member_mirror_batch",
          "member_mirror_stream", "schema_evolution_append", "member_erasure", "live_transaction_kpis",
-         "live_points_balances"}
+         "live_points_balances", "member_history_build", "member_identity_groups", "member_access_request",
+         "member_churn_scores", "store_sales_refresh"}
 
 LAZY = sorted(n for n, f in vars(jobs).items()
               if callable(f) and getattr(f, "__module__", "") == jobs.__name__ and n not in EAGER
