@@ -1,9 +1,10 @@
 """Removing passages that several documents share.
 
 Every run of three consecutive sentences is hashed, and every shorter run of
-at least forty words, so a passage of over fifty words is caught however its
-sentences are cut. A run that occurs more than once stays where it occurs
-first, by document id and position, and is removed everywhere else.
+at least forty words. Sentences that a passage shares only in part do not
+count, so a copied passage can keep its first and last sentence. A run that
+occurs more than once stays where it occurs first, by document id and
+position, and is removed everywhere else.
 """
 
 from __future__ import annotations
@@ -56,13 +57,13 @@ def _runs(doc: np.ndarray, begin: np.ndarray, end: np.ndarray, n_words: np.ndarr
 
 
 def sentence_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``run`` (a hash), ``begin`` and ``end`` (character positions)
-    of every run of sentences."""
-    schema = ["doc_id", "run", "begin", "end"]
+    """``doc_id``, ``copy`` (a hash of the text), ``run`` (a hash), ``begin`` and
+    ``end`` (character positions) of every run of sentences."""
+    schema = ["doc_id", "copy", "run", "begin", "end"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            ids = b.column("doc_id").to_numpy(zero_copy_only=False)
+            ids, copies = (b.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "copy"))
             doc, begin, end, n_words, code = [], [], [], [], []
             for i, text in enumerate(b.column("text")):
                 ends, counts, hashes = sentences(text.as_py() or "")
@@ -74,12 +75,13 @@ def sentence_runs(docs: DataFrame) -> DataFrame:
                 if len(doc) >= CHUNK_SENTENCES or i == len(ids) - 1:
                     for d, k, x, y in _runs(np.array(doc), np.array(begin), np.array(end), np.array(n_words),
                                             np.array(code, "uint64")):
-                        yield pa.record_batch([pa.array(ids[d], pa.int64()), pa.array(k.astype("int64")),
-                                               pa.array(x, pa.int32()), pa.array(y, pa.int32())], schema)
+                        yield pa.record_batch([pa.array(ids[d], pa.int64()), pa.array(copies[d], pa.int64()),
+                                               pa.array(k.astype("int64")), pa.array(x, pa.int32()),
+                                               pa.array(y, pa.int32())], schema)
                     doc, begin, end, n_words, code = [], [], [], [], []
 
-    return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        run, "doc_id long, run long, begin int, end int")
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").where("doc_id is not null").mapInArrow(
+        run, "doc_id long, copy long, run long, begin int, end int")
 
 
 @F.pandas_udf(StringType())
@@ -102,22 +104,23 @@ def remove_repeated_spans(docs: DataFrame) -> DataFrame:
 
     A later copy of a whole document of three sentences or forty words ends up
     empty. Rows that repeat a ``doc_id`` with its text count as one document
-    and are cut alike; rows without a ``doc_id`` and NULL texts stay as they
-    are. Other columns are kept; a column named ``removed`` is replaced.
+    and are cut alike; different texts under one ``doc_id`` are documents of
+    their own. Rows without a ``doc_id`` and NULL texts stay as they are. Other columns are kept; a column named ``removed`` is replaced.
     """
     docs = docs.drop("removed")
     runs = stored(sentence_runs(docs), "sentence-runs")
-    repeated = stored(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "begin")).alias("first"))
+    repeated = stored(runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "copy", "begin")).alias("first"))
                       .where("n > 1"), "repeated-runs")
     # Fewer than COMMON_RUNS runs can hold more than that part of all rows each. They are broadcast, so that the rows
     # of a very common run are not gathered in one task.
     common = F.col("n") * COMMON_RUNS > runs.agg(F.count(F.lit(1))).scalar()
     few = F.broadcast(repeated.where(common))
     others = runs.join(few.select("run"), "run", "left_anti").join(repeated.where(~common), "run")
-    later = runs.join(few, "run").union(others).where(F.struct("doc_id", "begin") > F.col("first"))
-    spans = (later.groupBy("doc_id").agg(F.collect_set(F.struct("begin", "end")).alias("removed"))
-             .withColumnRenamed("doc_id", "__id"))
-    out = docs.join(spans, F.col("doc_id") == F.col("__id"), "left").drop("__id")
+    later = runs.join(few, "run").union(others).where(F.struct("doc_id", "copy", "begin") > F.col("first"))
+    spans = later.groupBy(F.col("doc_id").alias("__id"), F.col("copy").alias("__copy")).agg(
+        F.collect_set(F.struct("begin", "end")).alias("removed"))
+    out = docs.join(spans, (F.col("doc_id") == F.col("__id")) & (F.xxhash64("text") == F.col("__copy")), "left").drop(
+        "__id", "__copy")
     return out.withColumn("text", _without("text", "removed"))
 
 

@@ -61,6 +61,21 @@ def test_shared_passages_stay_once(spark):
     assert out == {0: texts[0], 1: "Another start is this. Another end is that.", 2: None, 3: "", 4: "", 5: "Short. Text."}
 
 
+def test_passages_are_cut_only_from_the_text_that_repeats_them(spark):
+    passage = "The first shared sentence has some words. The second one has a few more of them. The third one ends it."
+    unique = "Nothing in this text is found in others, so every word of it has to stay where it is now. " * 2
+    docs = spark.createDataFrame([(1, passage), (2, f"{passage} Tail."), (2, unique), (2, unique)], "doc_id long, text string")
+    out = sorted((r.doc_id, r.text) for r in repeated_spans.remove_repeated_spans(docs).collect())
+    assert out == sorted([(1, passage), (2, "Tail."), (2, unique), (2, unique)])
+
+
+def test_very_long_text_is_searched_whole(spark):
+    passage = "One shared sentence is here. A second shared sentence follows. The third shared sentence ends."
+    filler = " ".join(f"Line {i} is like no other." for i in range(250_000))
+    docs = spark.createDataFrame([(1, f"Start. {passage}"), (2, f"{filler} {passage}")], "doc_id long, text string")
+    assert repeated_spans.remove_repeated_spans(docs).where("doc_id = 2").first().text == f"{filler} "
+
+
 def test_packing_is_gapless_and_whole(spark):
     lengths = [int(x) for x in RNG.integers(1, 100, 400)] + [100] * 5
     pieces = spark.createDataFrame([(i, 0, 0, n, i) for i, n in enumerate(lengths)],
