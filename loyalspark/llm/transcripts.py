@@ -5,12 +5,14 @@ over lines, with a state for the first and the further lines of each role, is
 estimated from a few labelled transcripts; Viterbi decoding of speaker markers
 and line features gives every line its role. Long transcripts are decoded in
 blocks: a block is summed up by the best score between each pair of states at
-its ends, which fixes the states where blocks meet, so the result is the same
-as for the whole transcript at once.
+its ends. Summaries of neighbouring blocks are combined in bounded groups,
+which fixes the states where blocks meet, so the result is the same as for the
+whole transcript at once.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 
@@ -20,11 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loyalspark.llm.storage import stored
+
 ROLES = ["system", "user", "assistant"]
 STATES = [(r, first) for r in ROLES for first in (True, False)]
 BLOCK_PARTS = 64
 MAX_TIES = 64
 NO_PART = -(1 << 63)  # sorts before every part
+AFTER = ["after text", "after blank"]
 
 # Words that mark a speaker, by role.
 SPEAKERS = {"system": ["system", "instructions", "setup"],
@@ -88,10 +93,11 @@ assistant> A: Done.
 """
 
 
-def observe(lines: list[str]) -> list[tuple[str, str]]:
+def observe(lines: list[str], before: str = "first") -> list[tuple[str, str]]:
     """Features of each line: the role its marker names, if any, and whether it
-    is blank, follows a blank line or opens the text."""
-    out, before = [], "first"
+    is blank, follows a blank line or opens the text. ``before`` is where the
+    first line stands."""
+    out = []
     for line in lines:
         m = MARKER.match(line)
         blank = not line.strip()
@@ -144,21 +150,21 @@ class RoleModel:
                      for m in [*ROLES, "none"] for p in places}
 
     def between(self, lines: list[str], opens: bool) -> np.ndarray:
-        """Best score from each state before the lines to each at their end.
+        """Best score from each state before the lines to each at their end: first
+        if they follow a line with text, then if they follow a blank one.
         ``opens``: nothing comes before; then all rows are alike."""
-        scores = None
-        for o in observe_block(lines, opens):
-            if scores is None:
-                scores = (np.repeat(self.start[None], len(STATES), 0) if opens else self.moves) + self.seen[o]
-            else:
-                scores = (scores[:, :, None] + self.moves).max(1) + self.seen[o]
+        enter = np.repeat(self.start[None], len(STATES), 0) if opens else self.moves
+        places = ["first"] * 2 if opens else AFTER
+        scores = np.stack([enter + self.seen[observe(lines[:1], p)[0]] for p in places])
+        for o in observe(lines)[1:]:
+            scores = (scores[..., None] + self.moves).max(-2) + self.seen[o]
         return scores
 
-    def decode(self, lines: list[str], before: int | None, last: int | None) -> list[int]:
+    def decode(self, lines: list[str], before: int | None, last: int | None, blank: bool) -> list[int]:
         """The best states, given the state before the lines and the last one
-        where they are known."""
+        where they are known, and whether the line before them is blank."""
         scores, back = None, []
-        for o in observe_block(lines, before is None):
+        for o in observe(lines, "first" if before is None else AFTER[blank]):
             if scores is None:
                 scores = (self.start if before is None else self.moves[before]) + self.seen[o]
                 continue
@@ -171,11 +177,32 @@ class RoleModel:
         return states[::-1]
 
 
-def observe_block(lines: list[str], opens: bool) -> list[tuple[str, str]]:
-    """``observe`` for lines that need not open the text; a part that follows
-    another begins after its end, as after a blank line."""
-    found = observe(lines)
-    return found if opens else [(m, "after blank" if p == "first" else p) for m, p in found]
+def _steps(rows: pd.DataFrame, blank: bool) -> list[np.ndarray]:
+    """The scores of neighbouring blocks, each for the line that it follows."""
+    return [np.reshape(best, (2, len(STATES), len(STATES)))[int(b)] for best, b in zip(rows["best"], [blank, *rows["blank"]])]
+
+
+def _combine(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sum up a group of neighbouring blocks like one block."""
+    rows = rows.sort_values(["start", "piece"])
+    best = [functools.reduce(lambda a, b: (a[..., None] + b).max(-2), _steps(rows, blank)) for blank in (False, True)]
+    return rows[["conv_id", "section"]].iloc[:1].assign(best=[np.ravel(best)], blank=rows["blank"].iloc[-1])
+
+
+def _meet(rows: pd.DataFrame, before: int = -1, last: int | None = None, blank: bool = True) -> pd.DataFrame:
+    """Add the states where blocks in order meet, ``before`` and ``last``, and
+    whether each follows a blank line, ``after_blank``."""
+    steps = _steps(rows, blank)
+    scores, back = steps[0][max(before, 0)], []
+    for step in steps[1:]:
+        via = scores[:, None] + step
+        back.append(via.argmax(0))
+        scores = via.max(0)
+    states = [int(scores.argmax()) if last is None else last]
+    for b in reversed(back):
+        states.append(int(b[states[-1]]))
+    states = states[::-1]
+    return rows.assign(before=[before, *states[:-1]], last=states, after_blank=[blank, *rows["blank"].iloc[:-1]])
 
 
 def _lines(parts: list[str]) -> tuple[list[str], list[int]]:
@@ -232,39 +259,41 @@ def recover_turns(transcripts: DataFrame, model: RoleModel | None = None) -> Dat
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            best = [shared.value.between(_lines(t)[0], o).ravel() for t, o in zip(
-                b.column("texts").to_pylist(), b.column("opens").to_pylist())]
+            lines = [_lines(t)[0] for t in b.column("texts").to_pylist()]
+            best = [shared.value.between(x, o).ravel() for x, o in zip(lines, b.column("opens").to_pylist())]
             yield pa.record_batch([b.column("conv_id"), b.column("start"), b.column("piece"),
-                                   pa.array(best, pa.list_(pa.float64()))], ["conv_id", "start", "piece", "best"])
-
-    def meet(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["start", "piece"])
-        scores, back = np.zeros(len(STATES)), []
-        for best in rows["best"]:
-            via = scores[:, None] + np.reshape(best, (len(STATES), -1))
-            back.append(via.argmax(0))
-            scores = via.max(0)
-        last = [int(scores.argmax())]
-        for b in back[:0:-1]:
-            last.append(int(b[last[-1]]))
-        last = last[::-1]
-        return pd.DataFrame({"conv_id": rows["conv_id"], "start": rows["start"], "piece": rows["piece"],
-                             "before": [-1, *last[:-1]], "last": last})
-
-    ends = (long.mapInArrow(sum_up, "conv_id long, start long, piece long, best array<double>").groupBy("conv_id")
-            .applyInPandas(meet, "conv_id long, start long, piece long, before int, last int"))
+                                   pa.array(best, pa.list_(pa.float64())), pa.array([not x[-1].strip() for x in lines])],
+                                  ["conv_id", "start", "piece", "best", "blank"])
+
+    def across(rows: pd.DataFrame) -> pd.DataFrame:
+        return _meet(rows.sort_values("section"))[["conv_id", "section", "before", "last", "after_blank"]]
+
+    def within(rows: pd.DataFrame, ends: pd.DataFrame) -> pd.DataFrame:
+        e = ends.iloc[0]
+        return _meet(rows.sort_values(["start", "piece"]), int(e["before"]), int(e["last"]), bool(e["after_blank"]))[
+            ["conv_id", "start", "piece", "before", "last", "after_blank"]]
+
+    # Sections are ranges of blocks of about equal size, so a conversation has no more of them than there are tasks.
+    place, meeting = "conv_id long, start long, piece long", "before int, last int, after_blank boolean"
+    sums = stored(long.mapInArrow(sum_up, f"{place}, best array<double>, blank boolean")
+                  .repartitionByRange("conv_id", "start", "piece").withColumn("section", F.spark_partition_id()), "block-sums")
+    sections = (sums.groupBy("conv_id", "section")
+                .applyInPandas(_combine, "conv_id long, section int, best array<double>, blank boolean")
+                .groupBy("conv_id").applyInPandas(across, f"conv_id long, section int, {meeting}"))
+    ends = (sums.groupBy("conv_id", "section").cogroup(sections.groupBy("conv_id", "section"))
+            .applyInPandas(within, f"{place}, {meeting}"))
     known = (blocks.alias("b").join(ends.alias("e"), F.col("b.conv_id").eqNullSafe(F.col("e.conv_id"))
                                     & (F.col("b.block.start") == F.col("e.start"))
                                     & (F.col("b.block.piece") == F.col("e.piece")), "left")
-             .select("b.conv_id", "b.block.piece", "parts", "before", "last"))
+             .select("b.conv_id", "b.block.piece", "parts", "before", "last", "after_blank"))
 
     def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = []
-            for conv, piece, parts_, before, last in zip(*(b.column(c).to_pylist() for c in (
-                    "conv_id", "piece", "parts", "before", "last"))):
+            for conv, piece, parts_, before, last, blank in zip(*(b.column(c).to_pylist() for c in (
+                    "conv_id", "piece", "parts", "before", "last", "after_blank"))):
                 lines, of = _lines([p["text"] for p in parts_])
-                states = shared.value.decode(lines, None if before in (None, -1) else before, last)
+                states = shared.value.decode(lines, None if before in (None, -1) else before, last, bool(blank))
                 begun: list[list] = []
                 for line, i, s in zip(lines, of, states):
                     role, begins = STATES[s]

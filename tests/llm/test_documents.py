@@ -161,6 +161,23 @@ def test_long_transcripts_decode_as_whole_ones(spark, monkeypatch):
     assert [r for _, r, _ in blocks] == ["user", "assistant"] * 150
 
 
+def test_a_turn_over_many_blocks_has_one_speaker(spark):
+    # Made-up chats: one message over many parts, with and without blank lines between them, under a missing and a given id.
+    for end in ("", "\n"):
+        rows = [(c, i, ("User: " if i == 0 else "") + f"word {i}{end}") for i in range(701) for c in (None, 8)]
+        rows += [(c, 701, "Assistant: done") for c in (None, 8)]
+        chat = spark.createDataFrame(rows, "conv_id long, part long, text string")
+        model = transcripts.RoleModel()
+        lines = transcripts._lines([t for c, _, t in rows if c == 8])[0]
+        whole = [transcripts.STATES[s][0] for s in model.decode(lines, None, None, True)]
+        for conv in (None, 8):
+            turns = transcripts.recover_turns(chat).where(F.col("conv_id").eqNullSafe(F.lit(conv).cast("long"))).collect()
+            said = {w: t.role for t in turns for w in t.text.split("\n")}
+            assert all(said[transcripts.MARKER.sub("", x, count=1)] == r for x, r in zip(lines, whole) if x.strip())
+        if not end:
+            assert whole == ["user"] * 701 + ["assistant"]
+
+
 def test_different_messages_of_one_part_all_stay(spark):
     # Made-up chat: repeats, missing numbers, and one part with far more texts than a block holds.
     rows = [(1, 0, "User: a"), (1, 0, "User: b"), (1, 0, "User: b"), (1, None, "User: c"), (1, None, "User: d"),
