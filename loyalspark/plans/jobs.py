@@ -12,7 +12,8 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from loyalspark.operators import (
-    campaigns, churn, identity, ledger, measures, members, periods, products, quality, queries, service, stores, text, views,
+    ageing, campaigns, churn, identity, ledger, measures, members, periods, products, quality, queries, service,
+    stores, text, tiers, views,
 )
 from loyalspark.plans import publish
 from loyalspark.sources import changes, governance, history, ingest, summaries
@@ -186,6 +187,8 @@ canonicalize_values = on_tables(text.canonicalize_values)
 # Member versions, people and records.
 member_history_build = on_tables(history.member_history_build)
 tier_migration = on_tables(history.tier_migration)
+sales_by_tier_held = on_tables(tiers.sales_by_tier_held)
+points_ageing = on_tables(ageing.points_ageing)
 member_identity_groups = on_tables(identity.member_identity_groups)
 member_access_request = on_tables(governance.member_access_request)
 member_churn_scores = on_tables(churn.member_churn_scores)
