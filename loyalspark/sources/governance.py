@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loyalspark.operators.views import TRANSACTION_HISTORY_SQL, transaction_history
 from loyalspark.sources import tables
-from loyalspark.sources.model import Model
+from loyalspark.sources.model import Model, model_from_frames
 
 MASK_SUFFIX = "***@***.com"
 PERSONAL_COLUMNS = ["first_name", "last_name", "phone", "diy_account_id"]
@@ -61,8 +61,11 @@ def restrict_rows(history: DataFrame, stores: DataFrame, region: str | None = No
 
 
 def region_restricted_history(m: Model, region: str = "Central", store_ids=None) -> DataFrame:
-    """Transaction history limited to the stores a manager may see."""
-    return restrict_rows(transaction_history(m), m.stores, region, store_ids)
+    """Transaction history limited to the stores a manager may see. Other
+    stores' rows go before copies are removed, so they are not shuffled."""
+    seen = restrict_rows(m.raw("loyalty_transactions"), m.stores, region, store_ids)
+    return transaction_history(model_from_frames(m.spark, {
+        "loyalty_transactions": seen, "stores": m.stores, "loyalty_members": m.members}))
 
 
 REGION_RESTRICTED_HISTORY_SQL = f"SELECT * FROM ({TRANSACTION_HISTORY_SQL}) WHERE store_region = 'Central'"
