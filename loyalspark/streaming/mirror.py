@@ -22,11 +22,12 @@ from loyalspark.streaming.deltas import read_versions, write_version
 
 def read_feed(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A table stored as Parquet files named ``<name>*.parquet`` under
-    ``folder``, read as a stream in file order."""
-    reader = spark.readStream.schema(schemas.ALL_TABLES[name]).option("pathGlobFilter", f"{name}*.parquet")
+    ``folder``, or as folders of that name with files in them, read as a
+    stream in file order."""
+    reader = spark.readStream.schema(schemas.ALL_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def start_member_mirror(feed: DataFrame, snapshot: DataFrame, state_root: str, checkpoint: str,

@@ -1,6 +1,8 @@
+import datetime as dt
 import os
 import tempfile
 import time
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -11,6 +13,7 @@ from loyalspark import load_model
 from loyalspark.sources import changes
 from loyalspark.streaming import live, mirror
 from tests.oracle import assert_same, duck
+from tests.small import small_model
 
 
 def _stage(src: str, name: str, parts: list, folder: str, start: int = 0) -> None:
@@ -81,7 +84,6 @@ def test_kpi_stream_over_day_batches(spark, sf_dir):
 
 
 def test_late_entry_is_counted_not_applied(spark):
-    import datetime as dt
     import pandas as pd
     # Made-up ledger: entry 15 arrives a day after entry 20 was applied.
     feed_dir, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="late-out-")
@@ -133,3 +135,19 @@ def test_an_arrival_day_may_span_micro_batches(spark):
         live.start_transaction_kpis(feed(kpis), f"{kpis}/r", f"{kpis}/c").awaitTermination()
         got = {str(r["transaction_date"]) for r in live.transaction_kpis(spark, f"{kpis}/r").collect()}
         assert got == {"2025-01-01", "2030-01-01", "2024-11-10", "2024-12-20"}
+
+
+def test_a_table_may_be_a_folder_of_files(spark):
+    # Made-up rows, written by several tasks as one folder for each table.
+    folder, at = tempfile.mkdtemp(prefix="folders-"), dt.datetime(2025, 1, 1, 9)
+    m = small_model(
+        spark, loyalty_members=[{"member_id": 1, "tier": "Gold"}],
+        member_points=[{"point_id": i, "member_id": i % 2, "points_amount": 10, "created_at": at} for i in range(8)],
+        loyalty_transactions=[{"transaction_id": i, "total": Decimal(5), "transaction_date": at.date(), "created_at": at}
+                              for i in range(8)],
+        member_changes=[{"change_seq": i, "op": "U", "member_id": 1, "source_ts": at, "arrived_at": at, "tier": f"T{i}"}
+                        for i in range(8)])
+    for name in ("loyalty_members", "member_points", "loyalty_transactions", "member_changes"):
+        m.raw(name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    assert {tuple(r) for r in live.live_points_balances(spark, folder).collect()} == {(0, 40, 6, 0), (1, 40, 7, 0)}
+    assert [r.tier for r in mirror.member_mirror_stream(spark, folder).collect()] == ["T7"]
