@@ -150,4 +150,5 @@ def test_a_table_may_be_a_folder_of_files(spark):
     for name in ("loyalty_members", "member_points", "loyalty_transactions", "member_changes"):
         m.raw(name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
     assert {tuple(r) for r in live.live_points_balances(spark, folder).collect()} == {(0, 40, 6, 0), (1, 40, 7, 0)}
+    assert [(r.transactions, r.total_value) for r in live.live_transaction_kpis(spark, folder).collect()] == [(8, 40)]
     assert [r.tier for r in mirror.member_mirror_stream(spark, folder).collect()] == ["T7"]
