@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loyalspark.operators.views import TRANSACTION_HISTORY_SQL, transaction_history
+from loyalspark.session import fresh_path
 from loyalspark.sources import tables
 from loyalspark.sources.model import Model, model_from_frames
 
@@ -143,33 +144,69 @@ MEMBER_RECORDS = {
     "coupons": ("coupon_id", "issued_date"), "csr_activities": ("activity_id", "activity_date"),
     "member_changes": ("change_seq", "source_ts"),
 }
+REPEATED_RECORDS = ("loyalty_transactions", "csr_activities", "member_changes")
+
+
+# Audit times are written to the microsecond, as they are stored.
+RECORD_TIMES = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def member_access_request(m: Model, requested: DataFrame | None = None, database: str = "loyalty_access") -> DataFrame:
     """Gather every record held on the requested members (``member_id``; by
     default the suspended ones) and list them.
 
-    The records are written in full to ``database.<table>``, a folder for each
-    member. Line items belong to the member of their transaction.
+    The records are written in full to ``database.member_records``, a folder
+    for each member with all that is held on them, one JSON line a record, and
+    can be read by table as ``database.<table>``. Line items belong to the
+    member of their transaction.
     """
+    spark = m.spark
     asked = m.members.where(F.col("member_status") == "suspended") if requested is None else requested
     asked = asked.select("member_id").distinct()
-    bought = m.distinct("loyalty_transactions").join(asked, "member_id", "left_semi")
-    listed = None
+
+    def held(name: str) -> DataFrame:
+        rows = m.raw(name).join(asked, "member_id", "left_semi").withColumn("held_on", F.col("member_id"))
+        # Copies are removed among the requested members' rows only.
+        return rows.dropDuplicates([MEMBER_RECORDS[name][0]]) if name in REPEATED_RECORDS else rows
+
+    found = None
     for name, (key, day) in MEMBER_RECORDS.items():
         if name == "transaction_items":
-            held = m.items.join(bought.select("transaction_id", "transaction_date", F.col("member_id").alias("held_on")),
-                                "transaction_id")
+            bought = held("loyalty_transactions").select("transaction_id", "transaction_date", "held_on")
+            rows = m.items.join(bought, "transaction_id")
         else:
-            rows = m.distinct(name) if name in ("csr_activities", "member_changes") else m.raw(name)
-            held = bought if name == "loyalty_transactions" else rows.join(asked, "member_id", "left_semi")
-            held = held.withColumn("held_on", F.col("member_id"))
-        tables.save_table(held, name, database, partition_by=["held_on"])
-        records = m.spark.read.schema(held.schema).parquet(tables.table_path(m.spark, name, database)).select(
-            F.col("held_on").alias("member_id"), F.lit(name).alias("table_name"), F.col(key).cast("long").alias("record_id"),
-            F.to_date(day).alias("recorded_on"))
-        listed = records if listed is None else listed.unionByName(records)
-    return listed
+            rows = held(name)
+        record = F.struct(F.struct(*m.raw(name).columns).alias(name))
+        rows = rows.select("held_on", F.lit(name).alias("table_name"), F.col(key).cast("long").alias("record_id"),
+                           F.to_date(day).alias("recorded_on"),
+                           F.to_json(record, {"ignoreNullFields": "false", "timestampFormat": RECORD_TIMES}).alias("value"))
+        found = rows if found is None else found.unionByName(rows)
+    # Kept once, for the members' folders and for the list.
+    kept = fresh_path(spark, "member-records")
+    found.write.parquet(kept)
+    found = spark.read.schema(found.schema).parquet(kept)
+    save_member_records(m, found.select("held_on", "value"), database)
+    return found.select(F.col("held_on").alias("member_id"), "table_name", "record_id", "recorded_on")
+
+
+def save_member_records(m: Model, records: DataFrame, database: str) -> None:
+    """Write the JSON lines ``value`` in a folder for each member ``held_on``
+    and make them known as one table, with a view for each source table."""
+    spark, path = m.spark, tables.table_path(m.spark, "member_records", database)
+    # A member's records meet in one task, so they make one file, or a few where there are very many.
+    records.hint("rebalance", "held_on").write.mode("overwrite").partitionBy("held_on").text(path)
+    columns = ", ".join(f"{name} {m.raw(name).schema.simpleString()}" for name in MEMBER_RECORDS)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS `{database}`.member_records")
+    spark.sql(f"CREATE TABLE `{database}`.member_records ({columns}, held_on BIGINT) USING json "
+              f"OPTIONS (timestampFormat \"{RECORD_TIMES}\") PARTITIONED BY (held_on) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE `{database}`.member_records RECOVER PARTITIONS")
+    for name in MEMBER_RECORDS:
+        view = f"`{database}`.`{name}`"
+        if spark.catalog.tableExists(view) and spark.catalog.getTable(view).tableType != "VIEW":
+            spark.sql(f"DROP TABLE {view}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {name}.*, held_on FROM `{database}`.member_records "
+                  f"WHERE {name} IS NOT NULL")
 
 
 MEMBER_ACCESS_REQUEST_SQL = """

@@ -3,9 +3,12 @@ member, on made-up rows and against SQL over the odd tables."""
 
 import datetime as dt
 import random
+from decimal import Decimal
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from loyalspark.operators import identity
 from loyalspark.sources import changes, governance, history
 from loyalspark.sources.model import load_model
@@ -98,3 +101,20 @@ def test_records_are_written_in_full_for_each_member(spark):
     } | {(1, "coupons"): 1}
     kept = spark.table("access_test.transaction_items").where("held_on = 2")
     assert set(m.items.columns) <= set(kept.columns) and {r.sku for r in kept.collect()} == {f"S{i}" for i in range(1, 3000, 3)}
+
+
+def test_a_member_s_records_make_one_file_with_exact_values(spark):
+    # Made-up records, spread over many tasks.
+    now = dt.datetime(2025, 3, 4, 5, 6, 7, 891234)
+    m = small_model(
+        spark, loyalty_members=[{"member_id": i, "first_name": 'Zoë "Z"\n', "created_at": now} for i in range(9)],
+        loyalty_transactions=[{"transaction_id": i, "member_id": i % 9, "total": Decimal("12345678901234.56")} for i in range(90)],
+        member_points=[{"point_id": i, "member_id": i % 9} for i in range(90)])
+    for name in ("loyalty_members", "loyalty_transactions", "member_points"):
+        m._cache[name] = m.raw(name).repartition(8)
+    assert governance.member_access_request(m, m.members, "access_files").count() == 189
+    files = spark.table("access_files.member_records").select("held_on", F.input_file_name().alias("file")).distinct()
+    assert files.count() == 9
+    for name in ("loyalty_members", "loyalty_transactions", "member_points"):
+        held = spark.table(f"access_files.{name}").select(*m.raw(name).columns).collect()
+        assert sorted(held, key=str) == sorted(m.raw(name).collect(), key=str)
