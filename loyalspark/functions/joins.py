@@ -65,3 +65,10 @@ def enrich(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", hot_fr
             unkeyed = unkeyed.withColumn(c, F.lit(None).cast(dim.schema[c].dataType))
         out = out.unionByName(unkeyed.select(*out.columns))
     return out
+
+
+def parts_for(df: DataFrame, rows: int = 200_000) -> int:
+    """Number of partitions that leaves about ``rows`` rows of ``df`` to each,
+    so that what a task holds doesn't grow with the table. Given to
+    ``repartition``, it also keeps adaptive execution from merging them."""
+    return max(1, -(-df.count() // rows))

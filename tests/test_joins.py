@@ -1,6 +1,11 @@
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from loyalspark.functions.joins import enrich, hot_keys
+from loyalspark.operators import quality
+from tests.small import small_model
 
 
 def _frames(spark):
@@ -26,3 +31,14 @@ def test_enrich_split_equals_plain_join(spark):
             assert got == plain, (how, split)
     left = enrich(fact, dim, "k", "left", hot_fraction=0.1, split=True)
     assert left.where(F.col("k").isNull()).count() == 1
+
+
+@pytest.mark.parametrize("report", [quality.reconcile_totals])
+def test_lines_are_added_up_in_parts_whose_number_grows(spark, report):
+    m = small_model(spark)
+    columns = {"item_id": F.col("id"), "transaction_id": (F.col("id") / 3).cast("long"), "sku": (F.col("id") % 7)}
+    m._cache["transaction_items"] = spark.range(1_100_000).select(
+        *[columns.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in m.items.schema])
+    plan = report(m)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(transaction_id#\d+L?, 6\), REPARTITION_BY_NUM", plan)
+    assert "Expand" not in plan
