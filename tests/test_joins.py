@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loyalspark.functions.joins import enrich, hot_keys
-from loyalspark.operators import quality
+from loyalspark.operators import quality, views
 from tests.small import small_model
 
 
@@ -33,7 +33,7 @@ def test_enrich_split_equals_plain_join(spark):
     assert left.where(F.col("k").isNull()).count() == 1
 
 
-@pytest.mark.parametrize("report", [quality.reconcile_totals])
+@pytest.mark.parametrize("report", [views.product_popularity, quality.reconcile_totals])
 def test_lines_are_added_up_in_parts_whose_number_grows(spark, report):
     m = small_model(spark)
     columns = {"item_id": F.col("id"), "transaction_id": (F.col("id") / 3).cast("long"), "sku": (F.col("id") % 7)}
@@ -42,3 +42,14 @@ def test_lines_are_added_up_in_parts_whose_number_grows(spark, report):
     plan = report(m)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(transaction_id#\d+L?, 6\), REPARTITION_BY_NUM", plan)
     assert "Expand" not in plan
+
+
+def test_baskets_and_buyers_of_a_product(spark):
+    # Made-up sales: two of member 1, one without a member, one of an unknown transaction; one sale arrives twice.
+    sales = [{"transaction_id": i, "member_id": m} for i, m in ((1, 1), (2, 1), (2, 1), (3, None), (4, 2))]
+    lines = [{"item_id": n, "transaction_id": t, "sku": "A", "quantity": 2, "is_return": t == 4}
+             for n, t in enumerate((1, 1, 2, 3, 4, 9, None))]
+    m = small_model(spark, sku_reference=[{"sku": "A"}, {"sku": "B"}], loyalty_transactions=sales, transaction_items=lines)
+    got = {r.sku: (r.units_sold, r.units_returned, r.transaction_count, r.unique_buyers)
+           for r in views.product_popularity(m).collect()}
+    assert got == {"A": (12, 2, 5, 2), "B": (0, 0, 0, 0)}
