@@ -1,10 +1,11 @@
 """Exact top-k search by BM25 for many queries at once.
 
 Every task holds an inverted index of its own share of the documents, in
-slices. For each block of documents the index keeps the largest weight that
-each term reaches there, so a query skips the blocks in which even the sum of
-these cannot enter its best k so far (block-max WAND). Term statistics are
-those of the whole collection, so merging the shares' best is exact.
+slices. A matrix product in single precision adds up the terms that many
+documents of a slice have, posting lists add up the others. Only documents
+whose sum can enter a query's best k so far are then scored exactly. Term
+statistics are those of the whole collection, so merging the shares' best is
+exact.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from loyalspark.llm.words import word_hashes, words
 
 K1, B = 1.2, 0.75
 TOP_K = 10
-QUERY_GROUP = 2000
-SLICE_DOCS = 2048
-BLOCK_DOCS = 128
-COMMON_SHARE = 1 / 64  # terms in a larger share of a slice are kept as dense rows
+QUERY_GROUP = 5000
+QUERY_ROWS = 128  # queries compared with a slice at a time
+SLICE_DOCS = 4096
+COMMON_SHARE = 1 / 32  # terms in a larger share of a slice go into the matrix product
+PARTS = 64  # into which a slice is dealt to find a score that k documents reach
+FOUND_ROWS = 4096  # documents scored exactly at a time
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -61,12 +64,11 @@ def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 class Queries:
     """Weights of a group of queries over the terms that occur in them."""
 
-    def __init__(self, ids: list[int], terms: list[np.ndarray], counts: list[np.ndarray]):
-        self.ids = np.array(ids, "int64")
-        flat = np.concatenate([*terms, np.zeros(0, "int64")])
-        self.terms, self.term = np.unique(flat, return_inverse=True)
-        self.row = np.repeat(np.arange(len(ids)), [len(t) for t in terms])
-        self.weight = np.concatenate([*counts, np.zeros(0)]).astype("float64")
+    def __init__(self, group: pa.Table):
+        self.ids = group.column("doc_id").to_numpy()
+        self.row, terms = _flat(group.column("terms").combine_chunks())
+        self.terms, self.term = np.unique(terms, return_inverse=True)
+        self.weight = _flat(group.column("counts").combine_chunks())[1].astype("float64")
 
     def find(self, terms: np.ndarray) -> np.ndarray:
         """Number of each term among those of the queries, or -1."""
@@ -74,61 +76,82 @@ class Queries:
         return np.where(self.terms[at] == terms, at, -1) if len(self.terms) else np.full(len(terms), -1)
 
 
-def _best(scores: np.ndarray, docs: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` best of each row; of equal scores the least document first."""
-    order = np.lexsort((docs, -scores), axis=1)[:, :k]
-    return np.take_along_axis(scores, order, 1), np.take_along_axis(docs, order, 1)
+def _spread(begin: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The places ``begin``, ``begin + 1`` and so on, ``n`` for each."""
+    return np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
 
 
 def search_slice(q: Queries, ids: np.ndarray, doc: np.ndarray, term: np.ndarray, weight: np.ndarray,
                  top: tuple[np.ndarray, np.ndarray], k: int) -> tuple[np.ndarray, np.ndarray]:
     """``top`` (scores and documents of each query's best so far) after the
-    postings (``doc``, ``term``, ``weight``) of a slice of documents ``ids``."""
-    n_docs, n_queries, n_terms = len(ids), len(q.ids), len(q.terms)
-    n_blocks = -(-n_docs // BLOCK_DOCS)
-    by = np.argsort(term, kind="stable")
-    doc, term, weight = doc[by], term[by], weight[by]
-    df = np.bincount(term, minlength=n_terms)
-    begin = np.r_[0, np.cumsum(df)]
-    common = np.flatnonzero(df > n_docs * COMMON_SHARE)
-    place = np.full(n_terms, -1)
+    postings (``doc``, ``term``, ``weight``, by document) of a slice of
+    documents ``ids``."""
+    df = np.bincount(term, minlength=len(q.terms))
+    common = np.flatnonzero(df > len(ids) * COMMON_SHARE)
+    place = np.full(len(q.terms), -1)
     place[common] = np.arange(len(common))
-    dense = np.zeros((n_blocks * BLOCK_DOCS, len(common)))
-    at = place[term]
-    dense[doc[at >= 0], at[at >= 0]] = weight[at >= 0]
-    largest = dense.reshape(n_blocks, BLOCK_DOCS, len(common)).max(1).T
-    wanted = np.zeros((n_queries, len(common)))
-    is_common = place[q.term] >= 0
-    wanted[q.row[is_common], place[q.term[is_common]]] = q.weight[is_common]
-    # Rare terms have few postings: add them up exactly.
-    rare = np.flatnonzero(~is_common & (df[q.term] > 0))
-    n = df[q.term[rare]]
-    posting = np.repeat(begin[q.term[rare]] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
-    scores = np.bincount(np.repeat(q.row[rare], n) * (n_blocks * BLOCK_DOCS) + doc[posting],
-                         np.repeat(q.weight[rare], n) * weight[posting],
-                         n_queries * n_blocks * BLOCK_DOCS).reshape(n_queries, n_blocks, BLOCK_DOCS)
-    bound = wanted @ largest + scores.max(2)
-    # Sums in single precision are off by less than this part of the bound.
-    error = (len(common) + 4) * 2.0 ** -23
-    rough_wanted, rough_dense = wanted.astype("float32"), dense.astype("float32")
-    for b in np.argsort(-bound.max(0)):
-        use = np.flatnonzero(bound[:, b] >= np.maximum(top[0][:, -1], 1e-9) - 1e-6)
-        size = min(BLOCK_DOCS, n_docs - b * BLOCK_DOCS)
-        own = slice(b * BLOCK_DOCS, b * BLOCK_DOCS + size)
-        rough = (rough_wanted[use] @ rough_dense[own].T + scores[use, b, :size]).max(1, initial=0)
-        use = use[rough >= top[0][use, -1] - error * bound[use, b] - 1e-6]
-        if not len(use):
-            continue
-        # Rounded so that equal texts score alike whatever the order of summation.
-        exact = np.round(scores[use, b, :size] + wanted[use] @ dense[own].T, 6)
-        better = (exact >= top[0][use, -1:]).any(1)
-        use, exact = use[better], exact[better]
-        found = np.where(exact > 0, exact, -np.inf)
-        top[0][use], top[1][use] = _best(np.hstack([top[0][use], found]),
-                                         np.hstack([top[1][use], np.broadcast_to(ids[own], found.shape)]), k)
+    width = -(-len(ids) // PARTS) * PARTS
+    # Postings of common terms by document, and as one row for each term.
+    column = place[term]
+    held = column >= 0
+    column, amount = column[held], weight[held]
+    n_held = np.bincount(doc[held], minlength=len(ids))
+    held_begin = np.cumsum(n_held) - n_held
+    dense = np.zeros((len(common), width), "float32")
+    dense[column, doc[held]] = amount
+    # All postings by term.
+    by = np.argsort(term, kind="stable")
+    doc, weight = doc[by], weight[by]
+    begin = np.cumsum(df) - df
+    # Sums in single precision are off by less than this part of themselves.
+    error = (len(common) + 4) * 2.0 ** -22
+    for first in range(0, len(q.ids), QUERY_ROWS):
+        scores, docs = top[0][first:first + QUERY_ROWS], top[1][first:first + QUERY_ROWS]
+        own = slice(*np.searchsorted(q.row, [first, first + QUERY_ROWS]))
+        row, asked, wanted = q.row[own] - first, q.term[own], q.weight[own]
+        at = place[asked]
+        weights = np.zeros((len(scores), len(common)))
+        weights[row[at >= 0], at[at >= 0]] = wanted[at >= 0]
+        # The other terms have few postings: add them up exactly.
+        others = np.flatnonzero((at < 0) & (df[asked] > 0))
+        row, asked, wanted = row[others], asked[others], wanted[others]
+        n = df[asked]
+        posting = _spread(begin[asked], n)
+        rare = np.bincount(np.repeat(row * width, n) + doc[posting], np.repeat(wanted, n) * weight[posting],
+                           len(scores) * width).reshape(len(scores), width)
+        rough = weights.astype("float32") @ dense
+        rough += rare
+        least = scores[:, -1]
+        if k <= PARTS:
+            # At least k documents reach the k-th of the parts' largest scores.
+            largest = rough.reshape(len(scores), -1, PARTS).max(1)
+            least = np.maximum(least, np.partition(largest, PARTS - k)[:, PARTS - k] * (1 - error))
+        least = np.maximum(least * (1 - error) - 1e-6, 1e-9).astype("float32")
+        row, found = np.nonzero(rough >= least[:, None])
+        for part in range(0, len(row), FOUND_ROWS):
+            r, d = row[part:part + FOUND_ROWS], found[part:part + FOUND_ROWS]
+            n = n_held[d]
+            posting = _spread(held_begin[d], n)
+            exact = np.bincount(np.repeat(np.arange(len(r)), n),
+                                weights[np.repeat(r, n), column[posting]] * amount[posting], len(r))
+            # Rounded so that equal texts score alike whatever the order of summation.
+            exact = np.round(exact + rare[r, d], 6)
+            r, d, exact = r[exact > 0], d[exact > 0], exact[exact > 0]
+            _keep_best(scores, docs, r, exact, ids[d], k)
     return top
 
 
+def _keep_best(scores: np.ndarray, docs: np.ndarray, row: np.ndarray, score: np.ndarray, doc: np.ndarray,
+               k: int) -> None:
+    """Put documents found for some rows among the ``k`` best of each; of equal
+    scores the least document first."""
+    row = np.r_[np.repeat(np.arange(len(scores)), k), row]
+    score, doc = np.r_[scores.ravel(), score], np.r_[docs.ravel(), doc]
+    by = np.lexsort((doc, -score, row))
+    by = by[np.arange(len(by)) - np.searchsorted(row[by], row[by]) < k]
+    scores[:], docs[:] = score[by].reshape(scores.shape), doc[by].reshape(docs.shape)
+
+
 def top_k(docs: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` documents with the highest BM25 score for each query:
     ``query_id``, ``rank`` from 1, ``doc_id``, ``score``.
@@ -161,9 +184,7 @@ def _search_group(index: DataFrame, group: DataFrame, frequencies: DataFrame, n_
                   k: int) -> DataFrame:
     """Each share's best for one group of queries. The group, of about
     ``QUERY_GROUP`` queries, is broadcast to all shares."""
-    rows = group.select("doc_id", "terms", "counts").toArrow()
-    table = [rows.column(c).to_pylist() for c in ("doc_id", "terms", "counts")]
-    q = Queries(table[0], [np.array(t, "int64") for t in table[1]], [np.array(c, "float64") for c in table[2]])
+    q = Queries(group.select("doc_id", "terms", "counts").toArrow())
     spark = index.sparkSession
     df = np.zeros(len(q.terms))
     counted = frequencies.join(group.select(F.explode("terms").alias("term")), "term", "left_semi").toArrow()

@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -116,6 +117,33 @@ def test_search_is_exact(spark, docs):
     assert set(got) == {0, 100, 200}
 
 
+def test_search_scores_only_documents_that_can_be_found(monkeypatch):
+    # Made-up postings: terms from very common to rare, and a document that comes twice.
+    rng = np.random.default_rng(8)
+    n_docs, n_terms, k = 3000, 400, 5
+    has = rng.random((n_docs, n_terms)) < 1 / np.arange(1.5, n_terms + 1)
+    weights = np.where(has, rng.random((n_docs, n_terms)) + 0.5, 0)
+    weights[7] = weights[2900]
+    asked = [np.flatnonzero(has[i]) for i in range(0, n_docs, 10)]
+    lists = pa.array([t.tolist() for t in asked], pa.list_(pa.int64()))
+    q = search.Queries(pa.table({"doc_id": pa.array(range(len(asked)), pa.int64()), "terms": lists, "counts": lists}))
+    q.weight = 1 + q.weight / n_terms
+    scored, keep_best = [], search._keep_best
+    monkeypatch.setattr(search, "_keep_best", lambda *a: (scored.append(len(a[2])), keep_best(*a)))
+    top = np.full((len(asked), k), -np.inf), np.zeros((len(asked), k), "int64")
+    for ids in np.array_split(np.arange(n_docs), 3):
+        doc, term = np.nonzero(weights[ids])
+        known = q.find(term)
+        doc, term, known = doc[known >= 0], term[known >= 0], known[known >= 0]
+        top = search.search_slice(q, ids, doc, known, weights[ids][doc, term], top, k)
+    for i, terms in enumerate(asked):
+        exact = np.round(weights[:, terms] @ (1 + terms / n_terms), 6)
+        best = [d for d in np.lexsort((np.arange(n_docs), -exact))[:k] if exact[d] > 0]
+        assert top[1][i][:len(best)].tolist() == best
+        assert np.allclose(top[0][i][:len(best)], exact[best])
+    assert sum(scored) < len(asked) * n_docs / 50
+
+
 def test_pipeline_stages_keep_columns_and_take_effect(spark, tmp_path):
     # Few different words, so that trusted documents stand for the others.
     good = [" ".join(f"w{x}" for x in np.random.default_rng(i).integers(0, 12, 120)) for i in range(30)]
